@@ -22,8 +22,8 @@ STATUS_RANK = {"SUCCEEDED": 3, "FAILED": 2, "RUNNING": 1}
 
 
 def _ts(as_of: dt.datetime):
-    # Text literal read in the session time zone (UTC), independent of the host clock zone.
-    return F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp")
+    # An explicit UTC instant, independent of the session and host time zones.
+    return F.lit(as_of.strftime("%Y-%m-%dT%H:%M:%S.%fZ")).cast("timestamp")
 
 
 def _within(col: str, as_of: dt.datetime, days: float):

@@ -23,6 +23,10 @@ class Build:
     tables_dir: str
     min_cohort: int = cohorts.DEFAULT_MIN_COHORT
 
+    def __post_init__(self) -> None:
+        # Calendar dates and as-of instants are UTC throughout.
+        self.spark.conf.set("spark.sql.session.timeZone", "UTC")
+
     def table(self, name: str) -> DataFrame:
         return tables.read_table(self.spark, self.tables_dir, name)
 
