@@ -44,8 +44,9 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster-shared folder for checkpoints and written state.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Jobs never fall back to a machine-local temporary folder: on a cluster
-    such a folder is not visible to other executors and is lost with them.
+    Only a local-mode session without either gets a fresh temporary folder; on
+    a cluster a machine-local folder would be invisible to other executors and
+    lost with them, so the setting is required there.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -58,6 +59,9 @@ def shared_root(spark: SparkSession) -> str:
         root = tempfile.mkdtemp(prefix="run-")
         spark.sparkContext.setCheckpointDir(root)
         root = spark.sparkContext.getCheckpointDir() or root
+    elif not spark.sparkContext.getCheckpointDir():
+        # DataFrame.checkpoint() writes to the context's folder; keep it on the shared root.
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 

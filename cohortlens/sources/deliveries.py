@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.jsonlines import is_malformed, parse_line
+from cohortlens.functions.sizing import bounded_broadcast
+from cohortlens.session import shared_root
 
 LINE_KEY = ["source_file", "source_file_row_number"]
 
@@ -46,14 +48,20 @@ def reject_bad_files(lines: DataFrame) -> DataFrame:
             .select("source_file", "line_count", "malformed_line_count", "first_bad_row_number"))
 
 
+# Rejected-file lists up to this many files are broadcast to the scan of the deliveries.
+MAX_BROADCAST_FILES = 1_000_000
+
+
 def accepted_lines(lines: DataFrame) -> DataFrame:
     """Delivery rows of files the skip-file rule accepts, as stored (copies kept).
 
-    The rejected-file list is a per-file aggregate; it is joined back as a
-    left-anti join, which AQE turns into a broadcast when the list is small.
+    The rejected-file list (one row per bad file) is checkpointed to the shared
+    folder, counted, and broadcast to a left-anti join when its size allows, so
+    the delivered text is never shuffled to drop a few files.
     """
-    rejected = reject_bad_files(lines).select("source_file")
-    return lines.join(rejected, "source_file", "left_anti")
+    shared_root(lines.sparkSession)
+    rejected = reject_bad_files(lines).select("source_file").checkpoint(eager=True)
+    return lines.join(bounded_broadcast(rejected, MAX_BROADCAST_FILES), "source_file", "left_anti")
 
 
 def loaded_file_ledger(load_runs: DataFrame) -> DataFrame:

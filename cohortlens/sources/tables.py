@@ -50,9 +50,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the cluster has cores.
+
+    A delivery table stored as one large row group scans as a single task, and
+    everything before the first shuffle (the JSON parse above all) would run on
+    one core. A table of many files already scans in parallel and is left alone.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Physical NDJSON lines as delivered, one row per appended line."""
-    return read_table(spark, tables_dir, "submission_events")
+    return spread(read_table(spark, tables_dir, "submission_events"))
 
 
 def indicator_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
