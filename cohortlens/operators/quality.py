@@ -162,3 +162,20 @@ def tenant_isolation(published: DataFrame, tenants: DataFrame, tenant_col: str =
                     F.coalesce("published_row_count", F.lit(0)).cast("long").alias("published_row_count"),
                     F.coalesce("foreign_row_count", F.lit(0)).cast("long").alias("foreign_row_count"))
             .withColumn("ok", (F.col("published_row_count") > 0) & (F.col("foreign_row_count") == 0)))
+
+
+def differencing_risk(indicator: DataFrame) -> DataFrame:
+    """Cells where exactly one school is suppressed while the trust adverse count is
+    shown: subtracting the visible schools from the trust total reveals the hidden count.
+
+    Works on the published indicator mart, so it sees exactly what readers see.
+    """
+    per_cell = indicator.groupBy("trust_id", "survey_period", "question_code").agg(
+        F.count_if("is_suppressed").alias("suppressed_school_count"),
+        F.max(F.when(F.col("is_suppressed"), F.col("school_id"))).alias("suppressed_school_id"),
+        F.sum(F.when(~F.col("is_suppressed"), F.col("adverse_response_count"))).alias("_visible"),
+        F.max("trust_adverse_response_count").alias("trust_adverse_response_count"))
+    return (per_cell.where((F.col("suppressed_school_count") == 1) & F.col("trust_adverse_response_count").isNotNull())
+            .select("trust_id", "survey_period", "question_code", "suppressed_school_id",
+                    (F.col("trust_adverse_response_count") - F.coalesce("_visible", F.lit(0)))
+                    .alias("recoverable_adverse_count")))

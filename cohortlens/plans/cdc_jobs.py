@@ -38,7 +38,8 @@ def type_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted-file lines that fail a cast, with the reason."""
-    return cdc.quarantined_envelopes(Build(spark, tables_dir).accepted)
+    return cdc.quarantined_envelopes(Build(spark, tables_dir).accepted).select(
+        "source_file", "source_file_row_number", "loaded_at", "load_run_id", "envelope", "reason")
 
 
 def dedup_events(spark: SparkSession, tables_dir: str) -> DataFrame:

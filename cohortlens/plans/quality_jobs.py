@@ -149,3 +149,8 @@ def check_tenant_isolation(spark: SparkSession, tables_dir: str) -> DataFrame:
     published = spark.read.parquet(path)
     tenants = b.current.where(F.col("trust_id").isNotNull()).select("trust_id").distinct()
     return Q.tenant_isolation(published, tenants)
+
+
+def suppression_differencing_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Suppressed school counts that the visible trust total and other schools reveal."""
+    return Q.differencing_risk(Build(spark, tables_dir).indicator)
