@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.functions.sizing import bounded_broadcast
 from cohortlens.sources import deliveries as D
 from cohortlens.sources.store import CommitLog
 
@@ -23,6 +24,10 @@ QUARANTINE_SCHEMA = ("source_file string, source_file_row_number bigint, envelop
                      "loaded_at timestamp, load_id string")
 
 
+class LoadRejected(RuntimeError):
+    """A load in ``abort`` mode met a malformed line."""
+
+
 class RawHistory:
     """Raw history, its load ledger and its quarantine under one shared folder."""
 
@@ -52,17 +57,26 @@ class RawHistory:
     def load_ids(self) -> set[str]:
         return {r["tag"] for r in self._loads()}
 
-    def load(self, lines: DataFrame, load_id: str | None = None, force: bool = False) -> str:
+    def load(self, lines: DataFrame, load_id: str | None = None, force: bool = False,
+             on_error: str = "skip_file") -> str:
         """Append the accepted lines of files not yet in the ledger (all files if forced).
 
+        ``on_error="skip_file"`` drops every file with a malformed line and records
+        it in the quarantine; ``on_error="abort"`` loads nothing if any file has one.
         Idempotent per ``load_id``: a load already committed is not repeated.
         Returns the load id.
         """
+        if on_error not in ("skip_file", "abort"):
+            raise ValueError(f"on_error must be skip_file or abort, not {on_error!r}")
         load_id = load_id or f"load_{uuid.uuid4().hex[:12]}"
         if load_id in self.load_ids():
             return load_id
         pending = lines if force else D.skip_loaded_files(lines, self.ledger())
         verdicts = D.file_verdicts(pending)
+        if on_error == "abort":
+            bad = verdicts.where(F.col("malformed_line_count") > 0).select("source_file").limit(1).collect()
+            if bad:
+                raise LoadRejected(f"load {load_id} aborted: {bad[0]['source_file']} has a malformed line")
         folder = self.log.new_path("loads")
         verdicts.select(
             "source_file",
@@ -71,12 +85,20 @@ class RawHistory:
             F.lit(load_id).alias("load_id"),
         ).write.parquet(f"{folder}/ledger")
         ledger_part = self.spark.read.schema(LEDGER_SCHEMA).parquet(f"{folder}/ledger")
-        accepted_files = ledger_part.where(F.col("decision") == "accepted").select("source_file")
-        rejected_files = ledger_part.where(F.col("decision") == "rejected").select("source_file")
-        D.distinct_lines(pending.join(accepted_files, "source_file", "left_semi")) \
+        # Only the (few) rejected file names are shipped to the scan of the lines.
+        rejected_files = bounded_broadcast(
+            ledger_part.where(F.col("decision") == "rejected").select("source_file"), D.MAX_BROADCAST_FILES)
+        D.distinct_lines(pending.join(rejected_files, "source_file", "left_anti")) \
             .write.parquet(f"{folder}/raw")
         (D.distinct_lines(pending.join(rejected_files, "source_file", "left_semi"))
          .withColumn("load_id", F.lit(load_id))
          .write.parquet(f"{folder}/quarantine"))
         self.log.append(load_id, "load", folder)
         return load_id
+
+    def loaded_rows(self, load_id: str) -> DataFrame:
+        """Raw rows appended by one committed load."""
+        paths = [f"{r['path']}/raw" for r in self._loads() if r["tag"] == load_id]
+        if not paths:
+            return self.spark.createDataFrame([], RAW_SCHEMA)
+        return self.spark.read.schema(RAW_SCHEMA).parquet(*paths)
