@@ -54,15 +54,25 @@ def response_trend(fact: DataFrame) -> DataFrame:
 
 
 def cohort_counts(fact: DataFrame) -> DataFrame:
-    """Counts per (trust, school, period, question) across classifications, with one label."""
-    agg = fact.groupBy("trust_id", "school_id", "survey_period", "question_code").agg(
+    """Counts per (trust, school, period, question) across classifications, with one label.
+
+    Two levels: the fact is hash-aggregated per (cohort, classification) with
+    map-side partial aggregation; the label (min == max over non-null values)
+    is then taken over those few rows per cohort, so no string min/max ever
+    runs over fact rows (that would force a sort-based aggregate).
+    """
+    keys = ["trust_id", "school_id", "survey_period", "question_code"]
+    per_class = fact.groupBy(*keys, "school_classification").agg(*_count_measures())
+    agg = per_class.groupBy(*keys).agg(
         F.min("school_classification").alias("_cls_min"),
         F.max("school_classification").alias("_cls_max"),
-        *_count_measures())
-    return agg.select("trust_id", "school_id", "survey_period", "question_code",
-                      _classification_label().alias("school_classification"),
-                      "eligible_submission_count", "answered_response_count",
-                      "missing_response_count", "adverse_response_count")
+        *[F.sum(c).alias(c) for c in ["eligible_submission_count", "answered_response_count",
+                                      "missing_response_count", "adverse_response_count"]])
+    return agg.select(*keys, _classification_label().alias("school_classification"),
+                      *[F.col(c).cast("long").alias(c) for c in ["eligible_submission_count",
+                                                                 "answered_response_count",
+                                                                 "missing_response_count",
+                                                                 "adverse_response_count"]])
 
 
 def parent_benchmark(cohorts: DataFrame, k: int = DEFAULT_MIN_COHORT,
