@@ -31,7 +31,9 @@ class IncrementalState:
 
     def __init__(self, spark: SparkSession, root: str, rules: DataFrame):
         self.spark = spark
-        self.rules = rules
+        # The rule table has one row per catalogued question; holding it as a local
+        # relation spares every cycle a re-read of the catalogue and a size check.
+        self.rules = spark.createDataFrame(rules.collect(), rules.schema)
         self.log = CommitLog(spark, root)
 
     def _cycles(self) -> list:
@@ -68,17 +70,20 @@ class IncrementalState:
         if self.committed(tag):
             return False
         folder = self.log.new_path("cycles")
+        # Stored state and fact are coalesced to a fixed number of files, so the file
+        # count does not grow with the number of cycles applied.
+        parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         cdc.dedup_events(changes).select(*cdc.STATE_COLUMNS).write.parquet(f"{folder}/events")
         events = self.spark.read.schema(STATE_SCHEMA).parquet(f"{folder}/events")
         small = events.count() <= incremental.SLICE_KEYS_BROADCAST_ROWS
         incremental.unseen_events(events, self.seen_ids(), small).write.parquet(f"{folder}/fresh")
         fresh = self.spark.read.schema(STATE_SCHEMA).parquet(f"{folder}/fresh")
         state = incremental.merge_latest(self.latest(), fresh, small)
-        state.select(*cdc.STATE_COLUMNS).write.parquet(f"{folder}/latest")
+        state.select(*cdc.STATE_COLUMNS).coalesce(parts).write.parquet(f"{folder}/latest")
         new_state = self.spark.read.schema(STATE_SCHEMA).parquet(f"{folder}/latest")
         if with_fact:
             fact = incremental.merge_facts(self.fact(), new_state, fresh, self.rules, small)
-            fact.select(*cdc.FACT_COLUMNS).write.parquet(f"{folder}/fact")
+            fact.select(*cdc.FACT_COLUMNS).coalesce(parts).write.parquet(f"{folder}/fact")
         self.log.append(tag, "cycle", folder)
         return True
 
