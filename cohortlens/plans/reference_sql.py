@@ -371,6 +371,164 @@ SELECT trust_id, max(loaded_at) AS last_loaded_at, max(source_updated_at) AS lat
 FROM changes WHERE trust_id IS NOT NULL GROUP BY trust_id
 """
 
+PARENT_BENCHMARK_SQL = "WITH " + COHORT_CTES + """
+SELECT trust_id, survey_period, question_code, te AS trust_eligible_submission_count,
+       tn AS trust_answered_response_count, CASE WHEN te >= 10 THEN ta END AS trust_adverse_response_count,
+       CASE WHEN te >= 10 AND tn > 0 THEN ((20000 * ta + tn) // (2 * tn)) / 10000.0 END AS trust_adverse_response_rate
+FROM trust
+"""
+
+# Suppression and period change over every cohort (uncatalogued questions and NULL keys included).
+SUPPRESSED_CTES = COHORT_CTES + """,
+masked AS (
+    SELECT trust_id, school_id, survey_period, question_code, e, n, e < 10 AS is_suppressed,
+           CASE WHEN e >= 10 THEN a END AS ac,
+           CASE WHEN e >= 10 AND n > 0 THEN (20000 * a + n) // (2 * n) END AS r4,
+           CASE WHEN e >= 10 AND e > 0 THEN (20000 * m + e) // (2 * e) END AS m4
+    FROM cohorts
+),
+changed AS (
+    SELECT *, lag(ac) OVER w AS pa, lag(n) OVER w AS pn, lag(r4) OVER w AS p4
+    FROM masked
+    WINDOW w AS (PARTITION BY trust_id, school_id, question_code ORDER BY """ + PERIOD_ORDER + """)
+)
+"""
+
+SUPPRESS_SMALL_COHORTS_SQL = "WITH " + SUPPRESSED_CTES + """
+SELECT trust_id, school_id, survey_period, question_code, e AS eligible_submission_count,
+       n AS answered_response_count, is_suppressed, ac AS adverse_response_count,
+       r4 / 10000.0 AS adverse_response_rate, m4 / 10000.0 AS missing_response_rate
+FROM masked
+"""
+
+PERIOD_CHANGE_SQL = "WITH " + SUPPRESSED_CTES + """
+SELECT trust_id, school_id, survey_period, question_code, pa AS previous_adverse_response_count,
+       pn AS previous_answered_response_count, p4 / 10000.0 AS previous_adverse_response_rate,
+       (r4 - p4) / 100.0 AS period_change_pp
+FROM changed
+"""
+
+CLASSIFY_STATUS_SQL = "WITH " + SUPPRESSED_CTES + """
+SELECT trust_id, school_id, survey_period, question_code,
+       CASE WHEN is_suppressed THEN 'suppressed' WHEN m4 >= 2000 THEN 'limited' ELSE 'adequate' END
+           AS coverage_status,
+       CASE WHEN p4 IS NULL THEN 'no_comparison' WHEN r4 - p4 >= 100 THEN 'worsening'
+            WHEN r4 - p4 <= -100 THEN 'improving' ELSE 'stable' END AS movement_status
+FROM changed
+"""
+
+TREND_CTES = FACT_CTES + """,
+trend AS (
+    SELECT trust_id, school_id, school_classification, survey_period, question_code,
+           CASE WHEN count(*) FILTER (WHERE is_answered) > 0 THEN
+               (20000 * count(*) FILTER (WHERE is_answered AND is_adverse_response)
+                + count(*) FILTER (WHERE is_answered)) // (2 * count(*) FILTER (WHERE is_answered))
+           END AS r4,
+           count(*) AS rows_in_cell
+    FROM fact
+    GROUP BY trust_id, school_id, school_classification, survey_period, question_code
+)
+"""
+
+RISING_RATES_SQL = "WITH " + TREND_CTES + """,
+prev AS (
+    SELECT *, lag(survey_period) OVER w AS previous_survey_period, lag(r4) OVER w AS p4
+    FROM trend
+    WINDOW w AS (PARTITION BY trust_id, school_id, school_classification, question_code ORDER BY """ + PERIOD_ORDER + """)
+)
+SELECT trust_id, school_id, school_classification, survey_period, question_code, previous_survey_period,
+       r4 / 10000.0 AS adverse_response_rate, p4 / 10000.0 AS previous_adverse_response_rate,
+       (r4 - p4) / 10000.0 AS rate_rise
+FROM prev WHERE r4 IS NOT NULL AND p4 IS NOT NULL AND r4 > p4
+"""
+
+MEAN_RATE_SQL = "WITH " + TREND_CTES + """
+SELECT trust_id, school_id, survey_period, avg(r4 / 10000.0) AS mean_adverse_response_rate, count(*) AS row_count
+FROM trend GROUP BY trust_id, school_id, survey_period
+"""
+
+USAGE_COST_SQL = """
+WITH m AS (
+    SELECT * FROM metering
+    WHERE warehouse_name IN ('SURVEY_LOAD_WH', 'SURVEY_TRANSFORM_WH', 'SURVEY_APP_WH')
+      AND start_time BETWEEN TIMESTAMPTZ '2024-11-01 00:00:00+00' - INTERVAL 30 DAY
+                         AND TIMESTAMPTZ '2024-11-01 00:00:00+00'
+),
+d AS (SELECT * FROM m WHERE start_time >= TIMESTAMPTZ '2024-11-01 00:00:00+00' - INTERVAL 1 DAY)
+SELECT round(COALESCE((SELECT sum(credits_used) FROM d WHERE warehouse_name = 'SURVEY_LOAD_WH'), 0), 4)
+           AS load_warehouse_credits_24h,
+       round(COALESCE((SELECT sum(credits_used) FROM d WHERE warehouse_name = 'SURVEY_TRANSFORM_WH'), 0), 4)
+           AS transform_warehouse_credits_24h,
+       round(COALESCE((SELECT sum(credits_used) FROM d WHERE warehouse_name = 'SURVEY_APP_WH'), 0), 4)
+           AS app_warehouse_credits_24h,
+       round(COALESCE((SELECT sum(credits_used) FROM d), 0), 4) AS total_credits_24h,
+       round(COALESCE((SELECT sum(credits_used) FROM m), 0), 4) AS total_credits_30d,
+       CAST(NULL AS DECIMAL(38, 2)) AS approximate_cost_30d
+"""
+
+RUN_SUMMARY_SQL = """
+WITH latest AS (
+    SELECT * FROM load_runs
+    QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY completed_at DESC NULLS LAST,
+        CASE status WHEN 'SUCCEEDED' THEN 3 WHEN 'FAILED' THEN 2 WHEN 'RUNNING' THEN 1 ELSE 0 END DESC) = 1
+),
+w AS (
+    SELECT *,
+           started_at BETWEEN TIMESTAMPTZ '2024-11-01 00:00:00+00' - INTERVAL 30 DAY
+                          AND TIMESTAMPTZ '2024-11-01 00:00:00+00' AS in30,
+           started_at BETWEEN TIMESTAMPTZ '2024-11-01 00:00:00+00' - INTERVAL 7 DAY
+                          AND TIMESTAMPTZ '2024-11-01 00:00:00+00' AS in7
+    FROM latest
+)
+SELECT count(*) FILTER (WHERE in30) AS audited_run_count_30d,
+       count(*) FILTER (WHERE in30 AND status = 'SUCCEEDED') AS successful_run_count_30d,
+       count(*) FILTER (WHERE in30 AND status = 'FAILED') AS failed_run_count_30d,
+       count(*) FILTER (WHERE in7 AND status = 'FAILED') AS failed_run_count_7d,
+       max(completed_at) FILTER (WHERE status = 'FAILED' AND completed_at <= TIMESTAMPTZ '2024-11-01 00:00:00+00')
+           AS last_audited_failure_at,
+       arg_max(source_file, (completed_at, source_file))
+           FILTER (WHERE status = 'FAILED' AND completed_at <= TIMESTAMPTZ '2024-11-01 00:00:00+00')
+           AS last_audited_failed_file
+FROM w
+"""
+
+SOURCE_FRESHNESS_SQL = """
+WITH last AS (
+    SELECT max(loaded_at) AS last_loaded_at FROM submission_events
+    WHERE loaded_at <= TIMESTAMPTZ '2024-11-01 00:00:00+00'
+)
+SELECT last_loaded_at,
+       CAST(floor(epoch(TIMESTAMPTZ '2024-11-01 00:00:00+00') - epoch(last_loaded_at)) // 3600 AS BIGINT) AS age_hours,
+       CASE WHEN last_loaded_at IS NULL THEN 'error'
+            WHEN last_loaded_at < TIMESTAMPTZ '2024-11-01 00:00:00+00' - INTERVAL 30 DAY THEN 'error'
+            WHEN last_loaded_at < TIMESTAMPTZ '2024-11-01 00:00:00+00' - INTERVAL 7 DAY THEN 'warn'
+            ELSE 'pass' END AS freshness_status
+FROM last
+"""
+
+BUILD_MANIFESTS_SQL = "WITH " + FACT_CTES + """,
+per_line AS (
+    SELECT source_file, source_file_row_number,
+           CASE WHEN ok_json THEN envelope->>'$.event_id' END AS event_id,
+           CASE WHEN ok_json THEN TRY_CAST(envelope->>'$.source_updated_at' AS TIMESTAMPTZ) END AS ts
+    FROM lines
+)
+SELECT source_file, NULLIF(regexp_extract(source_file, '(^|/)batch_id=([^/]*)/', 2), '') AS batch_id,
+       count(DISTINCT source_file_row_number) AS row_count, count(DISTINCT event_id) AS distinct_event_count,
+       min(ts) AS min_source_updated_at, max(ts) AS max_source_updated_at
+FROM per_line GROUP BY source_file
+"""
+
+SCHEMA_DRIFT_SQL = "WITH " + FACT_CTES + """
+SELECT envelope->>'$.batch_id' AS batch_id, count(*) AS raw_row_count,
+       count(*) FILTER (WHERE envelope->>'$.producer_metadata.contract_revision' = '1.1') AS drift_row_count,
+       count(*) FILTER (WHERE len(list_filter(json_keys(envelope), lambda k: k NOT IN ('event_id', 'collection',
+           'document_id', 'operation', 'source_version', 'source_updated_at', 'extracted_at', 'batch_id', 'region',
+           'schema_version', 'payload', 'producer_metadata'))) > 0) AS unknown_field_row_count
+FROM lines WHERE ok_json GROUP BY envelope->>'$.batch_id'
+"""
+
+
 # Query name -> reference SQL, for the jobs whose result these queries state exactly.
 REFERENCE_SQL = {
     "build_response_fact": RESPONSE_FACT_SQL,
@@ -391,4 +549,15 @@ REFERENCE_SQL = {
     "query_failure_summary": QUERY_FAILURES_SQL,
     "load_summary": LOAD_SUMMARY_SQL,
     "tenant_freshness": TENANT_FRESHNESS_SQL,
+    "parent_benchmark": PARENT_BENCHMARK_SQL,
+    "suppress_small_cohorts": SUPPRESS_SMALL_COHORTS_SQL,
+    "period_change": PERIOD_CHANGE_SQL,
+    "classify_status": CLASSIFY_STATUS_SQL,
+    "rising_rates": RISING_RATES_SQL,
+    "mean_rate_report": MEAN_RATE_SQL,
+    "usage_cost_summary": USAGE_COST_SQL,
+    "run_summary": RUN_SUMMARY_SQL,
+    "source_freshness": SOURCE_FRESHNESS_SQL,
+    "build_manifests": BUILD_MANIFESTS_SQL,
+    "schema_drift_report": SCHEMA_DRIFT_SQL,
 }
