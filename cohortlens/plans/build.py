@@ -122,6 +122,14 @@ def build_from_lines(spark: SparkSession, tables_dir: str, lines: DataFrame) ->
     return b
 
 
+def build_from_raw_history(spark: SparkSession, tables_dir: str, raw: DataFrame) -> Build:
+    """A build over stored raw history, which holds accepted files only, so the
+    skip-file check (a second parse of every line) is not repeated."""
+    b = build_from_lines(spark, tables_dir, raw)
+    b.__dict__["accepted"] = raw
+    return b
+
+
 def build_from_fact(spark: SparkSession, tables_dir: str, fact: DataFrame) -> Build:
     """A build whose fact is given (for instance a stored snapshot) instead of derived."""
     b = Build(spark, tables_dir)

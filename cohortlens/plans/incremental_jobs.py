@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.operators import cdc, cohorts, incremental, operations as ops
-from cohortlens.plans.build import Build, build_from_fact, build_from_lines
+from cohortlens.plans.build import Build, build_from_fact, build_from_lines, build_from_raw_history
 from cohortlens.session import new_work_dir
 from cohortlens.sources import deliveries as D
 from cohortlens.sources.raw_history import RawHistory
@@ -177,7 +177,7 @@ def build_response_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     b = Build(spark, tables_dir)
     history = RawHistory(spark, new_work_dir(spark, "raw_history"))
     history.load(b.lines)
-    rebuilt = build_from_lines(spark, tables_dir, _raw_as_lines(history.raw()))
+    rebuilt = build_from_raw_history(spark, tables_dir, _raw_as_lines(history.raw()))
     store = SnapshotStore(spark, new_work_dir(spark, "fact"), "fact")
     return store.commit(rebuilt.fact.select(*cdc.FACT_COLUMNS), "full").select(*cdc.FACT_COLUMNS)
 
@@ -188,7 +188,7 @@ def replay_from_landing(spark: SparkSession, tables_dir: str, snapshots_root: st
     b = Build(spark, tables_dir)
     history = RawHistory(spark, new_work_dir(spark, "replayed_raw"))
     history.load(b.lines, force=True)
-    rebuilt = build_from_lines(spark, tables_dir, _raw_as_lines(history.raw()))
+    rebuilt = build_from_raw_history(spark, tables_dir, _raw_as_lines(history.raw()))
     root = snapshots_root or new_work_dir(spark, "snapshots")
     SnapshotStore(spark, root, "latest").commit(rebuilt.latest.select(*cdc.STATE_COLUMNS), "replay")
     fact = SnapshotStore(spark, root, "fact").commit(rebuilt.fact.select(*cdc.FACT_COLUMNS), "replay")
@@ -201,7 +201,7 @@ def refresh_all_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     b = Build(spark, tables_dir)
     history = RawHistory(spark, new_work_dir(spark, "raw_history"))
     history.load(b.lines)
-    rebuilt = build_from_lines(spark, tables_dir, _raw_as_lines(history.raw()))
+    rebuilt = build_from_raw_history(spark, tables_dir, _raw_as_lines(history.raw()))
     root = new_work_dir(spark, "marts")
     rebuilt.fact.select(*cdc.FACT_COLUMNS).write.parquet(f"{root}/fact")
     stored = build_from_fact(spark, tables_dir, spark.read.parquet(f"{root}/fact"))
