@@ -7,7 +7,7 @@ event ids), so the stored tables are scanned but never shuffled against each oth
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.operators import cdc
@@ -49,6 +49,35 @@ def merge_latest(state: DataFrame, fresh: DataFrame, broadcast_keys: bool = Fals
     return untouched.unionByName(winners, allowMissingColumns=True)
 
 
+def affected_winners(state: DataFrame, fresh: DataFrame, broadcast_keys: bool = False) -> DataFrame:
+    """New winners of the documents a slice touches (the stored winner competes again)."""
+    affected = _keys(fresh, "document_id", broadcast_keys)
+    contenders = state.join(affected, "document_id", "left_semi").unionByName(
+        fresh.select(*[c for c in cdc.STATE_COLUMNS if c in fresh.columns]), allowMissingColumns=True)
+    return cdc.latest_state(contenders)
+
+
+def fact_changes(stored: DataFrame, winners: DataFrame, rules: DataFrame,
+                 broadcast_keys: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Fact rows to upsert and fact keys to delete for the documents in ``winners``.
+
+    Upserts are rows that are new or differ in a business column; deletes are
+    stored keys of those documents that are no longer current.
+    """
+    affected = _keys(winners, "document_id", broadcast_keys)
+    fresh = cdc.response_fact(cdc.current_state(winners), rules)
+    stored_affected = stored.join(affected, "document_id", "left_semi")
+    upserts = cdc.changed_facts(stored_affected, fresh)
+    deletes = stored_affected.select(*FACT_KEY).join(fresh.select(*FACT_KEY), FACT_KEY, "left_anti")
+    return upserts, deletes
+
+
+def newest_per_key(parts: DataFrame, keys: list[str]) -> DataFrame:
+    """The row with the greatest ``_seq`` per key among change sets."""
+    w = Window.partitionBy(*keys).orderBy(F.col("_seq").desc())
+    return parts.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+
+
 def merge_facts(stored: DataFrame, state: DataFrame, affected_docs: DataFrame, rules: DataFrame,
                 broadcast_keys: bool = False) -> DataFrame:
     """Upsert changed fact rows of affected documents and delete their keys that

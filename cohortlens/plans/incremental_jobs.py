@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators import cdc, cohorts, incremental, operations as ops
 from cohortlens.plans.build import Build, build_from_fact, build_from_lines, build_from_raw_history
+from cohortlens.functions.sizing import bounded_broadcast
 from cohortlens.session import new_work_dir
 from cohortlens.sources import deliveries as D
 from cohortlens.sources.raw_history import RawHistory
@@ -21,38 +22,92 @@ from cohortlens.sources.store import CommitLog, SnapshotStore
 STATE_SCHEMA = ("document_id string, event_id string, operation string, source_version bigint, "
                 "source_updated_at timestamp, trust_id string, school_id string, school_classification string, "
                 "year_group string, survey_period string, submitted_at timestamp, answers map<string,string>")
+# A base is rewritten after this many slices; in between, slices write only change sets.
+COMPACT_EVERY = 8
+# Change-set key lists up to this many rows are broadcast to the scan of the base.
+CHANGE_KEYS_BROADCAST_ROWS = 2_000_000
 FACT_SCHEMA = ("document_id string, trust_id string, school_id string, school_classification string, "
                "year_group string, survey_period string, submitted_at timestamp, question_code string, "
                "answer_value string, is_answered boolean, is_adverse_response boolean")
 
 
 class IncrementalState:
-    """Latest state, response fact and seen event ids, advanced one slice at a time."""
+    """Latest state, response fact and seen event ids, advanced one slice at a time.
+
+    Storage is merge-on-read: a base (full latest state and fact) plus, for every
+    later slice, a small change set -- the new winners of the documents it
+    touched, fact rows to upsert and fact keys to delete. A slice therefore writes
+    only what it changed. Readers take the base rows whose keys no change set
+    mentions (an anti-join against the broadcast change keys) plus the newest
+    change per key. Every ``compact_every`` slices the resolved state and fact
+    are written as a new base, which bounds the change sets a reader combines.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, rules: DataFrame):
+    def __init__(self, spark: SparkSession, root: str, rules: DataFrame, compact_every: int = COMPACT_EVERY):
         self.spark = spark
         # The rule table has one row per catalogued question; holding it as a local
         # relation spares every cycle a re-read of the catalogue and a size check.
         self.rules = spark.createDataFrame(rules.collect(), rules.schema)
         self.log = CommitLog(spark, root)
+        self.compact_every = compact_every
 
     def _cycles(self) -> list:
-        return [r for r in self.log.entries() if r["kind"] == "cycle"]
+        return [r for r in self.log.entries() if r["kind"] in ("base", "delta")]
+
+    def _since_base(self, cycles: list | None = None):
+        cycles = self._cycles() if cycles is None else cycles
+        base_at = max((i for i, r in enumerate(cycles) if r["kind"] == "base"), default=-1)
+        base = cycles[base_at]["path"] if base_at >= 0 else None
+        return base, [(r["seq"], r["path"]) for r in cycles[base_at + 1:]]
 
     def committed(self, tag: str) -> bool:
         return tag in {r["tag"] for r in self._cycles()}
 
+    def _read(self, path: str, schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(path)
+
+    def _latest_from(self, base: str | None, deltas: list) -> DataFrame:
+        stored = self._read(f"{base}/latest_base", STATE_SCHEMA) if base else \
+            self.spark.createDataFrame([], STATE_SCHEMA)
+        if not deltas:
+            return stored
+        changes = self._union([self._read(f"{p}/latest_delta", STATE_SCHEMA).withColumn("_seq", F.lit(q))
+                               for q, p in deltas])
+        keys = bounded_broadcast(changes.select("document_id").distinct(), CHANGE_KEYS_BROADCAST_ROWS)
+        newest = incremental.newest_per_key(changes, ["document_id"]).drop("_seq")
+        return stored.join(keys, "document_id", "left_anti").unionByName(newest).select(*cdc.STATE_COLUMNS)
+
+    def _fact_from(self, base: str | None, deltas: list) -> DataFrame:
+        stored = self._read(f"{base}/fact_base", FACT_SCHEMA) if base else \
+            self.spark.createDataFrame([], FACT_SCHEMA)
+        if not deltas:
+            return stored
+        parts = []
+        for q, p in deltas:
+            parts.append(self._read(f"{p}/fact_upserts", FACT_SCHEMA)
+                         .withColumn("_seq", F.lit(q)).withColumn("_upsert", F.lit(True)))
+            parts.append(self._read(f"{p}/fact_deletes", "document_id string, question_code string")
+                         .withColumn("_seq", F.lit(q)).withColumn("_upsert", F.lit(False)))
+        changes = parts[0]
+        for part in parts[1:]:
+            changes = changes.unionByName(part, allowMissingColumns=True)
+        keys = bounded_broadcast(changes.select(*incremental.FACT_KEY).distinct(), CHANGE_KEYS_BROADCAST_ROWS)
+        newest = incremental.newest_per_key(changes, incremental.FACT_KEY).where(F.col("_upsert"))
+        return (stored.join(keys, incremental.FACT_KEY, "left_anti")
+                .unionByName(newest.select(*cdc.FACT_COLUMNS)).select(*cdc.FACT_COLUMNS))
+
+    @staticmethod
+    def _union(frames: list) -> DataFrame:
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
+
     def latest(self) -> DataFrame:
-        cycles = self._cycles()
-        if not cycles:
-            return self.spark.createDataFrame([], STATE_SCHEMA)
-        return self.spark.read.schema(STATE_SCHEMA).parquet(f"{cycles[-1]['path']}/latest")
+        return self._latest_from(*self._since_base())
 
     def fact(self) -> DataFrame:
-        cycles = self._cycles()
-        if not cycles:
-            return self.spark.createDataFrame([], FACT_SCHEMA)
-        return self.spark.read.schema(FACT_SCHEMA).parquet(f"{cycles[-1]['path']}/fact")
+        return self._fact_from(*self._since_base())
 
     def seen_ids(self) -> DataFrame:
         paths = [f"{r['path']}/fresh" for r in self._cycles()]
@@ -65,26 +120,34 @@ class IncrementalState:
 
         The slice's logical events are written once and every later step reads
         them back, so the delivered JSON is parsed once per slice and the
-        broadcast decision rests on the counted size of the written events.
+        broadcast decisions rest on the counted size of the written events.
         """
         if self.committed(tag):
             return False
+        base, deltas = self._since_base()
         folder = self.log.new_path("cycles")
-        # Stored state and fact are coalesced to a fixed number of files, so the file
-        # count does not grow with the number of cycles applied.
-        parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         cdc.dedup_events(changes).select(*cdc.STATE_COLUMNS).write.parquet(f"{folder}/events")
-        events = self.spark.read.schema(STATE_SCHEMA).parquet(f"{folder}/events")
+        events = self._read(f"{folder}/events", STATE_SCHEMA)
         small = events.count() <= incremental.SLICE_KEYS_BROADCAST_ROWS
         incremental.unseen_events(events, self.seen_ids(), small).write.parquet(f"{folder}/fresh")
-        fresh = self.spark.read.schema(STATE_SCHEMA).parquet(f"{folder}/fresh")
-        state = incremental.merge_latest(self.latest(), fresh, small)
-        state.select(*cdc.STATE_COLUMNS).coalesce(parts).write.parquet(f"{folder}/latest")
-        new_state = self.spark.read.schema(STATE_SCHEMA).parquet(f"{folder}/latest")
+        fresh = self._read(f"{folder}/fresh", STATE_SCHEMA)
+        winners = incremental.affected_winners(self._latest_from(base, deltas), fresh, small)
+        winners.select(*cdc.STATE_COLUMNS).write.parquet(f"{folder}/latest_delta")
         if with_fact:
-            fact = incremental.merge_facts(self.fact(), new_state, fresh, self.rules, small)
-            fact.select(*cdc.FACT_COLUMNS).coalesce(parts).write.parquet(f"{folder}/fact")
-        self.log.append(tag, "cycle", folder)
+            new_winners = self._read(f"{folder}/latest_delta", STATE_SCHEMA)
+            upserts, deletes = incremental.fact_changes(self._fact_from(base, deltas), new_winners, self.rules, small)
+            upserts.select(*cdc.FACT_COLUMNS).write.parquet(f"{folder}/fact_upserts")
+            deletes.write.parquet(f"{folder}/fact_deletes")
+        # This slice's own change set is written under a sequence number beyond every committed one.
+        pending = deltas + [(len(self.log.entries()) + 1, folder)]
+        kind = "delta"
+        if len(pending) >= self.compact_every:
+            parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            self._latest_from(base, pending).coalesce(parts).write.parquet(f"{folder}/latest_base")
+            if with_fact:
+                self._fact_from(base, pending).coalesce(parts).write.parquet(f"{folder}/fact_base")
+            kind = "base"
+        self.log.append(tag, kind, folder)
         return True
 
 

@@ -55,11 +55,12 @@ def test_totals_after_change_batches(spark, tables_dir):
     assert b.fact.where("document_id = 'doc1'").count() == 0
 
 
-def test_incremental_any_order_of_slices_equals_full(spark, tables_dir, tmp_path):
+@pytest.mark.parametrize("compact_every", [2, 8])
+def test_incremental_any_order_of_slices_equals_full(spark, tables_dir, tmp_path, compact_every):
     rows = scenario_rows()
     full = build_from_lines(spark, tables_dir, lines_frame(spark, rows))
     expected = sorted(tuple(r) for r in full.fact.collect())
-    state = IncrementalState(spark, str(tmp_path / "state"), full.rules)
+    state = IncrementalState(spark, str(tmp_path / "state"), full.rules, compact_every=compact_every)
     days = sorted({r[2][:10] for r in rows})
     for day in days:
         part = lines_frame(spark, [r for r in rows if r[2].startswith(day)])
@@ -68,6 +69,8 @@ def test_incremental_any_order_of_slices_equals_full(spark, tables_dir, tmp_path
     assert not state.apply(cdc.type_envelopes(D.accepted_lines(lines_frame(spark, rows[:1]))), f"day={days[0]}")
     got = sorted(tuple(r) for r in state.fact().select(*cdc.FACT_COLUMNS).collect())
     assert got == expected
+    latest = sorted(tuple(r) for r in state.latest().select("document_id", "event_id").collect())
+    assert latest == sorted(tuple(r) for r in full.latest.select("document_id", "event_id").collect())
 
 
 def test_reused_event_id_with_new_content_is_dropped(spark, tables_dir, tmp_path):
