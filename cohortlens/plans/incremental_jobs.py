@@ -132,6 +132,15 @@ class IncrementalState:
         incremental.unseen_events(events, self.seen_ids(), small).write.parquet(f"{folder}/fresh")
         fresh = self._read(f"{folder}/fresh", STATE_SCHEMA)
         winners = incremental.affected_winners(self._latest_from(base, deltas), fresh, small)
+        if base is None and not deltas:
+            # Nothing is stored yet: the slice's winners and fact rows are the whole
+            # state, so they are written as the first base directly.
+            winners.select(*cdc.STATE_COLUMNS).write.parquet(f"{folder}/latest_base")
+            if with_fact:
+                cdc.response_fact(cdc.current_state(self._read(f"{folder}/latest_base", STATE_SCHEMA)),
+                                  self.rules).select(*cdc.FACT_COLUMNS).write.parquet(f"{folder}/fact_base")
+            self.log.append(tag, "base", folder)
+            return True
         winners.select(*cdc.STATE_COLUMNS).write.parquet(f"{folder}/latest_delta")
         if with_fact:
             new_winners = self._read(f"{folder}/latest_delta", STATE_SCHEMA)
