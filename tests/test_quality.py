@@ -70,3 +70,21 @@ def test_duplicate_deliveries_and_tenant_isolation(spark):
     got = {r.trust_id: (r.published_row_count, r.foreign_row_count, r.ok)
            for r in Q.tenant_isolation(published, tenants).collect()}
     assert got == {"t1": (2, 1, False), "t3": (0, 0, False)}
+
+
+def test_catalog_coverage_issues(spark, data_root):
+    import os
+    from cohortlens.sources import catalog, tables
+    folder = os.path.join(data_root, "sf0.001")
+    indicators = tables.indicator_catalog(spark, folder)
+    answers = catalog.catalog_answers(indicators, tables.answer_scale(spark, folder))
+    fact = spark.createDataFrame(
+        [("d1", "sad_or_upset", "Every day", True), ("d2", "sad_or_upset", "Sometimes?", False),
+         ("d3", "made_up_question", "Never", False), ("d4", "sad_or_upset", "never", True),
+         ("d5", "sad_or_upset", None, None)],
+        "document_id string, question_code string, answer_value string, is_adverse_response boolean")
+    got = sorted((r.question_code, r.answer_value, r.issue, r.row_count)
+                 for r in Q.catalog_coverage(fact, indicators, answers).collect())
+    assert got == [("made_up_question", "Never", "uncatalogued_question", 1),
+                   ("sad_or_upset", "Sometimes?", "unknown_answer", 1),
+                   ("sad_or_upset", "never", "adverse_mismatch", 1)]
