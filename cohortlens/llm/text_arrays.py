@@ -21,6 +21,7 @@ _BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint6
 
 SPACES = np.zeros(256, bool)
 SPACES[[0x20, *range(0x09, 0x0E)]] = True
+ASCII_SIGNS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 ASCII_LOWER = np.arange(256, dtype=np.uint8)
 ASCII_LOWER[ord("A"):ord("Z") + 1] += 32
 
@@ -89,9 +90,10 @@ class SubstringHashes:
         return values
 
 
-def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of the words (runs without ASCII white space) and each row's range of words."""
-    solid = ~SPACES[data]
+def word_bounds(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = SPACES
+                ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of the words (runs without a breaking byte) and each row's range of words."""
+    solid = ~breaks[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     before, after = edge[:-1].copy(), edge[1:].copy()
@@ -101,9 +103,10 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return starts, np.flatnonzero(solid & after) + 1, np.searchsorted(starts, offsets)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, fold_case: bool = True, breaks: np.ndarray = SPACES
+                ) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word and each row's range of words; A-Z count as a-z when folded."""
-    starts, ends, ranges = word_bounds(data, offsets)
+    starts, ends, ranges = word_bounds(data, offsets, breaks)
     return SubstringHashes(ASCII_LOWER[data] if fold_case else data).of(starts, ends), ranges
 
 
