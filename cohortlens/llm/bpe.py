@@ -21,7 +21,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, functions as F
 
-from cohortlens.llm.encoding import KNOWN_WORDS, LONGEST_KNOWN, share_definition, texts_of
+from cohortlens.llm.encoding import KNOWN_WORDS, LONGEST_KNOWN, byte_letters, share_definition, texts_of
 
 # The split of byte-level BPE: contractions, then letters, digits or other signs with one space before, then white space.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -29,19 +29,12 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 _MIXED_SPACE = regex.compile(r"\s\s|[^\S \n]")
 
 
-def byte_letters() -> dict[str, int]:
-    """The printable letter that stands for each byte in a vocabulary file, and the byte."""
-    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in set(plain)]
-    return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(others)}
-
-
 class TokenAutomaton:
     """Encodes and decodes with the vocabulary and merges of a tokenizers file of byte-level BPE."""
 
     def __init__(self, definition: str):
         source = json.loads(definition)
-        letters = byte_letters()
+        letters = {letter: byte for byte, letter in byte_letters().items()}
         to_bytes = lambda token: bytes(letters[c] for c in token)
         vocabulary = source["model"]["vocab"]
         special = {t["content"]: t["id"] for t in source.get("added_tokens", [])}
