@@ -31,8 +31,3 @@ def stable_bucket(identifier: Column, seed: str | int = 42, purpose: str = "scho
     digest = sha256_hex(F.concat_ws(":", F.lit(str(seed)), F.lit(purpose), identifier))
     value = F.conv(F.substring(digest, 1, 8), 16, 10).cast("long")
     return F.pmod(value, F.lit(n).cast("long"))
-
-
-def hash_bucket(key: Column, buckets: int) -> Column:
-    """Spread a key over ``buckets`` folders of a partitioned state table."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")

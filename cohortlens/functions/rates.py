@@ -55,11 +55,11 @@ def points_change(current_rate: Column, previous_rate: Column) -> Column:
 
 def share_change_points(a: Column, b: Column, c: Column, d: Column) -> Column:
     """100 x (a / b - c / d), half-up to 2 places, exact; NULL if any term is NULL or b, d <= 0."""
-    num = (a.cast("long") * d.cast("long") - c.cast("long") * b.cast("long")) * 100
-    den = b.cast("long") * d.cast("long")
-    ok = (b > 0) & (d > 0)
-    return F.when(ok, signed_half_up_ratio(num, den, 2)).cast(PP_TYPE)
-
-
-def to_double(column: Column) -> Column:
-    return column.cast("double")
+    # Products of two counts need more than 64 bits on large cohorts; 19-digit factors fit a DECIMAL(38, 0).
+    a, b, c, d = (x.cast("decimal(17,0)") for x in (a, b, c, d))
+    scaled = F.abs(a * d - c * b) * F.lit(20_000).cast("decimal(5,0)")  # twice the hundredths of a point
+    halves = F.expr("0").cast("decimal(38,0)") + scaled
+    whole = (halves - F.pmod(halves, b * d)).cast("decimal(38,0)") / (b * d)
+    points = F.floor((whole + 1) / 2).cast("decimal(20,0)") / 100
+    signed = F.when(a * d < c * b, -points).otherwise(points)
+    return F.when((b > 0) & (d > 0), signed).cast(PP_TYPE)

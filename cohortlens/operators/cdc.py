@@ -49,8 +49,8 @@ def _parsed_envelopes(raw: DataFrame) -> DataFrame:
     """Parse each line once and read every field from the variant.
 
     ``cast_ok`` is false when the line is not a JSON object, when
-    ``source_version`` is present but not an integer, or when a present
-    timestamp is not a valid ISO-8601 instant.
+    ``source_version`` is not an integer, or when a present timestamp is not a
+    valid ISO-8601 instant.
     """
     v = F.col("_v")
     staged = raw.select(*[c for c in raw.columns if c in LINEAGE_COLUMNS], "envelope",
@@ -61,9 +61,7 @@ def _parsed_envelopes(raw: DataFrame) -> DataFrame:
         "submitted_at": J.get_text(v, "$.payload.submitted_at"),
     }
     version = J.get_long(v, "$.source_version")
-    version_as_double = F.try_variant_get(v, "$.source_version", "double")
-    version_present = F.try_variant_get(v, "$.source_version", "string").isNotNull()
-    version_ok = ~version_present | (version.isNotNull() & (version.cast("double") == version_as_double))
+    version_ok = version.isNotNull() & (version.cast("double") == J.get_field(v, "$.source_version", "double"))
     times_ok = F.lit(True)
     for text in texts.values():
         times_ok = times_ok & (text.isNull() | J.instant(text).isNotNull())
@@ -85,7 +83,7 @@ def _parsed_envelopes(raw: DataFrame) -> DataFrame:
         J.get_text(v, "$.payload.year_group").alias("year_group"),
         J.get_text(v, "$.payload.survey_period").alias("survey_period"),
         J.instant(texts["submitted_at"]).alias("submitted_at"),
-        F.try_variant_get(v, "$.payload.answers", "map<string,string>").alias("answers"),
+        J.get_field(v, "$.payload.answers", "map<string,string>").alias("answers"),
         *[F.col(c) for c in LINEAGE_COLUMNS if c in raw.columns],
         cast_ok.alias("cast_ok"),
     )

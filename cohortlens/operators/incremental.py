@@ -1,8 +1,10 @@
 """Incremental maintenance of latest state and the response fact.
 
-A delivery slice only touches the documents it mentions. Every operator here
-joins the big stored table against the slice's small key set (documents or
-event ids), so the stored tables are scanned but never shuffled against each other.
+A slice of deliveries may hold any lines in any order: later copies of an event before
+the first one, or the malformed line of a file whose other lines came earlier. So every
+delivered event stays stored with its lineage, and a slice recomputes the winners of the
+documents it touches from all their deliveries. The result depends on what was
+delivered and not on how it was cut.
 """
 
 from __future__ import annotations
@@ -13,60 +15,48 @@ from pyspark.sql import functions as F
 from cohortlens.operators import cdc
 
 FACT_KEY = ["document_id", "question_code"]
-# Slices with at most this many events broadcast their key sets to the scan of a stored table.
-SLICE_KEYS_BROADCAST_ROWS = 500_000
+# Stored in place of a missing document or event id, so that joins match such rows too.
+NO_ID = "\0"
+# The operation of a document that no accepted file holds any more.
+GONE = "gone"
 
 
-def _keys(df: DataFrame, column: str, broadcast_keys: bool) -> DataFrame:
-    keys = df.select(column).distinct()
-    return F.broadcast(keys) if broadcast_keys else keys
+def with_stored_ids(rows: DataFrame) -> DataFrame:
+    ids = [c for c in ("document_id", "event_id") if c in rows.columns]
+    return rows.withColumns({c: F.coalesce(c, F.lit(NO_ID)) for c in ids})
 
 
-def unseen_events(events: DataFrame, seen_ids: DataFrame, broadcast_keys: bool = False) -> DataFrame:
-    """Logical events of a slice whose ``event_id`` was never seen in earlier slices.
-
-    Slices are taken in load order, so an id seen before was first delivered
-    earlier and its earliest delivery already counted (a later delivery with other
-    content under the same id is dropped, as in a full rebuild).
-    """
-    slice_ids = _keys(events, "event_id", broadcast_keys)
-    already = seen_ids.join(slice_ids, "event_id", "left_semi")
-    return events.join(already, "event_id", "left_anti")
+def with_delivered_ids(rows: DataFrame) -> DataFrame:
+    ids = [c for c in ("document_id", "event_id") if c in rows.columns]
+    return rows.withColumns({c: F.nullif(F.col(c), F.lit(NO_ID)) for c in ids})
 
 
-def merge_latest(state: DataFrame, fresh: DataFrame, broadcast_keys: bool = False) -> DataFrame:
-    """Upsert latest state with a slice of fresh logical events.
+def touched_winners(events: DataFrame, arrived: DataFrame, rejected: DataFrame, newly_rejected: DataFrame) -> DataFrame:
+    """New latest state of every document that a slice touches.
 
-    Untouched documents keep their winner; for affected documents the stored
-    winner competes again with the new events. New columns are accepted and
-    appear as NULL on older rows.
+    ``events`` holds all deliveries with their lineage, those of the slice included; ``arrived`` those of the
+    slice alone. A file in ``rejected`` counts for nothing; the documents of ``newly_rejected`` files fall
+    back to their other deliveries, or are ``gone``.
     """
-    affected = _keys(fresh, "document_id", broadcast_keys)
-    untouched = state.join(affected, "document_id", "left_anti")
-    contenders = state.join(affected, "document_id", "left_semi").unionByName(
-        fresh.select(*[c for c in cdc.STATE_COLUMNS if c in fresh.columns]), allowMissingColumns=True)
-    winners = cdc.latest_state(contenders)
-    return untouched.unionByName(winners, allowMissingColumns=True)
-
-
-def affected_winners(state: DataFrame, fresh: DataFrame, broadcast_keys: bool = False) -> DataFrame:
-    """New winners of the documents a slice touches (the stored winner competes again)."""
-    affected = _keys(fresh, "document_id", broadcast_keys)
-    contenders = state.join(affected, "document_id", "left_semi").unionByName(
-        fresh.select(*[c for c in cdc.STATE_COLUMNS if c in fresh.columns]), allowMissingColumns=True)
-    return cdc.latest_state(contenders)
-
-
-def fact_changes(stored: DataFrame, winners: DataFrame, rules: DataFrame,
-                 broadcast_keys: bool = False) -> tuple[DataFrame, DataFrame]:
+    changed = arrived.select("event_id").union(
+        events.join(newly_rejected, "source_file", "left_semi").select("event_id")).distinct()
+    # An event may name another document in another delivery; then both documents are touched.
+    documents = events.join(changed, "event_id", "left_semi").select("document_id").distinct()
+    contending = events.join(documents, "document_id", "left_semi").select("event_id").distinct()
+    deliveries = events.join(contending, "event_id", "left_semi").join(rejected, "source_file", "left_anti")
+    winners = cdc.latest_state(cdc.dedup_events(deliveries)).join(documents, "document_id", "left_semi")
+    gone = documents.join(winners, "document_id", "left_anti").withColumn("operation", F.lit(GONE))
+    return winners.select(*cdc.STATE_COLUMNS).unionByName(gone, allowMissingColumns=True)
+
+
+def fact_changes(stored: DataFrame, winners: DataFrame, rules: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Fact rows to upsert and fact keys to delete for the documents in ``winners``.
 
     Upserts are rows that are new or differ in a business column; deletes are
     stored keys of those documents that are no longer current.
     """
-    affected = _keys(winners, "document_id", broadcast_keys)
     fresh = cdc.response_fact(cdc.current_state(winners), rules)
-    stored_affected = stored.join(affected, "document_id", "left_semi")
+    stored_affected = stored.join(winners.select("document_id").distinct(), "document_id", "left_semi")
     upserts = cdc.changed_facts(stored_affected, fresh)
     deletes = stored_affected.select(*FACT_KEY).join(fresh.select(*FACT_KEY), FACT_KEY, "left_anti")
     return upserts, deletes
@@ -78,21 +68,6 @@ def newest_per_key(parts: DataFrame, keys: list[str]) -> DataFrame:
     return parts.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def merge_facts(stored: DataFrame, state: DataFrame, affected_docs: DataFrame, rules: DataFrame,
-                broadcast_keys: bool = False) -> DataFrame:
-    """Upsert changed fact rows of affected documents and delete their keys that
-    are no longer current (withdrawals, dropped questions, moved keys)."""
-    affected = _keys(affected_docs, "document_id", broadcast_keys)
-    fresh = cdc.response_fact(cdc.current_state(state.join(affected, "document_id", "left_semi")), rules)
-    stored_affected = stored.join(affected, "document_id", "left_semi")
-    changed = cdc.changed_facts(stored_affected, fresh)
-    gone = stored_affected.select(*FACT_KEY).join(fresh.select(*FACT_KEY), FACT_KEY, "left_anti")
-    drop_keys = changed.select(*FACT_KEY).unionByName(gone)
-    kept_unaffected = stored.join(affected, "document_id", "left_anti")
-    kept_affected = stored_affected.join(drop_keys, FACT_KEY, "left_anti")
-    return kept_unaffected.unionByName(kept_affected).unionByName(changed.select(*stored.columns))
-
-
 def set_difference(expected: DataFrame, actual: DataFrame, columns: list[str]) -> DataFrame:
     """Rows in one table and not the other (distinct), tagged ``expected_only`` / ``actual_only``."""
     e = expected.select(*columns).distinct()

@@ -42,7 +42,8 @@ def tenant_freshness(changes: DataFrame) -> DataFrame:
 def source_freshness(raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """One row: newest load at or before ``as_of``, its age in whole hours and a verdict."""
     last = raw.where(F.col("loaded_at") <= _ts(as_of)).agg(F.max("loaded_at").alias("last_loaded_at"))
-    age_seconds = _ts(as_of).cast("long") - F.col("last_loaded_at").cast("long")
+    # Fractions of a second count: an age just under a full hour is not yet an hour.
+    age_seconds = (F.unix_micros(_ts(as_of)) - F.unix_micros("last_loaded_at")) / 1_000_000
     status = (F.when(F.col("last_loaded_at").isNull(), F.lit("error"))
               .when(age_seconds > ERROR_AFTER_DAYS * 86400, F.lit("error"))
               .when(age_seconds > WARN_AFTER_DAYS * 86400, F.lit("warn"))

@@ -10,12 +10,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cohortlens.functions import rates as R
 from cohortlens.functions.periods import period_key, period_order_desc, period_year, season_rank
 from cohortlens.functions.text import csv_cell, plain_decimal_text
 
 
+LAST_PERIOD_KEY = 2 ** 31 - 1
+
+
 class SelectionError(ValueError):
     """A tenant, question, school or period outside the allowed domain."""
 
@@ -46,8 +50,19 @@ def tenant_scope(mart: DataFrame, trust_id: str, allowed: DataFrame, keep_trust:
 
 
 def publish_by_tenant(mart: DataFrame, path: str) -> None:
-    """Write a mart with one folder per tenant, so each reader sees only its own."""
-    mart.write.mode("overwrite").partitionBy("trust_id").parquet(path)
+    """Write a mart to a new path with one folder per tenant, so each reader sees only its own.
+
+    The files keep ``trust_id``; folder names carry it behind a letter, since a folder without a name
+    would lose an empty id.
+    """
+    mart.withColumn("_tenant", F.concat(F.lit("t"), "trust_id")).write.partitionBy("_tenant").parquet(path)
+
+
+def published_by_tenant(mart: DataFrame, path: str) -> DataFrame:
+    """The published rows with ``_tenant``, the tenant in whose folder they lie."""
+    schema = T.StructType([*mart.schema.fields, T.StructField("_tenant", T.StringType())])
+    stored = mart.sparkSession.read.schema(schema).parquet(path)
+    return stored.withColumn("_tenant", F.substring("_tenant", 2, 2 ** 31 - 1))
 
 
 def filter_domain(scoped_indicator: DataFrame) -> DataFrame:
@@ -65,10 +80,6 @@ def filter_domain(scoped_indicator: DataFrame) -> DataFrame:
     return domains.withColumn("sort_key", F.row_number().over(w).cast("int"))
 
 
-def _domain_values(domain: DataFrame, name: str) -> list:
-    return [r[0] for r in domain.where(F.col("domain") == name).orderBy("sort_key").select("value").collect()]
-
-
 def _check_selected(domain: DataFrame, name: str, value) -> None:
     if value is None:
         return
@@ -87,18 +98,17 @@ def series_slice(mart: DataFrame, domain: DataFrame, item_domain: str, item_colu
     _check_selected(domain, "school", school_id)
     _check_selected(domain, "period", start)
     _check_selected(domain, "period", end)
-    periods = _domain_values(domain, "period")
-    start = start if start is not None else (periods[0] if periods else None)
-    end = end if end is not None else (periods[-1] if periods else None)
     rows = mart.where(F.col(item_column) == F.lit(item_value))
     if school_id is not None:
         rows = rows.where(F.col("school_id") == F.lit(school_id))
-    key = period_key(F.col("survey_period"))
+    # Labels without a year come after all others, as in the domain.
+    place = lambda label: F.coalesce(period_key(label), F.lit(LAST_PERIOD_KEY))
     if start is not None:
-        rows = rows.where(key >= period_key(F.lit(start)))
+        rows = rows.where(place(F.col("survey_period")) >= place(F.lit(start)))
     if end is not None:
-        rows = rows.where(key <= period_key(F.lit(end)))
-    return rows.orderBy(key.asc_nulls_last(), F.col("survey_period").asc(), F.col("school_id").asc_nulls_first())
+        rows = rows.where(place(F.col("survey_period")) <= place(F.lit(end)))
+    return rows.orderBy(place(F.col("survey_period")), F.col("survey_period").asc_nulls_last(),
+                        F.col("school_id").asc_nulls_first())
 
 
 def latest_period(rows: DataFrame) -> str | None:

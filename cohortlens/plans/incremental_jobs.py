@@ -1,8 +1,8 @@
 """Incremental builds over delivery slices, recovery and the whole-build jobs.
 
 A cycle consumes one slice of delivered lines and publishes, with one
-commit-log entry, a folder holding the new latest state, the new fact and the
-event ids first seen in that slice. A cycle already committed under its tag is
+commit-log entry, a folder holding the new latest state, the new fact, and the
+events and rejected files of that slice. A cycle already committed under its tag is
 skipped, so a job stopped at any point restarts where it left off.
 """
 
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators import cdc, cohorts, incremental, operations as ops
 from cohortlens.plans.build import Build, build_from_fact, build_from_lines, build_from_raw_history
+from cohortlens.plans.mart_jobs import write_mart
 from cohortlens.functions.sizing import bounded_broadcast
 from cohortlens.session import new_work_dir
 from cohortlens.sources import deliveries as D
@@ -22,6 +23,8 @@ from cohortlens.sources.store import CommitLog, SnapshotStore
 STATE_SCHEMA = ("document_id string, event_id string, operation string, source_version bigint, "
                 "source_updated_at timestamp, trust_id string, school_id string, school_classification string, "
                 "year_group string, survey_period string, submitted_at timestamp, answers map<string,string>")
+DELIVERY_COLUMNS = ["loaded_at", "source_file", "source_file_row_number"]
+EVENT_SCHEMA = f"{STATE_SCHEMA}, loaded_at timestamp, source_file string, source_file_row_number bigint"
 # A base is rewritten after this many slices; in between, slices write only change sets.
 COMPACT_EVERY = 8
 # Change-set key lists up to this many rows are broadcast to the scan of the base.
@@ -32,7 +35,7 @@ FACT_SCHEMA = ("document_id string, trust_id string, school_id string, school_cl
 
 
 class IncrementalState:
-    """Latest state, response fact and seen event ids, advanced one slice at a time.
+    """Latest state, response fact and delivered events, advanced one slice at a time.
 
     Storage is merge-on-read: a base (full latest state and fact) plus, for every
     later slice, a small change set -- the new winners of the documents it
@@ -104,34 +107,36 @@ class IncrementalState:
         return out
 
     def latest(self) -> DataFrame:
-        return self._latest_from(*self._since_base())
+        stored = self._latest_from(*self._since_base())
+        return incremental.with_delivered_ids(stored.where(~F.col("operation").eqNullSafe(incremental.GONE)))
 
     def fact(self) -> DataFrame:
-        return self._fact_from(*self._since_base())
+        return incremental.with_delivered_ids(self._fact_from(*self._since_base()))
 
-    def seen_ids(self) -> DataFrame:
-        paths = [f"{r['path']}/fresh" for r in self._cycles()]
-        if not paths:
-            return self.spark.createDataFrame([], "event_id string")
-        return self.spark.read.schema("event_id string").parquet(*paths)
+    def _parts(self, name: str, schema: str, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[f"{folder}/{name}" for folder in folders])
 
-    def apply(self, changes: DataFrame, tag: str, with_fact: bool = True) -> bool:
-        """Merge one slice of typed changes; returns False if ``tag`` was already applied.
+    def apply(self, lines: DataFrame, tag: str, with_fact: bool = True) -> bool:
+        """Merge one slice of delivered lines; returns False if ``tag`` was already applied.
 
-        The slice's logical events are written once and every later step reads
-        them back, so the delivered JSON is parsed once per slice and the
-        broadcast decisions rest on the counted size of the written events.
+        The slice's events and rejected files are written once and every later step
+        reads them back, so the delivered JSON is not parsed again.
         """
         if self.committed(tag):
             return False
         base, deltas = self._since_base()
         folder = self.log.new_path("cycles")
-        cdc.dedup_events(changes).select(*cdc.STATE_COLUMNS).write.parquet(f"{folder}/events")
-        events = self._read(f"{folder}/events", STATE_SCHEMA)
-        small = events.count() <= incremental.SLICE_KEYS_BROADCAST_ROWS
-        incremental.unseen_events(events, self.seen_ids(), small).write.parquet(f"{folder}/fresh")
-        fresh = self._read(f"{folder}/fresh", STATE_SCHEMA)
-        winners = incremental.affected_winners(self._latest_from(base, deltas), fresh, small)
+        before = [r["path"] for r in self._cycles()]
+        D.reject_bad_files(lines).select("source_file").write.parquet(f"{folder}/rejected")
+        incremental.with_stored_ids(cdc.type_envelopes(lines)).select(*cdc.STATE_COLUMNS, *DELIVERY_COLUMNS) \
+            .write.parquet(f"{folder}/events")
+        rejected_before = self._parts("rejected", "source_file string", before).distinct()
+        rejected_now = self._parts("rejected", "source_file string", [folder])
+        winners = incremental.touched_winners(
+            self._parts("events", EVENT_SCHEMA, [*before, folder]), self._parts("events", EVENT_SCHEMA, [folder]),
+            rejected_before.union(rejected_now).distinct(), rejected_now.join(rejected_before, "source_file", "left_anti"))
         if base is None and not deltas:
             # Nothing is stored yet: the slice's winners and fact rows are the whole
             # state, so they are written as the first base directly.
@@ -144,17 +149,16 @@ class IncrementalState:
         winners.select(*cdc.STATE_COLUMNS).write.parquet(f"{folder}/latest_delta")
         if with_fact:
             new_winners = self._read(f"{folder}/latest_delta", STATE_SCHEMA)
-            upserts, deletes = incremental.fact_changes(self._fact_from(base, deltas), new_winners, self.rules, small)
+            upserts, deletes = incremental.fact_changes(self._fact_from(base, deltas), new_winners, self.rules)
             upserts.select(*cdc.FACT_COLUMNS).write.parquet(f"{folder}/fact_upserts")
             deletes.write.parquet(f"{folder}/fact_deletes")
         # This slice's own change set is written under a sequence number beyond every committed one.
         pending = deltas + [(len(self.log.entries()) + 1, folder)]
         kind = "delta"
         if len(pending) >= self.compact_every:
-            parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            self._latest_from(base, pending).coalesce(parts).write.parquet(f"{folder}/latest_base")
+            self._latest_from(base, pending).write.parquet(f"{folder}/latest_base")
             if with_fact:
-                self._fact_from(base, pending).coalesce(parts).write.parquet(f"{folder}/fact_base")
+                self._fact_from(base, pending).write.parquet(f"{folder}/fact_base")
             kind = "base"
         self.log.append(tag, kind, folder)
         return True
@@ -176,9 +180,7 @@ def run_daily_merges(spark: SparkSession, tables_dir: str, with_fact: bool = Tru
     b = Build(spark, tables_dir)
     state = IncrementalState(spark, root or new_work_dir(spark, "incremental"), b.rules)
     for day in daily_slices(b.lines):
-        part = slice_of(b.lines, day)
-        changes = cdc.type_envelopes(D.accepted_lines(part))
-        state.apply(changes, f"day={day}", with_fact)
+        state.apply(slice_of(b.lines, day), f"day={day}", with_fact)
     return state
 
 
@@ -277,16 +279,14 @@ def refresh_all_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_work_dir(spark, "marts")
     rebuilt.fact.select(*cdc.FACT_COLUMNS).write.parquet(f"{root}/fact")
     stored = build_from_fact(spark, tables_dir, spark.read.parquet(f"{root}/fact"))
-    stored.indicator.write.partitionBy("trust_id").parquet(f"{root}/indicator_analysis")
-    stored.__dict__["indicator"] = spark.read.parquet(f"{root}/indicator_analysis").select(*stored.indicator.columns)
-    stored.category.write.partitionBy("trust_id").parquet(f"{root}/category_analysis")
-    stored.__dict__["category"] = spark.read.parquet(f"{root}/category_analysis").select(*stored.category.columns)
+    for name, mart in (("indicator", "indicator_analysis"), ("category", "category_analysis")):
+        stored.__dict__[name] = write_mart(spark, getattr(stored, name), mart, path=f"{root}/{mart}")
     marts = {
         "response_trend": cohorts.publish_doubles(stored.trend),
         "change_drivers": stored.drivers,
         "answer_distribution": stored.distribution,
         "support_signals": stored.signals,
-        "tenant_freshness": ops.tenant_freshness(rebuilt.changes),
+        "tenant_freshness": ops.tenant_freshness(b.changes),  # every load counts, repeated ones too
         "operational_health": ops.operational_health(
             b.lines, b.table("load_runs"), b.table("load_history"), b.table("query_log"), b.table("metering")),
     }
@@ -325,15 +325,15 @@ def incremental_cycle(spark: SparkSession, tables_dir: str, root: str | None = N
         raw = history.raw()
         loaded = _raw_as_lines(raw.join(history.ledger().where(F.col("load_id") == tag)
                                         .select("source_file"), "source_file", "left_semi"))
-        state.apply(cdc.type_envelopes(loaded), tag)
-        mart = cohorts.indicator_analysis(state.fact(), b.indicators)
-        mart_path = f"{root}/marts/{tag}"
-        mart.write.mode("overwrite").partitionBy("trust_id").parquet(mart_path)
+        state.apply(loaded, tag)
+        # A rerun publishes a new version; readers of the last one keep their files.
+        mart = SnapshotStore(spark, f"{root}/marts", "indicator_analysis").commit(
+            cohorts.indicator_analysis(state.fact(), b.indicators), tag)
         rows.append(spark.range(1).select(
             F.lit(tag).alias("step"),
             F.lit(raw.count()).cast("long").alias("raw_row_count"),
             F.lit(state.fact().count()).cast("long").alias("fact_row_count"),
-            F.lit(spark.read.parquet(mart_path).count()).cast("long").alias("mart_row_count")))
+            F.lit(mart.count()).cast("long").alias("mart_row_count")))
     out = rows[0]
     for r in rows[1:]:
         out = out.unionByName(r)

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.operators import cohorts
 from cohortlens.operators import operations as ops
 from cohortlens.operators import quality as Q
+from cohortlens.operators import serving
 from cohortlens.plans.build import Build
 from cohortlens.session import new_work_dir
 from cohortlens.sources.deliveries import batch_folder
@@ -122,9 +124,7 @@ def reconcile_aggregates(spark: SparkSession, tables_dir: str, k: int = 10) -> D
                   .withColumn("adverse_response_count", F.when(F.col("_eligible") >= k, F.col("a"))))
     sig_cols = ["trust_id", "school_id", "school_classification", "survey_period", "question_code",
                 "answered_response_count", "adverse_response_count"]
-    trust = (fact.join(catalogued, "question_code", "left_semi")
-             .where(F.col("trust_id").isNotNull() & F.col("survey_period").isNotNull())
-             .groupBy("trust_id", "school_id", "survey_period", "question_code")
+    trust = (fact.groupBy("trust_id", "school_id", "survey_period", "question_code")
              .agg(F.count_distinct("document_id").alias("e"), F.count_if("is_answered").alias("n"),
                   F.count_if(F.col("is_answered") & F.coalesce("is_adverse_response", F.lit(False))).alias("a"))
              .groupBy("trust_id", "survey_period", "question_code")
@@ -136,7 +136,8 @@ def reconcile_aggregates(spark: SparkSession, tables_dir: str, k: int = 10) -> D
                   "trust_answered_response_count", "trust_adverse_response_count"]
     return (Q.two_way("answer_distribution", Q.row_text(b.distribution, dist_cols), Q.row_text(dist_counts, dist_cols))
             .unionByName(Q.two_way("support_signals", Q.row_text(b.signals, sig_cols), Q.row_text(sig_counts, sig_cols)))
-            .unionByName(Q.two_way("parent_benchmark", Q.row_text(b.indicator, trust_cols),
+            .unionByName(Q.two_way("parent_benchmark",
+                                   Q.row_text(cohorts.parent_benchmark(cohorts.cohort_counts(fact), k), trust_cols),
                                    Q.row_text(trust, trust_cols))))
 
 
@@ -144,11 +145,8 @@ def check_tenant_isolation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the flagship mart one folder per tenant and check every folder."""
     b = Build(spark, tables_dir).materialize("current", "indicator")
     path = new_work_dir(spark, "tenant_check")
-    (b.indicator.withColumn("_tenant", F.col("trust_id"))
-     .write.partitionBy("_tenant").parquet(path))
-    published = spark.read.parquet(path)
-    tenants = b.current.where(F.col("trust_id").isNotNull()).select("trust_id").distinct()
-    return Q.tenant_isolation(published, tenants)
+    serving.publish_by_tenant(b.indicator, path)
+    return Q.tenant_isolation(serving.published_by_tenant(b.indicator, path), serving.allowed_tenants(b.current))
 
 
 def suppression_differencing_risk(spark: SparkSession, tables_dir: str) -> DataFrame:

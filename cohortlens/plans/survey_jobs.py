@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.hashing import stable_bucket
@@ -10,19 +10,13 @@ from cohortlens.plans.build import Build
 from cohortlens.session import new_work_dir
 from cohortlens.sources import landing as L
 from cohortlens.sources import survey as S
+from cohortlens.sources.tables import table_path
 
-# Assignment of converted records: school bucket (4 schools, the first two in the
-# north trust), survey period bucket with each period's start, and a minute
-# offset within 70 days of that start.
-SCHOOL_COUNT = 4
-NORTH_SCHOOLS = 2
-PERIOD_STARTS = (("2018_autumn", "2018-10-01T00:00:00Z"), ("2019_spring", "2019-01-07T00:00:00Z"),
-                 ("2019_summer", "2019-04-22T00:00:00Z"))
-OFFSET_MINUTES = 70 * 24 * 60
-EXTRACTED_AT = "2019-07-15T12:00:00Z"
+PERIOD_DAYS = 70
 SCHEMA_VERSION = "1.0.0"
 REGION = "uk"
 COLLECTION = "wellbeing_submissions"
+ISO = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 
 
 def _extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,48 +56,47 @@ def survey_to_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
         "event_id", "document_id", "operation", "source_version", "school_classification", "year_group", "answers")
 
 
-def _period_of(bucket):
-    label = F.lit(None).cast("string")
-    start = F.lit(None).cast("string")
-    for i, (name, begins) in enumerate(PERIOD_STARTS):
-        label = F.when(bucket == i, F.lit(name)).otherwise(label)
-        start = F.when(bucket == i, F.lit(begins)).otherwise(start)
-    return label, start.cast("timestamp")
-
-
-def envelope_lines(envelopes: DataFrame, seed: int = 42) -> DataFrame:
-    """Full NDJSON change envelopes (nulls kept) with their landing partition values."""
-    rid = F.col("respondent_id")
-    school = stable_bucket(rid, seed, "school", SCHOOL_COUNT)
-    period, start = _period_of(stable_bucket(rid, seed, "period", len(PERIOD_STARTS)))
-    submitted = F.timestamp_add("MINUTE", stable_bucket(rid, seed, "time", OFFSET_MINUTES), start)
-    updated = F.timestamp_add("HOUR", F.lit(1), submitted)
-    batch = F.concat(F.lit("batch_survey_"), F.substring(F.sha2(F.col("extract_file"), 256), 1, 12))
-    iso = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
-    payload = F.struct(
-        F.when(school < NORTH_SCHOOLS, F.lit("trust_north")).otherwise(F.lit("trust_south")).alias("trust_id"),
-        F.concat(F.lit("school_"), F.lpad((school + 1).cast("string"), 3, "0")).alias("school_id"),
-        "school_classification", "year_group", period.alias("survey_period"),
-        F.date_format(submitted, iso).alias("submitted_at"), "answers",
-        F.struct((F.col("record_number") + 2).alias("source_row_number"),
-                 F.col("extract_file").alias("source_file")).alias("provenance"))
+def _assigned(rows: DataFrame, choices: DataFrame, key: str, purpose: str, seed: int) -> DataFrame:
+    """Give each respondent one row of a reference table, the same one on every run."""
+    # Reference tables have one row per school or period, so one task numbers them.
+    numbered = choices.withColumn("_place", F.row_number().over(Window.orderBy(key)) - 1)
+    bucket = stable_bucket(F.col("respondent_id"), seed, purpose, max(choices.count(), 1))
+    return rows.withColumn("_place", bucket).join(numbered, "_place").drop("_place")
+
+
+def envelope_lines(envelopes: DataFrame, schools: DataFrame, periods: DataFrame, seed: int = 42) -> DataFrame:
+    """Full NDJSON change envelopes (nulls kept) with their landing partition values.
+
+    ``schools`` has school_id and trust_id, ``periods`` survey_period and starts_at. Exports name neither, so
+    each respondent is assigned a school, a period and a second within it by a stable hash. One export makes one
+    batch, landed under the date of its earliest change.
+    """
+    placed = _assigned(_assigned(envelopes, schools.select("school_id", "trust_id"), "school_id", "school", seed),
+                       periods.select("survey_period", "starts_at"), "survey_period", "period", seed)
+    second = stable_bucket(F.col("respondent_id"), seed, "submission", PERIOD_DAYS * 86_400)
+    submitted = F.timestamp_add("SECOND", second, F.col("starts_at"))
+    payload = F.struct("trust_id", "school_id", "school_classification", "year_group", "survey_period",
+                       F.date_format(submitted, ISO).alias("submitted_at"), "answers",
+                       F.struct("extract_file", "record_number").alias("provenance"))
+    batch = F.concat(F.lit("survey_"), F.substring(F.sha2("extract_file", 256), 1, 16))
     envelope = F.struct(
         "event_id", F.lit(COLLECTION).alias("collection"), "document_id", "operation", "source_version",
-        F.date_format(updated, iso).alias("source_updated_at"), F.lit(EXTRACTED_AT).alias("extracted_at"),
+        F.date_format(submitted, ISO).alias("source_updated_at"),
+        F.date_format(F.timestamp_add("DAY", F.lit(PERIOD_DAYS), F.col("starts_at")), ISO).alias("extracted_at"),
         batch.alias("batch_id"), F.lit(REGION).alias("region"), F.lit(SCHEMA_VERSION).alias("schema_version"),
         payload.alias("payload"))
-    rows = envelopes.select(F.to_json(envelope, {"ignoreNullFields": "false"}).alias("envelope"),
-                            batch.alias("batch_id"), updated.alias("_ts"))
-    first = rows.groupBy("batch_id").agg(F.date_format(F.min("_ts"), "yyyy-MM-dd").alias("date"))
-    return rows.join(first, "batch_id").select(F.lit(REGION).alias("region"), F.lit(COLLECTION).alias("collection"),
+    lines = placed.select(batch.alias("batch_id"), F.to_date(submitted).alias("_day"),
+                          F.to_json(envelope, {"ignoreNullFields": "false"}).alias("envelope"))
+    days = lines.groupBy("batch_id").agg(F.min("_day").cast("string").alias("date"))
+    return lines.join(days, "batch_id").select(F.lit(REGION).alias("region"), F.lit(COLLECTION).alias("collection"),
                                                "date", "batch_id", "envelope")
 
 
 def survey_to_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Read, validate and convert extracts, land them as gzip NDJSON and return the manifests."""
-    extracts = _extracts(spark, tables_dir)
+    """Read, validate and convert the exports that schools return, land them as gzip NDJSON and return the manifests."""
+    extracts, schools, periods = (spark.read.parquet(table_path(tables_dir, name))
+                                  for name in ("school_extracts", "survey_schools", "survey_periods"))
     valid = S.validate_survey_extract(extracts).where(F.col("valid"))
-    lines = envelope_lines(S.survey_to_envelopes(extracts, valid))
     root = new_work_dir(spark, "survey_landing")
-    L.write_landing(lines, root)
+    L.write_landing(envelope_lines(S.survey_to_envelopes(extracts, valid), schools, periods), root)
     return L.landed_manifests(spark, root)

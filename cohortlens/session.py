@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -33,11 +35,12 @@ def build_session(master: str = "local[*]", app_name: str = "cohortlens",
     return builder.getOrCreate()
 
 
-def apply_defaults(spark: SparkSession) -> None:
-    """Apply the runtime-settable defaults to an existing session."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-    spark.conf.set("spark.sql.adaptive.enabled", "true")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+def let_workers_import(spark: SparkSession) -> None:
+    """Put this package's folder on the path of Python workers, for machines that see it but lack it on theirs."""
+    home = str(Path(__file__).resolve().parent.parent)
+    paths = spark.sparkContext.environment.get("PYTHONPATH", "").split(os.pathsep)
+    if home not in paths:
+        spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [*paths, home]))
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -48,6 +51,7 @@ def shared_root(spark: SparkSession) -> str:
     a cluster a machine-local folder would be invisible to other executors and
     lost with them, so the setting is required there.
     """
+    let_workers_import(spark)
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()

@@ -42,8 +42,3 @@ def question_rules(indicators: DataFrame, scales: DataFrame) -> DataFrame:
             .join(adverse, "scale_code", "left")
             .select("question_code", "category_code", "category_label",
                     F.coalesce("adverse_answers", F.array().cast("array<string>")).alias("adverse_answers")))
-
-
-def indicator_labels(indicators: DataFrame) -> DataFrame:
-    return indicators.select("question_code", "indicator_label", "category_code", "category_label",
-                             "direction", "interpretation_note")

@@ -46,7 +46,24 @@ class RawHistory:
         return self.spark.read.schema(schema).parquet(*paths)
 
     def raw(self) -> DataFrame:
-        return self._read("raw", RAW_SCHEMA)
+        """Every line of the accepted files once, with its earliest load time.
+
+        A file may arrive in several loads. It is judged over all of them, so a malformed line that comes
+        late also withdraws the lines before it.
+        """
+        rows = self._read("raw", RAW_SCHEMA)
+        if len(self._loads()) < 2:
+            return rows
+        rejected = self.ledger().where(F.col("decision") == "rejected").select("source_file").distinct()
+        return D.distinct_lines(rows.join(rejected, "source_file", "left_anti"))
+
+    def _not_yet_loaded(self, lines: DataFrame) -> DataFrame:
+        """Lines that no load holds, or only with a later load time."""
+        if not self._loads():
+            return lines
+        held = self._read("raw", RAW_SCHEMA).unionByName(self.quarantine().drop("load_id")).groupBy(*D.LINE_KEY).agg(
+            F.min("loaded_at").alias("held_since"))
+        return lines.join(held, D.LINE_KEY, "left").where("held_since is null or loaded_at < held_since").drop("held_since")
 
     def ledger(self) -> DataFrame:
         return self._read("ledger", LEDGER_SCHEMA)
@@ -59,7 +76,7 @@ class RawHistory:
 
     def load(self, lines: DataFrame, load_id: str | None = None, force: bool = False,
              on_error: str = "skip_file") -> str:
-        """Append the accepted lines of files not yet in the ledger (all files if forced).
+        """Append the accepted lines that are not yet loaded (all lines if forced).
 
         ``on_error="skip_file"`` drops every file with a malformed line and records
         it in the quarantine; ``on_error="abort"`` loads nothing if any file has one.
@@ -71,7 +88,7 @@ class RawHistory:
         load_id = load_id or f"load_{uuid.uuid4().hex[:12]}"
         if load_id in self.load_ids():
             return load_id
-        pending = lines if force else D.skip_loaded_files(lines, self.ledger())
+        pending = lines if force else self._not_yet_loaded(lines)
         verdicts = D.file_verdicts(pending)
         if on_error == "abort":
             bad = verdicts.where(F.col("malformed_line_count") > 0).select("source_file").limit(1).collect()

@@ -19,8 +19,7 @@ from cohortlens.sources.catalog import CATALOGUE_QUESTIONS
 EXPECTED_WIDTH = 39
 ANSWER_POSITIONS = range(10, 28)  # the 18 catalogued questions, in catalogue order
 BLOCK_LINES = 4096
-# Commas outside quotes: followed by an even number of quote characters.
-CELL_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+CELL_END = "\x1f"  # the unit separator, which exports do not use
 BOM = "﻿"
 
 
@@ -58,7 +57,10 @@ def records(extracts: DataFrame) -> DataFrame:
                .agg(F.array_sort(F.collect_list(F.struct("line_number", "line"))).alias("_parts")))
     text = F.array_join(F.transform("_parts", lambda p: p["line"]), "\n")
     recs = grouped.select("extract_file", "record_index", text.alias("text"))
-    cells = F.transform(F.split(F.col("text"), CELL_SPLIT, -1), _unquote)
+    # Every second stretch between quote characters lies outside quotes; only commas there part cells.
+    stretches = F.transform(F.split(F.replace(F.col("text"), F.lit(CELL_END), F.lit("")), '"', -1), lambda part, k: F.when(
+        k % 2 == 0, F.replace(part, F.lit(","), F.lit(CELL_END))).otherwise(part))
+    cells = F.transform(F.split(F.array_join(stretches, '"'), CELL_END, -1), _unquote)
     return recs.withColumn("cells", cells)
 
 

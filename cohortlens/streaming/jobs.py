@@ -12,16 +12,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.operators import cdc
 from cohortlens.plans.build import Build
 from cohortlens.plans.incremental_jobs import IncrementalState
 from cohortlens.session import new_work_dir
-from cohortlens.sources import deliveries as D
 from cohortlens.sources import tables
 from cohortlens.sources.raw_history import RawHistory
 
 
-def delivery_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+FILES_PER_BATCH = 1000  # so that a backlog is not taken in one piece
+
+
+def delivery_stream(spark: SparkSession, source: str, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
     """Delivery rows (as stored in ``submission_events``) read as a stream of Parquet files.
 
     ``source`` is a folder of delivery files, or a single stored table file, which is
@@ -44,7 +45,7 @@ def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True
 
 
 def auto_ingest(spark: SparkSession, source: str, history_root: str, checkpoint: str,
-                files_per_batch: int | None = None) -> RawHistory:
+                files_per_batch: int | None = FILES_PER_BATCH) -> RawHistory:
     """Load each arriving file once into raw history with the skip-file rule."""
     history = RawHistory(spark, history_root)
 
@@ -56,12 +57,12 @@ def auto_ingest(spark: SparkSession, source: str, history_root: str, checkpoint:
 
 
 def stream_current_state(spark: SparkSession, source: str, state_root: str, checkpoint: str,
-                         rules: DataFrame, files_per_batch: int | None = None) -> IncrementalState:
+                         rules: DataFrame, files_per_batch: int | None = FILES_PER_BATCH) -> IncrementalState:
     """Resolve latest state and the fact from a stream of deliveries, micro-batch by micro-batch."""
 
     def resolve(batch: DataFrame, batch_id: int) -> None:
         state = IncrementalState(spark, state_root, rules)
-        state.apply(cdc.type_envelopes(D.accepted_lines(batch)), f"batch-{batch_id}")
+        state.apply(batch, f"batch-{batch_id}")
 
     _run(delivery_stream(spark, source, files_per_batch), resolve, checkpoint)
     return IncrementalState(spark, state_root, rules)

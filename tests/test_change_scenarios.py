@@ -10,6 +10,7 @@ from cohortlens.plans.build import build_from_lines
 from cohortlens.plans.incremental_jobs import IncrementalState
 from cohortlens.operators import cdc
 from cohortlens.sources import deliveries as D
+from cohortlens.sources.raw_history import RawHistory
 
 N = 6
 
@@ -64,9 +65,9 @@ def test_incremental_any_order_of_slices_equals_full(spark, tables_dir, tmp_path
     days = sorted({r[2][:10] for r in rows})
     for day in days:
         part = lines_frame(spark, [r for r in rows if r[2].startswith(day)])
-        state.apply(cdc.type_envelopes(D.accepted_lines(part)), f"day={day}")
+        state.apply(part, f"day={day}")
     # Re-applying a committed slice is a no-op.
-    assert not state.apply(cdc.type_envelopes(D.accepted_lines(lines_frame(spark, rows[:1]))), f"day={days[0]}")
+    assert not state.apply(lines_frame(spark, rows[:1]), f"day={days[0]}")
     got = sorted(tuple(r) for r in state.fact().select(*cdc.FACT_COLUMNS).collect())
     assert got == expected
     latest = sorted(tuple(r) for r in state.latest().select("document_id", "event_id").collect())
@@ -83,10 +84,59 @@ def test_reused_event_id_with_new_content_is_dropped(spark, tables_dir, tmp_path
     assert full.latest.first().source_version == 2
     state = IncrementalState(spark, str(tmp_path / "s"), full.rules)
     for tag, part in [("a", rows[:2]), ("b", rows[2:])]:
-        state.apply(cdc.type_envelopes(D.accepted_lines(lines_frame(spark, part))), tag)
+        state.apply(lines_frame(spark, part), tag)
     assert state.latest().first().source_version == 2
 
 
+def line(file, row, day, text):
+    return (file_key(file), row, f"2024-03-{day:02d}T08:00:00", text)
+
+
+# Made-up deliveries, each cut into slices in which lines that belong together arrive apart.
+CUTS = {
+    "a file in two slices": [[line("b1", 1, 2, envelope("d1", 1))], [line("b1", 2, 2, envelope("d2", 1))]],
+    "a malformed line in a later slice": [[line("b1", 1, 2, envelope("d1", 1)), line("b2", 1, 2, envelope("d2", 1))],
+                                          [line("b1", 2, 3, envelope("d3", 1)[:50])]],
+    "the earliest delivery last": [[line("b2", 1, 5, envelope("d1", 9, event="same"))],
+                                   [line("b1", 1, 2, envelope("d1", 1, event="same"))]],
+    "no document id": [[line("b1", 1, 2, envelope(None, 1, event="e1"))], [line("b2", 1, 3, envelope(None, 2, event="e2"))]],
+}
+
+
+@pytest.mark.parametrize("slices", CUTS.values(), ids=CUTS)
+def test_state_does_not_depend_on_the_cut(spark, tables_dir, tmp_path, slices):
+    full = build_from_lines(spark, tables_dir, lines_frame(spark, [row for part in slices for row in part]))
+    state = IncrementalState(spark, str(tmp_path / "state"), full.rules)
+    for number, part in enumerate(slices):
+        state.apply(lines_frame(spark, part), str(number))
+    columns = ["document_id", "event_id", "source_version"]
+    assert sorted(map(str, state.latest().select(*columns).collect())) == sorted(map(str, full.latest.select(*columns).collect()))
+    assert sorted(map(str, state.fact().select(*cdc.FACT_COLUMNS).collect())) == sorted(map(str, full.fact.select(*cdc.FACT_COLUMNS).collect()))
+
+
+@pytest.mark.parametrize("slices", CUTS.values(), ids=CUTS)
+def test_raw_history_does_not_depend_on_the_cut(spark, tmp_path, slices):
+    history = RawHistory(spark, str(tmp_path / "raw"))
+    for part in slices:
+        history.load(lines_frame(spark, part))
+    history.load(lines_frame(spark, slices[0]))
+    expected = D.distinct_lines(D.accepted_lines(lines_frame(spark, [row for part in slices for row in part])))
+    assert sorted(map(str, history.raw().collect())) == sorted(map(str, expected.collect()))
+
+
+def test_only_whole_objects_and_full_instants_count(spark):
+    good = envelope("d1", 1)
+    texts = {good: False, good + "\t": False, good + "\r": False, good + ' {"b": 2}': True, good + " x}": True,
+             f"{good},{good}": True, "[1]": True, "": True}
+    lines = lines_frame(spark, [line(f"f{k}", 1, 2, text) for k, text in enumerate(texts)])
+    rejected = {r.source_file for r in D.reject_bad_files(lines).collect()}
+    assert [file_key(f"f{k}") in rejected for k in range(len(texts))] == list(texts.values())
+    doubtful = [envelope("d", 1, updated=time) for time in ("12:30", "2024", "2024-3-1", "2024-03-01T10:00:00Z")]
+    doubtful.append(envelope("d", 1).replace('"source_version": 1, ', ""))
+    typed = cdc.type_envelopes(lines_frame(spark, [line("f", k, 2, text) for k, text in enumerate(doubtful)]))
+    assert [r.source_file_row_number for r in typed.collect()] == [3]
+
+
 def test_old_upsert_after_delete_does_not_revive(spark, tables_dir):
     rows = [(file_key("b1"), 1, "2024-03-02T08:00:00", envelope("docY", 1, batch="b1")),
             (file_key("b2"), 1, "2024-03-03T08:00:00", envelope("docY", 3, op="delete", routing_only=True, batch="b2")),

@@ -48,3 +48,33 @@ def test_ids_are_salted_hashes(spark):
     assert ids[1].event_id == "evt_" + hashlib.sha256(f"{doc}:1".encode()).hexdigest()[:32]
     buckets = {r.respondent_id: r.bucket for r in S.stable_assign(S.read_wide_survey(df)).collect()}
     assert buckets["r1"] == int(hashlib.sha256(b"42:school:r1").hexdigest()[:8], 16) % 4
+
+
+def test_exports_are_landed_with_a_school_and_period_each(spark):
+    """A made-up export of two respondents, one with a comma, quotes and a line break in its comment."""
+    import datetime as dt
+    import json
+
+    from cohortlens.plans.survey_jobs import envelope_lines
+    from cohortlens.sources import survey
+
+    cells = lambda rid, comment: ",".join(["1", rid, "Academy", "North", "Year 7", *["x"] * 5, *["Never"] * 18, *["y"] * 10, comment])
+    texts = [",".join(["h"] * 39), ",".join(["i"] * 39), cells("r1", '"a, ""b""'), 'c"', cells("r2", "plain")]
+    extracts = spark.createDataFrame([("e.csv", k + 1, t) for k, t in enumerate(texts)], "extract_file string, line_number long, line string")
+    valid = survey.validate_survey_extract(extracts)
+    assert valid.first().valid
+    schools = spark.createDataFrame([("s1", "t1"), ("s2", "t2")], "school_id string, trust_id string")
+    periods = spark.createDataFrame([("2024_spring", dt.datetime(2024, 1, 8))], "survey_period string, starts_at timestamp")
+    lines = [json.loads(r.envelope) for r in envelope_lines(survey.survey_to_envelopes(extracts, valid), schools, periods).collect()]
+    assert len({x["document_id"] for x in lines}) == 2
+    for x in lines:
+        assert (x["payload"]["school_id"], x["payload"]["trust_id"]) in {("s1", "t1"), ("s2", "t2")}
+        assert x["payload"]["survey_period"] == "2024_spring" and len(x["payload"]["answers"]) == 18
+
+
+def test_an_open_quote_does_not_overflow(spark):
+    from cohortlens.sources import survey
+
+    lines = [("e.csv", k + 1, '1,"open' if k == 2 else "a,b,c") for k in range(3000)]
+    extracts = spark.createDataFrame(lines, "extract_file string, line_number long, line string")
+    assert survey.read_wide_survey(extracts).count() == 0 or survey.records(extracts).count() >= 3
