@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
+from cohortlens.session import let_workers_import
+
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task per core
 
 KNOWN_WORDS = 500_000  # entries of a worker's table, some 100 MB; the table before it is kept too
@@ -23,6 +25,7 @@ LONGEST_KNOWN = 64
 
 def share_definition(spark: SparkSession, path: str) -> Broadcast:
     """Send a tokenizer's definition to the tasks, which then need no access to its file."""
+    let_workers_import(spark)
     with open(path, encoding="utf-8") as file:
         return spark.sparkContext.broadcast(file.read())
 

@@ -22,7 +22,7 @@ from cohortlens.session import new_work_dir
 
 SEARCH_STEPS = 20_000  # completions that the solver may try after its first full packing
 FILLINGS = 6  # completions kept for each open sequence
-FILLING_STEPS = 3_000  # nodes visited to find them
+FILLING_STEPS = 3_000  # nodes visited to find them, or as many as the first one takes
 RANKED_ROWS = 50_000  # rows numbered together
 
 
@@ -55,7 +55,7 @@ def _fillings(room: int, lengths: list[int], counts: dict[int, int]) -> list[tup
     found: list[tuple[int, tuple[int, ...]]] = []
     steps = 0
     stack = [(room, len(lengths), ())]
-    while stack and steps < FILLING_STEPS:
+    while stack and (steps < FILLING_STEPS or not found):
         steps += 1
         left, top, taken = stack.pop()
         k = min(top, bisect_right(lengths, left)) - 1

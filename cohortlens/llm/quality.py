@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from cohortlens.llm.text_arrays import SPACES, SubstringHashes, mix, row_of, text_slices, word_bounds
+from cohortlens.session import let_workers_import
 
 SYMBOLS = b"#*$%&|<>"
 WINDOW_WORDS = 8
@@ -135,6 +136,7 @@ def clean_by_lines(documents: DataFrame, id_column: str = "doc_id", text_column:
     or empty text has no words and fails; it stays null or empty. Rows with null or repeated ids are judged
     like all others.
     """
+    let_workers_import(documents.sparkSession)
     shape = ("id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
              "base_failed boolean, kept boolean, n_failed_lines long, text string")
     return (documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from cohortlens.llm.text_arrays import ASCII_SIGNS, text_slices, word_hashes
+from cohortlens.session import let_workers_import
 
 SAMPLE_ROWS = 8_000  # labelled texts that training and calibration read
 BUCKETS = 1 << 22
@@ -181,6 +182,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, id_column: str = "doc_
 
     Rows without a label or without a document are not used.
     """
+    let_workers_import(documents.sparkSession)
     chosen = (labels.where(F.col(label_column).isNotNull() & F.col(id_column).isNotNull())
               .select(F.col(id_column).alias("key"), F.col(label_column).cast("int").alias("toxic"))
               .orderBy(F.xxhash64("key"), "key", "toxic").limit(sample_rows))
@@ -213,6 +215,7 @@ def score_toxicity(documents: DataFrame, model: TextClassifier, id_column: str =
     of the row's language, or with 0.5 where the language is null or has none. A null or empty text gets
     the score of a text without words. Rows with null or repeated ids are scored like all others.
     """
+    let_workers_import(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(model)
     return (documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"),
                              F.col(language_column).cast("string").alias("lang"))
