@@ -23,6 +23,10 @@ from pyspark.sql import DataFrame, functions as F
 
 from cohortlens.llm.encoding import KNOWN_WORDS, LONGEST_KNOWN, byte_letters, share_definition, texts_of
 
+BEGINNING = 5  # bytes
+KNOWN_BEGINNINGS = 200_000
+KNOWN_ARCS = 2_000_000
+
 # The split of byte-level BPE: contractions, then letters, digits or other signs with one space before, then white space.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # A lone space or line feed between other signs always starts a new word; other white space needs the full pattern.
@@ -52,8 +56,10 @@ class TokenAutomaton:
         for order, pair in enumerate(source["model"]["merges"], 1):
             left, right = pair if isinstance(pair, list) else pair.split(" ")
             self._add_gadget(order, vocabulary[left], vocabulary[right], vocabulary[left + right])
-        self._arcs: dict[tuple[int, int], bool] = {}
+        self._arcs: dict[int, bool] = {}  # arcs looked up so far, by state and token
+        self._begun: dict[bytes, list[int]] = {}
         self._known: dict[str, bytes] = {"": b""}
+        self._older: dict[str, bytes] = {}
 
     def _add_gadget(self, order: int, left: int, right: int, made: int) -> None:
         self._closed.setdefault((left, right), order)
@@ -82,42 +88,50 @@ class TokenAutomaton:
         """Go through the bytes; at each place exactly one token ends the accepted path so far."""
         text = word.encode("utf-8", "surrogatepass")
         arcs, token_of = self._arcs, self.token_of
-        last: list[int] = []  # the token that ends after each byte
-        for end in range(1, len(text) + 1):
+        # The token that ends after each byte; words that begin alike share the first of them.
+        last = self._begun.get(text[:BEGINNING], [])[:]
+        for end in range(len(last) + 1, len(text) + 1):
             for start in range(max(0, end - self._longest), end):
                 token = token_of.get(text[start:end])
                 if token is None:
                     continue
                 if start:
-                    step = (last[start - 1], token)
+                    step = last[start - 1] << 32 | token
                     open_ = arcs.get(step)
                     if open_ is None:
-                        open_ = arcs[step] = self._has_arc(*step)
+                        open_ = arcs[step] = self._has_arc(last[start - 1], token)
                     if not open_:
                         continue
                 last.append(token)
                 break
+            if end == BEGINNING and len(self._begun) < KNOWN_BEGINNINGS:
+                self._begun[text[:BEGINNING]] = last[:]
         ids, end = [], len(text)
         while end:
             ids.append(last[end - 1])
             end -= len(self.labels[ids[-1]])
         return ids[::-1]
 
+    def _word_ids(self, word: str) -> bytes:
+        """The ids of a word, or of a stretch between two spaces that holds several."""
+        ids = self._known.get(word) or self._older.get(word)
+        if ids is None:
+            parts = WORDS.findall(word)
+            ids = np.array(self.encode_word(word), "<u4").tobytes() if len(parts) < 2 else b"".join(map(self._word_ids, parts))
+        if len(word) <= LONGEST_KNOWN:
+            self._known[word] = ids
+        return ids
+
     def _look_up(self, words: list[str]) -> bytes:
         ids = list(map(self._known.get, words))
         if None in ids:
             if len(self._known) > KNOWN_WORDS:
-                self._known = {"": b""}
-            if len(self._arcs) > KNOWN_WORDS:
+                self._older, self._known = self._known, {"": b""}
+            if len(self._arcs) > KNOWN_ARCS:
                 self._arcs.clear()
             for k, part in enumerate(ids):
                 if part is None:
-                    word = words[k]
-                    # A stretch between two spaces may still hold several words.
-                    parts = WORDS.findall(word) if len(word) > 1 else [word]
-                    ids[k] = np.array([i for p in parts for i in self.encode_word(p)], "<u4").tobytes()
-                    if len(word) <= LONGEST_KNOWN:
-                        self._known[word] = ids[k]
+                    ids[k] = self._word_ids(words[k])
         return b"".join(ids)
 
     def encode(self, text: str) -> bytes:
