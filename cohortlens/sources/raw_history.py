@@ -37,25 +37,25 @@ class RawHistory:
         self.log = CommitLog(spark, self.root)
 
     def _loads(self) -> list:
-        return [r for r in self.log.entries() if r["kind"] == "load"]
+        return [r for r in self.log.entries() if r["kind"] in ("load", "forced_load")]
 
-    def _read(self, part: str, schema: str) -> DataFrame:
-        paths = [f"{r['path']}/{part}" for r in self._loads()]
+    def _read(self, part: str, schema: str, kinds: tuple[str, ...] = ("load", "forced_load")) -> DataFrame:
+        paths = [f"{r['path']}/{part}" for r in self._loads() if r["kind"] in kinds]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
     def raw(self) -> DataFrame:
-        """Every line of the accepted files once, with its earliest load time.
+        """Every line of the accepted files once, with its earliest load time, and once more for each forced load.
 
         A file may arrive in several loads. It is judged over all of them, so a malformed line that comes
         late also withdraws the lines before it.
         """
-        rows = self._read("raw", RAW_SCHEMA)
         if len(self._loads()) < 2:
-            return rows
+            return self._read("raw", RAW_SCHEMA)
         rejected = self.ledger().where(F.col("decision") == "rejected").select("source_file").distinct()
-        return D.distinct_lines(rows.join(rejected, "source_file", "left_anti"))
+        once = D.distinct_lines(self._read("raw", RAW_SCHEMA, ("load",)))
+        return once.unionByName(self._read("raw", RAW_SCHEMA, ("forced_load",))).join(rejected, "source_file", "left_anti")
 
     def _not_yet_loaded(self, lines: DataFrame) -> DataFrame:
         """Lines that no load holds, or only with a later load time."""
@@ -110,7 +110,7 @@ class RawHistory:
         (D.distinct_lines(pending.join(rejected_files, "source_file", "left_semi"))
          .withColumn("load_id", F.lit(load_id))
          .write.parquet(f"{folder}/quarantine"))
-        self.log.append(load_id, "load", folder)
+        self.log.append(load_id, "forced_load" if force else "load", folder)
         return load_id
 
     def loaded_rows(self, load_id: str) -> DataFrame:
