@@ -65,7 +65,8 @@ def _parsed_envelopes(raw: DataFrame) -> DataFrame:
     times_ok = F.lit(True)
     for text in texts.values():
         times_ok = times_ok & (text.isNull() | J.instant(text).isNotNull())
-    cast_ok = J.is_json_object_text(F.col("envelope"), v) & F.coalesce(version_ok & times_ok, F.lit(False))
+    is_object = J.is_json_object_text(F.col("envelope"), v)
+    cast_ok = is_object & F.coalesce(version_ok & times_ok, F.lit(False))
     return staged.select(
         J.get_text(v, "$.event_id").alias("event_id"),
         J.get_text(v, "$.collection").alias("collection_name"),
@@ -85,6 +86,7 @@ def _parsed_envelopes(raw: DataFrame) -> DataFrame:
         J.instant(texts["submitted_at"]).alias("submitted_at"),
         J.get_field(v, "$.payload.answers", "map<string,string>").alias("answers"),
         *[F.col(c) for c in LINEAGE_COLUMNS if c in raw.columns],
+        is_object.alias("is_object"),
         cast_ok.alias("cast_ok"),
     )
 
@@ -147,6 +149,40 @@ def current_state(latest: DataFrame) -> DataFrame:
     return latest.where(F.col("operation") == UPSERT)
 
 
+def checked_lines(raw: DataFrame) -> DataFrame:
+    """What decides the fate of each delivered line, without its text and answers."""
+    return _parsed_envelopes(raw).select(
+        "source_file", "source_file_row_number", "loaded_at", "event_id", "document_id", "operation",
+        "source_version", "source_updated_at", "is_object", "cast_ok")
+
+
+def delivery_outcomes(checked: DataFrame) -> DataFrame:
+    """Per delivered file, how many of its lines met each fate.
+
+    A line is rejected with its file, quarantined for a bad cast, a repeat of an event, superseded by a
+    newer change of its document, a withdrawal, or current. ``checked`` is read several times, so callers
+    store it first.
+    """
+    files = checked.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("row_count"), F.bool_or(~F.col("is_object")).alias("is_rejected"))
+    rejected = files.where("is_rejected").select("source_file")
+    typed = checked.where("cast_ok").join(rejected, "source_file", "left_anti")
+    place = F.row_number().over(Window.partitionBy("document_id").orderBy(*winner_order()))
+    wins = F.col("place") == 1
+    logical = dedup_events(typed).withColumn("place", place).groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("event_count"), F.count_if(wins).alias("winner_count"),
+        F.count_if(wins & (F.col("operation") == UPSERT)).alias("current_count"))
+    physical = typed.groupBy("source_file").agg(F.count(F.lit(1)).alias("typed_count"))
+    counted = files.join(physical, "source_file", "left").join(logical, "source_file", "left").na.fill(0)
+    rejected_count = F.when(F.col("is_rejected"), F.col("row_count")).otherwise(0)
+    return counted.select(
+        "source_file", "row_count", rejected_count.alias("rejected_count"),
+        (F.col("row_count") - rejected_count - F.col("typed_count")).alias("quarantined_count"),
+        (F.col("typed_count") - F.col("event_count")).alias("repeated_count"),
+        (F.col("event_count") - F.col("winner_count")).alias("superseded_count"),
+        (F.col("winner_count") - F.col("current_count")).alias("withdrawn_count"), "current_count")
+
+
 def flatten_answers(current: DataFrame) -> DataFrame:
     """One row per current document and answer key; JSON null and the text ``null`` give NULL."""
     exploded = current.select(

@@ -3,6 +3,8 @@ empty result means the check passed."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,6 +51,20 @@ def check_grain(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count")).where(F.col("row_count") > 1)
 
 
+def acceptance(marts: dict[str, DataFrame], broken: dict[tuple[str, str], DataFrame], path: str) -> DataFrame:
+    """Write what breaks each (mart, rule) to ``path`` and report the counts, rules without violations included."""
+    tagged = [rows.select(F.lit(mart).alias("mart"), F.lit(rule).alias("rule"), F.to_json(F.struct("*")).alias("violation"))
+              for (mart, rule), rows in broken.items()]
+    reduce(DataFrame.unionByName, tagged).write.parquet(path)
+    violations = next(iter(marts.values())).sparkSession.read.parquet(path)
+    rules = lambda mart: F.explode(F.array(*[F.lit(rule) for name, rule in broken if name == mart]))
+    sizes = [rows.agg(F.count(F.lit(1)).alias("checked_row_count"))
+             .select(F.lit(mart).alias("mart"), rules(mart).alias("rule"), "checked_row_count") for mart, rows in marts.items()]
+    found = violations.groupBy("mart", "rule").agg(F.count(F.lit(1)).alias("violation_count"))
+    return (reduce(DataFrame.unionByName, sizes).join(found, ["mart", "rule"], "left").na.fill(0, ["violation_count"])
+            .withColumn("ok", F.col("violation_count") == 0))
+
+
 def upsert_payload_violations(events: DataFrame) -> DataFrame:
     """Upserts missing trust, school, period, submission time or the answers object."""
     incomplete = (F.col("trust_id").isNull() | F.col("school_id").isNull() | F.col("survey_period").isNull()

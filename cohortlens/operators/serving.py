@@ -8,7 +8,7 @@ are computed, so previous-period and benchmark values use every period and schoo
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,7 +55,9 @@ def publish_by_tenant(mart: DataFrame, path: str) -> None:
     The files keep ``trust_id``; folder names carry it behind a letter, since a folder without a name
     would lose an empty id.
     """
-    mart.withColumn("_tenant", F.concat(F.lit("t"), "trust_id")).write.partitionBy("_tenant").parquet(path)
+    named = mart.withColumn("_tenant", F.concat(F.lit("t"), "trust_id"))
+    # Brings a tenant's rows together, so that it gets few files; a very large tenant is still split.
+    named.hint("rebalance", F.col("_tenant")).write.partitionBy("_tenant").parquet(path)
 
 
 def published_by_tenant(mart: DataFrame, path: str) -> DataFrame:
@@ -80,7 +82,7 @@ def filter_domain(scoped_indicator: DataFrame) -> DataFrame:
     return domains.withColumn("sort_key", F.row_number().over(w).cast("int"))
 
 
-def _check_selected(domain: DataFrame, name: str, value) -> None:
+def check_selected(domain: DataFrame, name: str, value) -> None:
     if value is None:
         return
     hit = domain.where((F.col("domain") == name) & (F.col("value") == F.lit(value))).limit(1).count()
@@ -88,26 +90,29 @@ def _check_selected(domain: DataFrame, name: str, value) -> None:
         raise SelectionError(f"{name} {value!r} is outside the selectable domain")
 
 
+def period_place(label: Column) -> Column:
+    """Orders periods as the domain does: labels without a year come after all others."""
+    return F.coalesce(period_key(label), F.lit(LAST_PERIOD_KEY))
+
+
 def series_slice(mart: DataFrame, domain: DataFrame, item_domain: str, item_column: str, item_value: str,
                  school_id: str | None = None, start: str | None = None, end: str | None = None) -> DataFrame:
     """One item's series for an optional school within an inclusive period range.
 
     ``mart`` is already restricted to one tenant. Sorted by period key then school.
     """
-    _check_selected(domain, item_domain, item_value)
-    _check_selected(domain, "school", school_id)
-    _check_selected(domain, "period", start)
-    _check_selected(domain, "period", end)
+    check_selected(domain, item_domain, item_value)
+    check_selected(domain, "school", school_id)
+    check_selected(domain, "period", start)
+    check_selected(domain, "period", end)
     rows = mart.where(F.col(item_column) == F.lit(item_value))
     if school_id is not None:
         rows = rows.where(F.col("school_id") == F.lit(school_id))
-    # Labels without a year come after all others, as in the domain.
-    place = lambda label: F.coalesce(period_key(label), F.lit(LAST_PERIOD_KEY))
     if start is not None:
-        rows = rows.where(place(F.col("survey_period")) >= place(F.lit(start)))
+        rows = rows.where(period_place(F.col("survey_period")) >= period_place(F.lit(start)))
     if end is not None:
-        rows = rows.where(place(F.col("survey_period")) <= place(F.lit(end)))
-    return rows.orderBy(place(F.col("survey_period")), F.col("survey_period").asc_nulls_last(),
+        rows = rows.where(period_place(F.col("survey_period")) <= period_place(F.lit(end)))
+    return rows.orderBy(period_place(F.col("survey_period")), F.col("survey_period").asc_nulls_last(),
                         F.col("school_id").asc_nulls_first())
 
 
@@ -150,6 +155,27 @@ def top_drivers(drivers: DataFrame, n: int = 100) -> DataFrame:
                     "indicator_change_pp", "driver_rank"))
 
 
+def school_drivers(drivers: DataFrame, school_id: str | None = None, survey_period: str | None = None) -> DataFrame:
+    """The drivers of one school and period, by rank; ``drivers`` holds one tenant's category.
+
+    What is not given comes from the latest contribution that is known (ties: smallest school).
+    """
+    rows = drivers
+    if school_id is not None:
+        rows = rows.where(F.col("school_id") == school_id)
+    if survey_period is not None:
+        rows = rows.where(F.col("survey_period") == survey_period)
+    if school_id is None or survey_period is None:
+        latest = (rows.where(F.col("category_change_contribution_pp").isNotNull())
+                  .orderBy(*period_order_desc(), F.col("school_id").asc_nulls_last())
+                  .select("school_id", "survey_period").first())
+        if latest is None:
+            return rows.limit(0)
+        rows = rows.where(F.col("school_id").eqNullSafe(F.lit(latest.school_id))
+                          & (F.col("survey_period") == latest.survey_period))
+    return rows.orderBy("driver_rank")
+
+
 def _positioned(rows: DataFrame, order: list) -> DataFrame:
     # Reports rank the rows of one selection (a question and a period), so a single
     # ordered window over them is bounded by the number of schools.
@@ -199,6 +225,34 @@ def headline_metrics(ranking: DataFrame) -> DataFrame:
         F.count_if(F.col("coverage_status") != "adequate").alias("coverage_warning_count"))
 
 
+def panel(rows: DataFrame, name: str, order: list, item: str | Column, value: str, school_id: str | Column = "school_id",
+          survey_period: str | Column = "survey_period") -> DataFrame:
+    """The rows of one dashboard panel in a common shape, numbered in ``order``."""
+    as_column = lambda c: F.col(c) if isinstance(c, str) else c
+    return _positioned(rows, order).select(
+        F.lit(name).alias("panel"), "position", as_column(school_id).cast("string").alias("school_id"),
+        as_column(survey_period).alias("survey_period"), as_column(item).alias("item_code"),
+        F.col(value).cast("double").alias("value"))
+
+
+def write_snapshot(panels: DataFrame, domain: DataFrame, freshness: DataFrame, selection: dict, path: str) -> None:
+    """Write one JSON document: the selection, its choices, the panels and the tenant's freshness."""
+    trust_id = selection["trust_id"]
+
+    def grouped(rows: DataFrame, key: str, order: str, name: str) -> DataFrame:
+        items = F.sort_array(F.collect_list(F.struct(order, *[c for c in rows.columns if c not in (key, order)])))
+        return (rows.groupBy(key).agg(items.alias("items"))
+                .agg(F.map_from_entries(F.collect_list(F.struct(key, "items"))).alias(name))
+                .withColumn("trust_id", F.lit(trust_id)))
+
+    chosen = F.struct(*[F.lit(value).cast("string").alias(name) for name, value in selection.items()])
+    document = (freshness.where(F.col("trust_id") == trust_id)
+                .select("trust_id", F.struct("last_loaded_at", "latest_source_updated_at", "logical_event_count").alias("freshness"))
+                .join(grouped(domain, "domain", "sort_key", "choices"), "trust_id", "left")
+                .join(grouped(panels, "panel", "position", "panels"), "trust_id", "left"))
+    document.select(chosen.alias("selection"), "choices", "panels", "freshness").coalesce(1).write.json(path)
+
+
 def trend_matrix(slice_rows: DataFrame, schools: list[str]) -> DataFrame:
     """One row per period, one rate column per school, plus the trust benchmark."""
     base = slice_rows.withColumn("_key", period_key(F.col("survey_period")))

@@ -12,7 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.operators import cdc, cohorts
+from cohortlens.operators import cdc, cohorts, operations
 from cohortlens.session import new_work_dir
 from cohortlens.sources import catalog, deliveries, tables
 
@@ -98,6 +98,9 @@ class Build:
     def signals(self) -> DataFrame:
         return cohorts.support_signals(self.fact, self.indicators, self.indicator)
 
+    @cached_property
+    def freshness(self) -> DataFrame:
+        return operations.tenant_freshness(self.changes)
 
     def materialize(self, *names: str) -> "Build":
         """Write the named stages to the shared work folder and read them back.

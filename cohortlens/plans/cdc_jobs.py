@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.operators import cdc
 from cohortlens.plans.build import Build
+from cohortlens.session import new_work_dir
 
 TYPED_COLUMNS = [
     "event_id", "collection_name", "document_id", "operation", "source_version",
@@ -65,3 +66,10 @@ def flatten_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_response_fact_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The classified response fact of a full build (not written)."""
     return Build(spark, tables_dir).fact.select(*cdc.FACT_COLUMNS)
+
+
+def delivery_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered file, how many lines were rejected, quarantined, repeated, superseded, withdrawn or current."""
+    stored = f"{new_work_dir(spark, 'outcomes')}/checked"
+    cdc.checked_lines(Build(spark, tables_dir).lines).write.parquet(stored)
+    return cdc.delivery_outcomes(spark.read.parquet(stored))

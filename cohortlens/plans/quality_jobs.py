@@ -152,3 +152,31 @@ def check_tenant_isolation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def suppression_differencing_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Suppressed school counts that the visible trust total and other schools reveal."""
     return Q.differencing_risk(Build(spark, tables_dir).indicator)
+
+
+def mart_acceptance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rules that the fact and the marts must meet before release: one row per mart and rule.
+
+    The violating rows or keys are written first, tagged by mart and rule, and counted from there.
+    """
+    b = Build(spark, tables_dir).materialize("fact", "indicator", "category", "trend")
+    marts = {
+        "build_response_fact": b.fact, "indicator_analysis": b.indicator, "category_analysis": b.category,
+        "response_trend": b.trend, "catalog_answers": b.answers_catalog.withColumn("answer_value", F.lower("answer_value")),
+        "operational_health": ops.operational_health(
+            b.lines, b.table("load_runs"), b.table("load_history"), b.table("query_log"), b.table("metering")),
+    }
+    cohort = ["trust_id", "school_id", "survey_period"]
+    keys = {"build_response_fact": ["document_id", "question_code"], "indicator_analysis": [*cohort, "question_code"],
+            "category_analysis": [*cohort, "category_code"], "catalog_answers": ["question_code", "answer_value"]}
+    figures = ["failed_load_count_7d", "failed_query_count_24h", "raw_row_count", "total_credits_30d"]
+    broken = {(mart, "unique_key"): Q.check_grain(marts[mart], key) for mart, key in keys.items()}
+    broken |= {(mart, "required_keys"): marts[mart].where(" or ".join(f"{c} is null" for c in cohort))
+               for mart in ("response_trend", "indicator_analysis", "category_analysis")}
+    broken[("response_trend", "counts_add_up")] = marts["response_trend"].where(
+        "answered_response_count + missing_response_count <> eligible_submission_count"
+        " or adverse_response_count > answered_response_count")
+    broken[("operational_health", "nonnegative")] = marts["operational_health"].where(
+        " or ".join(f"{c} < 0" for c in figures))
+    broken[("operational_health", "single_row")] = Q.check_grain(marts["operational_health"], [])
+    return Q.acceptance(marts, broken, f"{new_work_dir(spark, 'acceptance')}/violations")
