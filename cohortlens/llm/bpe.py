@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -47,7 +48,15 @@ class TokenAutomaton:
         self.labels |= {i: t.encode() for t, i in special.items()}
         self._special = special
         self._cut = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
-        self._longest = max(map(len, self.token_of), default=1)
+        self._sizes = {token: len(label) for label, token in self.token_of.items()}
+        # The longest token at the end of each beginning of a token, and the next shorter one at the end of each token.
+        self._ending: dict[bytes, int] = {}
+        for label in self.token_of:
+            for end in range(len(label), 0, -1):
+                if label[:end] in self._ending:
+                    break
+                self._ending[label[:end]] = self._token_at_end(label[:end], 0)
+        self._shorter = {token: self._token_at_end(label, 1) for label, token in self.token_of.items() if len(label) > 1}
 
         self._starts_like: dict[int, int] = {}
         self._ends_like: dict[int, int] = {}
@@ -61,6 +70,9 @@ class TokenAutomaton:
         self._known: dict[str, bytes] = {"": b""}
         self._older: dict[str, bytes] = {}
 
+    def _token_at_end(self, text: bytes, start: int) -> int:
+        return next(self.token_of[text[k:]] for k in range(start, len(text)) if text[k:] in self.token_of)
+
     def _add_gadget(self, order: int, left: int, right: int, made: int) -> None:
         self._closed.setdefault((left, right), order)
         if made not in self._made:
@@ -87,37 +99,42 @@ class TokenAutomaton:
     def encode_word(self, word: str) -> list[int]:
         """Go through the bytes; at each place exactly one token ends the accepted path so far."""
         text = word.encode("utf-8", "surrogatepass")
-        arcs, token_of = self._arcs, self.token_of
+        arcs, ending, sizes, start = self._arcs, self._ending, self._sizes, 0
         # The token that ends after each byte; words that begin alike share the first of them.
         last = self._begun.get(text[:BEGINNING], [])[:]
         for end in range(len(last) + 1, len(text) + 1):
-            for start in range(max(0, end - self._longest), end):
-                token = token_of.get(text[start:end])
-                if token is None:
-                    continue
-                if start:
-                    step = last[start - 1] << 32 | token
-                    open_ = arcs.get(step)
-                    if open_ is None:
-                        open_ = arcs[step] = self._has_arc(last[start - 1], token)
-                    if not open_:
-                        continue
-                last.append(token)
-                break
+            # No token that ends here or later can begin before `start`.
+            while (token := ending.get(text[start:end])) is None:
+                start += 1
+            while (size := sizes[token]) < end:
+                step = last[end - size - 1] << 32 | token
+                open_ = arcs.get(step)
+                if open_ is None:
+                    open_ = arcs[step] = self._has_arc(last[end - size - 1], token)
+                if open_:
+                    break
+                token = self._shorter[token]
+            last.append(token)
             if end == BEGINNING and len(self._begun) < KNOWN_BEGINNINGS:
                 self._begun[text[:BEGINNING]] = last[:]
         ids, end = [], len(text)
         while end:
-            ids.append(last[end - 1])
-            end -= len(self.labels[ids[-1]])
+            token = last[end - 1]
+            ids.append(token)
+            end -= sizes[token]
         return ids[::-1]
 
     def _word_ids(self, word: str) -> bytes:
         """The ids of a word, or of a stretch between two spaces that holds several."""
         ids = self._known.get(word) or self._older.get(word)
         if ids is None:
-            parts = WORDS.findall(word)
-            ids = np.array(self.encode_word(word), "<u4").tobytes() if len(parts) < 2 else b"".join(map(self._word_ids, parts))
+            # Most are a Latin word behind a space, which needs no pattern.
+            alone = word.removeprefix(" ").isalpha() and (word.isascii() or max(word) < "\u0250")
+            if alone or len(parts := WORDS.findall(word)) < 2:
+                word_ids = self.encode_word(word)
+                ids = pack(f"<{len(word_ids)}I", *word_ids)
+            else:
+                ids = b"".join(map(self._word_ids, parts))
         if len(word) <= LONGEST_KNOWN:
             self._known[word] = ids
         return ids
