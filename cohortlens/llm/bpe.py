@@ -26,7 +26,8 @@ from cohortlens.llm.encoding import KNOWN_WORDS, LONGEST_KNOWN, byte_letters, sh
 
 BEGINNING = 5  # bytes
 KNOWN_BEGINNINGS = 200_000
-KNOWN_ARCS = 2_000_000
+KNOWN_ARCS = 500_000
+ROWS_AT_ONCE = 500  # texts held in Python at a time
 
 # The split of byte-level BPE: contractions, then letters, digits or other signs with one space before, then white space.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -142,7 +143,7 @@ class TokenAutomaton:
     def _look_up(self, words: list[str]) -> bytes:
         ids = list(map(self._known.get, words))
         if None in ids:
-            if len(self._known) > KNOWN_WORDS:
+            if len(self._known) > KNOWN_WORDS // 2:
                 self._older, self._known = self._known, {"": b""}
             if len(self._arcs) > KNOWN_ARCS:
                 self._arcs.clear()
@@ -179,10 +180,16 @@ def _lists(values: list[bytes]) -> pa.Array:
     return pa.LargeListArray.from_arrays(np.cumsum(sizes), np.frombuffer(b"".join(values), "<i4")).cast(pa.list_(pa.int32()))
 
 
+def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE)
+
+
 def _encode(definition):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = automaton_of(definition.value)
-        for batch in batches:
+        for batch in _small(batches):
             ids = _lists([automaton.encode(text) for text in texts_of(batch["text"])])
             yield pa.RecordBatch.from_arrays([batch["id"], ids], names=["id", "ids"])
     return run
@@ -191,7 +198,7 @@ def _encode(definition):
 def _decode(definition):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = automaton_of(definition.value)
-        for batch in batches:
+        for batch in _small(batches):
             lists = batch["ids"]
             ends, values = lists.offsets.to_numpy(), lists.values.to_numpy()
             texts = [automaton.decode(values[a:b]) for a, b in zip(ends[:-1], ends[1:])]
