@@ -1,13 +1,14 @@
 """Line-first cleaning of documents, with the counts that quality rules need.
 
-Every line is judged by itself: too many signs, a row of menu entries, or a boilerplate phrase. Failing
-lines are removed. A document is rejected if that takes too much of its text, if it has too few words, or
+Every line is judged by itself: too many signs, a row of menu entries, a boilerplate phrase, mostly
+punctuation, or no closing mark at its end. Failing lines are removed. A document is rejected if that takes too much of its text, if it has too few words, or
 if too many of its words stand in repeated passages.
 """
 
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +24,7 @@ MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 
 MAX_SYMBOL_PERCENT = 10  # of a line's bytes
+MAX_MARK_PERCENT = 30  # punctuation among a line's visible characters
 MIN_MENU_MARKS = 3
 MAX_LOST_PERCENT = 50
 # Phrases of page furniture and notices, in lower case.
@@ -33,7 +35,14 @@ BOILERPLATE = (
     "this site uses cookies",
 )
 _PHRASES = re.compile(b"|".join(re.escape(p.encode()) for p in BOILERPLATE), re.IGNORECASE)
-_MENU_MARKS = re.compile(r" [|>•·»] |»".encode())
+# Texts are searched as bytes, where a character class would match single bytes of a longer character.
+_one_of = lambda characters: b"(?:" + b"|".join(re.escape(c.encode()) for c in characters) + b")"
+_MENU_MARKS = re.compile(b" " + _one_of("|>•·") + b"(?= )|" + _one_of("»"))
+_IS_MARK = np.isin(np.arange(256), list(string.punctuation.encode()))
+_WIDE_MARKS = re.compile(_one_of("…–—‘’“”„«»¡¿•·、。，！？：；（）「」『』।॥؟،؛۔"))
+# What may end a line: a closing mark, then quotes and brackets. Thai and Lao are written without such marks.
+_CLOSED = re.compile(b"(?:" + _one_of(".!?:;…。．！？：；।॥؟؛۔።།") + _one_of("\"')]}*_’”“»›」』）") + b"*|\xe0[\xb8-\xbb][\x80-\xbf])\\Z")
+_TAIL_BYTES = 32  # enough for a closing mark with all that follows it
 _IS_SYMBOL = np.isin(np.arange(256), list(SYMBOLS))
 _LINE_END = np.arange(256) == ord("\n")
 
@@ -81,11 +90,21 @@ def text_counts(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
     }
 
 
+def _is_closed(line: bytes) -> bool:
+    line = line.rstrip()
+    return _CLOSED.search(line, max(0, len(line) - _TAIL_BYTES)) is not None
+
+
 def failing_lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts, ends and rows of the lines that break a rule."""
     starts, ends, ranges = word_bounds(data, offsets, _LINE_END)
     sizes, content = ends - starts, data.tobytes()
     failed = 100 * _per_row(_IS_SYMBOL[data], starts, ends) > MAX_SYMBOL_PERCENT * sizes
+    visible = _per_row(~SPACES[data] & (data & 0xC0 != 0x80), starts, ends)
+    wide = np.array([m.start() for m in _WIDE_MARKS.finditer(content)], np.int64)
+    marks = _per_row(_IS_MARK[data], starts, ends) + np.bincount(np.searchsorted(starts, wide, "right") - 1, minlength=len(starts))
+    failed |= 100 * marks > MAX_MARK_PERCENT * visible
+    failed |= (visible > 0) & ~np.array([_is_closed(content[a:b]) for a, b in zip(starts.tolist(), ends.tolist())], bool)
     for pattern, least in ((_PHRASES, 1), (_MENU_MARKS, MIN_MENU_MARKS)):
         hits = np.array([m.start() for m in pattern.finditer(content)], np.int64)
         if len(hits):

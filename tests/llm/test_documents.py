@@ -137,6 +137,16 @@ def test_quality_counts(spark):
         assert row.kept <= (not row.base_failed)
 
 
+@pytest.mark.parametrize("line", [
+    *[f"Home {mark} News {mark} Shop {mark} About {mark} Help." for mark in "|>•·»"], "Home • News · Shop • About • Help.",
+    "!!!! ????", "！！！！ ？？？？", "A line that ends without a closing mark", "It stops in the middle,", "We pay $$$ and more $$$.",
+    "Please read our Privacy Policy."])
+def test_a_line_that_breaks_one_rule_is_removed(spark, line):
+    good = ["Plain words end here.", 'They said "it works."', "", "这是一个句子。", "ประโยคไทย", "Why (or why not)?  "]
+    row = clean_by_lines(documents(spark, ["\n".join([*good[:3], line, *good[3:]])])).first()
+    assert (row.n_failed_lines, row.text) == (1, "\n".join(good))
+
+
 def test_empty_tables_give_empty_results(spark):
     none, file = documents(spark, []), tokenizer(WORD_FILE)
     index = LineIndex.create(spark)
