@@ -14,14 +14,14 @@ filter never drops a repeated string. A corpus too large for it only sends more
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, functions as F
 
-from cohortlens.llm.text_arrays import SubstringHashes, mix, text_slices
+from cohortlens.llm.text_arrays import SubstringHashes, mix, text_slices, with_columns
 from cohortlens.session import new_work_dir
 
 LENGTH = 50
@@ -99,7 +99,7 @@ def _contexts(filter_, of_common: bool):
         shared, common = filter_.value
         shared = np.frombuffer(shared, np.uint8)
         for batch in batches:
-            ids = batch["id"].to_numpy()
+            ids, versions = batch["id"].to_numpy(), batch["version"].to_numpy()
             for first, data, offsets in text_slices(batch["text"]):
                 places, hashes, rows = anchors(data, offsets)
                 cells = _cells(hashes)
@@ -113,17 +113,18 @@ def _contexts(filter_, of_common: bool):
                     at = np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
                     sums, owner = SubstringHashes(data), np.repeat(rows, counts)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(ids[first + owner]), pa.array(at - offsets[owner]), pa.array(sums.of(at, at + LENGTH).view(np.int64)),
-                         pa.array(sums.of(at + 7, at + LENGTH).view(np.int64))], names=["id", "start", "hash_a", "hash_b"])
+                        [pa.array(ids[first + owner]), pa.array(versions[first + owner]), pa.array(at - offsets[owner]),
+                         pa.array(sums.of(at, at + LENGTH).view(np.int64)), pa.array(sums.of(at + 7, at + LENGTH).view(np.int64))],
+                        names=["id", "version", "start", "hash_a", "hash_b"])
                     continue
                 sizes = ends - starts
                 text = data[np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
                 bounds = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
                 context = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(bounds), pa.py_buffer(text)])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes.view(np.int64)), pa.array(ids[first + rows]), pa.array(starts - offsets[rows]),
-                     pa.array((starts - places + WINDOW - 1).astype(np.int32)), context],
-                    names=["anchor", "id", "start", "lead", "context"])
+                    [pa.array(hashes.view(np.int64)), pa.array(ids[first + rows]), pa.array(versions[first + rows]),
+                     pa.array(starts - offsets[rows]), pa.array((starts - places + WINDOW - 1).astype(np.int32)), context],
+                    names=["anchor", "id", "version", "start", "lead", "context"])
     return run
 
 
@@ -168,7 +169,7 @@ def earlier_copies(columns: np.ndarray, begin: np.ndarray, end: np.ndarray, ids:
 
 
 def _spans(table: pa.Table) -> pa.RecordBatch:
-    ids, starts, lead = (table[c].to_numpy() for c in ("id", "start", "lead"))
+    ids, versions, starts, lead = (table[c].to_numpy() for c in ("id", "version", "start", "lead"))
     contexts = table["context"].combine_chunks()
     contexts = contexts.chunk(0) if isinstance(contexts, pa.ChunkedArray) else contexts
     bounds = np.frombuffer(contexts.buffers()[1], np.int32)[contexts.offset:contexts.offset + len(contexts) + 1].astype(np.int64)
@@ -180,8 +181,9 @@ def _spans(table: pa.Table) -> pa.RecordBatch:
     change = np.diff(np.pad(found, ((0, 0), (1, 1))).astype(np.int8), axis=1)
     (rows, opened), (_, closed) = np.nonzero(change == 1), np.nonzero(change == -1)
     place = starts[rows] - lead[rows]
-    return pa.RecordBatch.from_arrays([pa.array(ids[rows]), pa.array(place + opened), pa.array(place + closed - 1 + LENGTH)],
-                                      names=["id", "start", "stop"])
+    return pa.RecordBatch.from_arrays(
+        [pa.array(c) for c in (ids[rows], versions[rows], place + opened, place + closed - 1 + LENGTH)],
+        names=["id", "version", "start", "stop"])
 
 
 def _sorted_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -207,19 +209,17 @@ def _sorted_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pack = zstandard.ZstdCompressor(level=1).compress
     for batch in batches:
-        yield pa.RecordBatch.from_arrays([batch["id"], pa.array([pack(t or b"") for t in batch["text"].to_pylist()], pa.binary())],
-                                         names=["id", "packed"])
+        packed = pa.array([pack(t or b"") for t in batch["text"].to_pylist()], pa.binary())
+        yield pa.RecordBatch.from_arrays([packed, *batch.columns[1:]], names=["packed", *batch.schema.names[1:]])
 
 
 def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     unpack = zstandard.ZstdDecompressor().decompress
     for batch in batches:
         sizes, gone, runs, kept = [], [], [], []
-        for packed, copy, starts, stops in zip(*(batch[c].to_pylist() for c in ("packed", "copy", "starts", "stops"))):
+        for packed, starts, stops in zip(*(batch[c].to_pylist() for c in ("packed", "starts", "stops"))):
             text = unpack(packed)
             edges = np.zeros(len(text) + 1, np.int64)
-            if copy and len(text) >= LENGTH:
-                edges[0] = 1
             if starts:
                 np.add.at(edges, starts, 1)
                 np.add.at(edges, stops, -1)
@@ -228,32 +228,42 @@ def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             gone.append(int(covered.sum()))
             runs.append(int(covered[:1].sum() + (covered[1:] & ~covered[:-1]).sum()))
             kept.append(np.frombuffer(text, np.uint8)[~covered].tobytes() if gone[-1] else text)
-        yield pa.RecordBatch.from_arrays([batch["id"], *(pa.array(c, pa.int64()) for c in (sizes, gone, runs)), pa.array(kept, pa.binary())],
-                                         names=["id", "n_bytes", "n_removed", "n_spans", "kept"])
+        yield pa.RecordBatch.from_arrays(
+            [batch["id"], *(pa.array(c, pa.int64()) for c in (sizes, gone, runs)), pa.array(kept, pa.binary()), *batch.columns[4:]],
+            names=["id", "n_bytes", "n_removed", "n_spans", "kept", *batch.schema.names[4:]])
 
 
 def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                   common_anchor: int = COMMON_ANCHOR) -> DataFrame:
+                   common_anchor: int = COMMON_ANCHOR, carry: Sequence[str] = ()) -> DataFrame:
     """(id, n_bytes, n_removed, n_spans, kept) for every document.
 
     Each byte goes that lies in a string of 50 bytes which also starts in a document with a smaller id, in the
     texts as given. `kept` holds the remaining bytes joined up, `n_spans` counts the runs removed. A null text
     counts as empty. Rows with a null id stay whole and remove nothing. Ids are integers; rows that share an
-    id count as one document's texts: they do not remove each other's passages.
+    id count as one document's texts: they do not remove each other's passages, and each loses only its own.
+    The columns in `carry` come back with their row; their names must differ from all names used here.
     """
     spark = documents.sparkSession
     folder = new_work_dir(spark, "repeats")
-    texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("binary").alias("text"))
+    text = F.col(text_column).cast("binary")
+    # The hash tells different texts of an id apart; shorter texts lose nothing and need none.
+    texts = documents.select(text.alias("text"), F.col(id_column).cast("long").alias("id"),
+                             F.when(F.length(text) >= LENGTH, F.xxhash64(text)).alias("a"), *[F.col(c) for c in carry])
 
     # Whole copies first: only the smallest id of equal texts is searched for passages.
-    (texts.where(f"id is not null and length(text) >= {LENGTH}")
-     .select("id", F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"), F.length("text").alias("n"))
+    (texts.where("id is not null and a is not null")
+     .select("id", "a", F.xxhash64(F.lit(1), "text").alias("b"), F.length("text").alias("n"))
      .write.parquet(f"{folder}/contents"))
     contents = spark.read.parquet(f"{folder}/contents")
     firsts = contents.groupBy("a", "b", "n").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    contents.join(firsts, ["a", "b", "n"]).where("id > first").select("id").distinct().write.parquet(f"{folder}/copies")
+    contents.join(firsts, ["a", "b", "n"]).where("id > first").select("id", "a", "n").distinct().write.parquet(f"{folder}/copies")
     copies = spark.read.parquet(f"{folder}/copies")
-    searched = texts.where("id is not null").join(copies, "id", "left_anti")
+    # Few ids have several texts; only theirs carry the hash as their version through the search, others carry 0.
+    (contents.groupBy("id").agg(F.min("a").alias("low"), F.max("a").alias("high")).where("low < high")
+     .select("id", F.lit(True).alias("several")).write.parquet(f"{folder}/several"))
+    searched = (texts.where("id is not null and a is not null").join(copies, ["id", "a"], "left_anti")
+                .join(spark.read.parquet(f"{folder}/several"), "id", "left")
+                .select("id", F.when(F.col("several"), F.col("a")).otherwise(F.lit(0)).alias("version"), "text"))
 
     parts = (searched.select("text").mapInArrow(_anchor_cells, "part int, cells binary").repartition(1 << PART_BITS, "part")
              .mapInArrow(_filter_parts(common_anchor), "part int, shared binary, common binary").collect())  # 64 MB in all
@@ -264,16 +274,17 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
     common = np.concatenate(common) if common else np.zeros(0, np.int64)
     filter_ = spark.sparkContext.broadcast((shared.tobytes(), common))
 
-    spans = (searched.mapInArrow(_contexts(filter_, False), "anchor long, id long, start long, lead int, context binary")
-             .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_sorted_spans, "id long, start long, stop long"))
+    spans = (searched.mapInArrow(_contexts(filter_, False), "anchor long, id long, version long, start long, lead int, context binary")
+             .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_sorted_spans, "id long, version long, start long, stop long"))
     if len(common):
-        strings = searched.mapInArrow(_contexts(filter_, True), "id long, start long, hash_a long, hash_b long")
+        strings = searched.mapInArrow(_contexts(filter_, True), "id long, version long, start long, hash_a long, hash_b long")
         first = strings.groupBy("hash_a", "hash_b").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
         spans = spans.union(strings.join(first, ["hash_a", "hash_b"]).where("id > first")
-                            .select("id", "start", F.col("start") + LENGTH))
-    lists = spans.groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    marks = lists.join(copies.withColumn("copy", F.lit(True)), "id", "full")
-    return (texts.mapInArrow(_compressed, "id long, packed binary").join(marks, "id", "left")
-            .select("id", "packed", "copy", F.col("spans.start").alias("starts"), F.col("spans.stop").alias("stops"))
-            .mapInArrow(_removed, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
-            .withColumnRenamed("id", id_column))
+                            .select("id", "version", "start", F.col("start") + LENGTH))
+    spans = spans.union(copies.select("id", F.col("a").alias("version"), F.lit(0).cast("long"), F.col("n").cast("long")))
+    marks = spans.groupBy(F.col("id").alias("marked"), "version").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+    own = (F.col("id") == F.col("marked")) & F.when(F.col("version") == 0, F.col("a").isNotNull()).otherwise(F.col("version") == F.col("a"))
+    shape = "id long, n_bytes long, n_removed long, n_spans long, kept binary"
+    return (texts.mapInArrow(_compressed, with_columns("packed binary, id long, a long", documents, carry)).join(marks, own, "left")
+            .select("id", "packed", F.col("spans.start").alias("starts"), F.col("spans.stop").alias("stops"), *carry)
+            .mapInArrow(_removed, with_columns(shape, documents, carry)).withColumnRenamed("id", id_column))

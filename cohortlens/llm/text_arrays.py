@@ -7,10 +7,12 @@ the hash of any substring is one subtraction and one multiplication.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 # Bytes of text handled at once. Working arrays take some 60 bytes for each byte of text.
 SLICE_BYTES = 1 << 20
@@ -113,3 +115,11 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, fold_case: bool = True, b
 def row_of(ranges: np.ndarray) -> np.ndarray:
     """For items stored row after row, the row of each."""
     return np.repeat(np.arange(len(ranges) - 1), np.diff(ranges))
+
+
+def with_columns(shape: str, documents: DataFrame, names: Sequence[str]) -> StructType:
+    """The columns of `shape`, followed by these columns of the documents."""
+    schema = StructType.fromDDL(shape)
+    for name in names:
+        schema = schema.add(name, documents.schema[name].dataType)
+    return schema

@@ -88,6 +88,16 @@ def test_repeated_passages_equal_a_search_of_every_string(spark, common):
         assert (row.n_bytes, row.n_removed, bytes(row.kept)) == (len(text), gone.sum(), np.frombuffer(text, np.uint8)[~gone].tobytes())
 
 
+@pytest.mark.parametrize("common", [2, 500_000])
+def test_texts_that_share_an_id_lose_only_their_own_repeats(spark, common):
+    first, passage, other = texts()[0], " ".join(f"p{k}" for k in range(40)), " ".join(f"other{k}" for k in range(30))
+    rows = [(1, first), (1, passage), (5, first), (5, other), (5, "short"), (5, f"{other[::-1]}{passage}"), (5, other), (None, first),
+            (7, f"{passage}7"), (7, "brief")]
+    found = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), common_anchor=common).collect()
+    left = [(1, first), (1, passage), (5, ""), (5, other), (5, "short"), (5, other[::-1]), (5, other), (None, first), (7, "7"), (7, "brief")]
+    assert Counter((r.doc_id, bytes(r.kept).decode()) for r in found) == Counter(left)
+
+
 def test_near_duplicates_equal_a_comparison_of_all_pairs(spark):
     def shingles(text):
         words = (text or "").encode().lower().split()
