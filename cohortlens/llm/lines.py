@@ -10,13 +10,13 @@ up in the stored references.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cohortlens.llm.text_arrays import mix
+from cohortlens.llm.text_arrays import mix, with_columns
 from cohortlens.session import new_work_dir
 
 MIN_KEY_CHARS = 40
@@ -142,8 +142,8 @@ def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             dropped.append(lines[-1] - len(parts))
             texts.append(b"\n".join(parts))
         yield pa.RecordBatch.from_arrays([batch["id"], pa.array(lines, pa.int64()), pa.array(dropped, pa.int64()),
-                                          pa.array(texts, pa.binary()).cast(pa.string())],
-                                         names=["id", "n_lines", "n_dropped", "text"])
+                                          pa.array(texts, pa.binary()).cast(pa.string()), *batch.columns[3:]],
+                                         names=["id", "n_lines", "n_dropped", "text", *batch.schema.names[3:]])
 
 
 class LineIndex:
@@ -157,8 +157,8 @@ class LineIndex:
     def create(cls, spark: SparkSession, least_chars: int = MIN_KEY_CHARS) -> LineIndex:
         return cls(spark, new_work_dir(spark, "line-index"), least_chars)
 
-    def _texts(self, documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
-        return documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    def _texts(self, documents: DataFrame, id_column: str, text_column: str, carry: Sequence[str] = ()) -> DataFrame:
+        return documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"), *[F.col(c) for c in carry])
 
     def _stored(self, name: str) -> DataFrame:
         return self.spark.read.parquet(*[f"{self.folder}/{name}-{v}" for v in range(1, self.version + 1)])
@@ -171,7 +171,7 @@ class LineIndex:
         changes = self.spark.read.parquet(f"{self.folder}/references-{version}")
         if version == 1:
             self.shards = changes.count() // REFERENCES_PER_SHARD + 1
-        keys = (changes.groupBy("key_a", "key_b").agg(F.count("*").alias("n"), F.max("id").alias("last"))
+        keys = (changes.groupBy("key_a", "key_b").agg(F.count_distinct("id").alias("n"), F.max("id").alias("last"))
                 .withColumn("shard", F.pmod("key_a", F.lit(self.shards)).cast("int")))
         if version == 1:
             counts = keys.withColumn("change", F.lit(step))
@@ -215,18 +215,19 @@ class LineIndex:
         return latest.select("key_a", "key_b", "c.n", "c.last").where("n > 0")
 
     def clean(self, documents: DataFrame, min_documents: int = MIN_DOCUMENTS, id_column: str = "doc_id",
-              text_column: str = "text") -> DataFrame:
+              text_column: str = "text", carry: Sequence[str] = ()) -> DataFrame:
         """(id, n_lines, n_dropped, text) for every document, without the lines that the index counts too often.
 
         A line of at least `least_chars` code points that `min_documents` documents hold stays only in the
         largest id. A null or empty text has one empty line. Rows with a null id stay whole.
+        The columns in `carry` come back with their row; their names must differ from all names used here.
         """
         repeated = self.counts().where(F.col("n") >= min_documents).select("key_a", "key_b", "last")
         gone = self._stored("references").where("step > 0").join(repeated, ["key_a", "key_b"]).where("id <> last")
         halves = [F.unhex(F.lpad(F.hex(k), 16, "0")) for k in ("key_a", "key_b")]
         lists = gone.groupBy("id").agg(F.collect_set(F.concat(*halves)).alias("dropped"))
-        return (self._texts(documents, id_column, text_column).join(lists, "id", "left")
-                .mapInArrow(_without_lines, "id long, n_lines long, n_dropped long, text string")
+        return (self._texts(documents, id_column, text_column, carry).join(lists, "id", "left").select("id", "text", "dropped", *carry)
+                .mapInArrow(_without_lines, with_columns("id long, n_lines long, n_dropped long, text string", documents, carry))
                 .withColumnRenamed("id", id_column))
 
 

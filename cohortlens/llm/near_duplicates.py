@@ -10,14 +10,14 @@ Candidates are then compared by signature distance and confirmed on their full s
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from cohortlens.llm.clusters import connected_components, groups_by_shared_key, tile_pairs
-from cohortlens.llm.text_arrays import mix, row_of, text_slices, word_hashes
+from cohortlens.llm.text_arrays import mix, row_of, text_slices, with_columns, word_hashes
 from cohortlens.session import new_work_dir
 
 PARTS = 7
@@ -76,11 +76,12 @@ def _signatures(words: int):
                         signature[full, k] = mix(least) >> np.uint64(48)
                     content[0, full] = np.add.reduceat(shingles, starts)
                     content[1, full] = np.add.reduceat(mix(shingles), starts)
+                part = batch.slice(first, len(counts))
                 yield pa.RecordBatch.from_arrays([
-                    batch["id"].slice(first, len(counts)), pa.array(counts.astype(np.int64)),
+                    part["id"], pa.array(counts.astype(np.int64)),
                     pa.array(content[0].view(np.int64)), pa.array(content[1].view(np.int64)),
-                    pa.array([row.tobytes() for row in signature], pa.binary())],
-                    names=["id", "n_shingles", "content_a", "content_b", "signature"])
+                    pa.array([row.tobytes() for row in signature], pa.binary()), *part.columns[2:]],
+                    names=["id", "n_shingles", "content_a", "content_b", "signature", *part.schema.names[2:]])
     return run
 
 
@@ -161,21 +162,22 @@ def _confirmed(percent: int):
 
 
 def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                    shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
+                    shingle_words: int = 5, min_percent: int = 80, carry: Sequence[str] = ()) -> DataFrame:
     """(id, n_shingles, component_id, kept) for every document.
 
     Documents are linked when their sets of lower-cased word shingles have a Jaccard similarity of at
     least `min_percent` / 100 (0.8 or more: the index is made for that range). `component_id` is the
     smallest id reachable by links; `kept` marks that document. A null or blank text has an empty set
     and links with nothing. A row with a null id is returned with a null component and is kept. Equal
-    sets are compared once, whatever their number. Ids are integers.
+    sets are compared once, whatever their number. Ids are integers. The columns in `carry` come back with their
+    row; their names must differ from all names used here.
     """
     spark = documents.sparkSession
     folder = new_work_dir(spark, "near-duplicates")
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    (texts.mapInArrow(_signatures(shingle_words),
-                      "id long, n_shingles long, content_a long, content_b long, signature binary")
-     .write.parquet(f"{folder}/signatures"))
+    shape = "id long, n_shingles long, content_a long, content_b long, signature binary"
+    (documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"), *[F.col(c) for c in carry])
+     .mapInArrow(_signatures(shingle_words), with_columns(shape, documents, carry)).write.parquet(f"{folder}/signatures"))
     signed = spark.read.parquet(f"{folder}/signatures")
 
     content = ["n_shingles", "content_a", "content_b"]
@@ -197,5 +199,5 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
                .select(*content, F.coalesce("component", "id").alias("component_id")))
     found = signed.join(classes, content, "left")
     return found.select(F.col("id").alias(id_column), "n_shingles",
-                        F.coalesce(F.when(F.col("n_shingles") > 0, F.col("component_id")), "id").alias("component_id")
-                        ).withColumn("kept", F.coalesce(F.col(id_column) == F.col("component_id"), F.lit(True)))
+                        F.coalesce(F.when(F.col("n_shingles") > 0, F.col("component_id")), "id").alias("component_id"),
+                        *carry).withColumn("kept", F.coalesce(F.col(id_column) == F.col("component_id"), F.lit(True)))

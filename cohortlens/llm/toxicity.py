@@ -8,14 +8,14 @@ in the tasks. Thresholds are set for each language on labelled rows that trainin
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from cohortlens.llm.text_arrays import ASCII_SIGNS, text_slices, word_hashes
+from cohortlens.llm.text_arrays import ASCII_SIGNS, text_slices, with_columns, word_hashes
 from cohortlens.session import let_workers_import
 
 SAMPLE_ROWS = 8_000  # labelled texts that training and calibration read
@@ -202,21 +202,22 @@ def _scores(shared):
                 part = batch.slice(first, len(ranges) - 1)
                 scores = _sigmoid(model.logits(buckets, ranges).astype(np.float64))
                 limits = np.array([model.thresholds.get(x, model.threshold) for x in part["lang"].to_pylist()])
-                yield pa.RecordBatch.from_arrays([part["id"], pa.array(scores), pa.array(scores >= limits)],
-                                                 names=["id", "score", "toxic"])
+                yield pa.RecordBatch.from_arrays([part["id"], pa.array(scores), pa.array(scores >= limits), *part.columns[3:]],
+                                                 names=["id", "score", "toxic", *part.schema.names[3:]])
     return run
 
 
 def score_toxicity(documents: DataFrame, model: TextClassifier, id_column: str = "doc_id", text_column: str = "text",
-                   language_column: str = "lang") -> DataFrame:
+                   language_column: str = "lang", carry: Sequence[str] = ()) -> DataFrame:
     """(id, score, toxic) for every whole text.
 
     The score lies between 0 and 1 and depends on the text alone; `toxic` compares it with the threshold
     of the row's language, or with 0.5 where the language is null or has none. A null or empty text gets
     the score of a text without words. Rows with null or repeated ids are scored like all others.
+    The columns in `carry` come back with their row; their names must differ from all names used here.
     """
     let_workers_import(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(model)
     return (documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"),
-                             F.col(language_column).cast("string").alias("lang"))
-            .mapInArrow(_scores(shared), "id long, score double, toxic boolean").withColumnRenamed("id", id_column))
+                             F.col(language_column).cast("string").alias("lang"), *[F.col(c) for c in carry])
+            .mapInArrow(_scores(shared), with_columns("id long, score double, toxic boolean", documents, carry)).withColumnRenamed("id", id_column))

@@ -5,7 +5,7 @@ Each stage takes (spark, documents, tables folder) and works on all documents th
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from cohortlens.llm.lines import LineIndex
 from cohortlens.llm.near_duplicates import near_duplicates
@@ -16,41 +16,55 @@ from cohortlens.llm.toxicity import fit_toxicity, score_toxicity
 from cohortlens.session import new_work_dir
 
 
-def _with_texts(documents: DataFrame, edited: DataFrame) -> DataFrame:
-    """The documents with the texts of `edited` (doc_id, new_text), their lengths and all other columns."""
-    new = {"text": F.col("new_text"), "n_chars": F.length("new_text").cast("long")}
-    return documents.join(edited, "doc_id").select(
-        *[new[c].alias(c) if c in new else F.col(c) for c in documents.columns])
+def _carried(documents: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """The documents with a second name for each column, under which operators hand it through, and these names.
+
+    So each row keeps its own columns without a join, also where ids are null or repeated.
+    """
+    names = {column: f"carried_{k}" for k, column in enumerate(documents.columns)}
+    return documents.select("*", *[F.col(c).alias(n) for c, n in names.items()]), names
+
+
+def _with_texts(edited: DataFrame, names: dict[str, str], text: Column) -> DataFrame:
+    """The carried columns under their first names, with new texts and their lengths."""
+    new = {"text": text, "n_chars": F.length(text).cast("long")}
+    return edited.select(*[new.get(c, F.col(n)).alias(c) for c, n in names.items()])
 
 
 def drop_toxic(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out documents whose toxicity score exceeds the threshold of their language."""
     model = fit_toxicity(documents, spark.read.parquet(f"{tables_dir}/labels.parquet"))
-    toxic = score_toxicity(documents, model).where("toxic").select("doc_id")
-    return documents.join(toxic, "doc_id", "left_anti").select(documents.columns)
+    rows, names = _carried(documents)
+    scored = score_toxicity(rows, model, carry=list(names.values()))
+    return scored.where("not toxic").select(*[F.col(n).alias(c) for c, n in names.items()])
 
 
 def drop_common_lines(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Remove lines that five or more documents hold from all but the last of these."""
     index = LineIndex.create(spark)
     index.insert(documents)
-    return _with_texts(documents, index.clean(documents).select("doc_id", F.col("text").alias("new_text")))
+    rows, names = _carried(documents)
+    return _with_texts(index.clean(rows, carry=[n for c, n in names.items() if c != "text"]), names, F.col("text"))
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group that shares at least 80 % of its five-word shingles."""
-    kept = near_duplicates(documents).where("kept").select("doc_id")
-    return documents.join(kept, "doc_id", "left_semi").select(documents.columns)
+    content = F.xxhash64("text")
+    found = near_duplicates(documents.select("doc_id", "text", content.alias("content")), carry=["content"])
+    # Rows with a null id are all kept, and so never have to be found here.
+    dropped = found.where("not kept").select(F.col("doc_id").alias("dropped_id"), F.col("content").alias("dropped_content"))
+    return documents.join(dropped, (F.col("doc_id") == F.col("dropped_id")) & (content == F.col("dropped_content")), "left_anti")
 
 
 def drop_repeated_passages(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Remove passages that stand in an earlier document, and documents of which nothing else is left."""
-    left = remove_repeats(documents)
+    rows, names = _carried(documents)
+    left = remove_repeats(rows, carry=[n for c, n in names.items() if c != "text"])
     text = F.col("kept").cast("string")
     # A cut can fall inside a character; what remains of it goes too.
     whole = F.when(F.is_valid_utf8(text), text).otherwise(F.replace(F.make_valid_utf8(text), F.lit("�"), F.lit("")))
-    edited = left.select("doc_id", "n_removed", whole.alias("new_text")).where("n_removed = 0 or trim(new_text) <> ''")
-    return _with_texts(documents, edited.drop("n_removed"))
+    edited = left.withColumn("new_text", whole).where("n_removed = 0 or trim(new_text) <> ''")
+    return _with_texts(edited, names, F.col("new_text"))
 
 
 def pack_sequences(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
