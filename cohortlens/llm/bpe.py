@@ -1,13 +1,14 @@
-"""Byte-level BPE by a deterministic automaton whose arcs are tokens.
+"""Byte-level BPE by a search for the one sequence of tokens that a deterministic automaton accepts.
 
 The automaton accepts exactly the token sequences that BPE produces. It starts with one state and a
 loop for each byte. Each merge `a b -> c`, taken in order, adds a gadget: wherever `a` could be
 followed by `b`, the path is closed and an arc `c` is put in its place, which leaves the states that `a`
 left and leads to a copy of the state that `b` led to. A state is thus known by the token that led to it.
-The table keeps for each token the arcs it took after (`starts_like`, `ends_like`) and for each closed
-path the merge that closed it, so a copy of a state costs nothing.
+States and arcs are not written out. For each token the merge that made it and its two parts are kept, and
+for each closed path the merge that closed it; whether a state has an arc is found by undoing merges.
 
-Encoding follows the one accepted path that spells a word; decoding joins the labels of the arcs.
+Encoding tries the tokens that end at each byte, longest first, until one has an arc after the token before
+it, and so finds the one accepted path that spells a word. Decoding joins the labels of the arcs.
 """
 
 from __future__ import annotations
