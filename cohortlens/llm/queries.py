@@ -15,6 +15,7 @@ from cohortlens.llm.quality import clean_by_lines
 from cohortlens.llm.repeats import remove_repeats
 from cohortlens.llm.token_files import read_token_files, with_corpus_starts, write_token_files
 from cohortlens.llm.toxicity import fit_toxicity, score_toxicity
+from cohortlens.llm.vector_search import largest_products
 from cohortlens.session import new_work_dir
 
 PACKED_END_ID = 1
@@ -91,3 +92,9 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def linked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their three-word shingles."""
     return near_duplicates(read_documents(spark, tables_dir), shingle_words=3, min_percent=85)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five largest products of every fiftieth vector with all others."""
+    vectors = spark.read.parquet(f"{tables_dir}/embeddings.parquet")
+    return largest_products(vectors, vectors.where("vec_id % 50 = 0"))
