@@ -7,9 +7,9 @@ sorts stably by it, and updates the common prefix of neighbours. Strings of a gr
 of `LENGTH` are equal.
 
 Only text that may repeat is sorted. Anchors, the lowest hashes of short substrings in every window of
-`LENGTH` bytes, lie at the same place in equal strings. A filter of fixed size keeps the anchors that
-more than one document may hold; each of these sends the text around it to the task of its anchor. The
-filter never drops a repeated string. A corpus too large for it only sends more text than needed.
+`LENGTH` bytes, lie at the same places in equal strings. Every document asks which of its anchors other documents
+hold too; the questions meet by anchor and the answers return by document. A string can repeat only if its lowest
+anchor does. Such strings are sent on, with their neighbours, to the task of that anchor and of the text beside it.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import zstandard
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from cohortlens.llm.text_arrays import SubstringHashes, mix, text_slices, with_columns
@@ -28,10 +28,10 @@ LENGTH = 50
 ANCHOR = 16
 WINDOW = LENGTH - ANCHOR + 1  # anchors that a string may have
 WIDTH = 2 * LENGTH - ANCHOR  # text around an anchor: all strings that hold it
-PART_BITS, CELL_BITS = 6, 23  # the filter: 2**6 parts of 2**23 cells
-SORTED_TOGETHER = 100_000  # texts sorted at once, and the rest of the last anchor
-# An anchor of more documents is common text; its strings are then compared one by one.
-COMMON_ANCHOR = 500_000
+BESIDE = WINDOW // 2  # bytes next to an anchor that strings have in common to meet in a task
+PART_BYTES = 1 << 24  # of text whose questions are answered together
+SORTED_TOGETHER = 50_000  # texts sorted at once, and the rest of the last group
+TOKEN = np.uint64(0xFFFFFFFF)  # the bits of an anchor's hash that tell it from others of its part
 
 
 def _sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
@@ -56,76 +56,131 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     edge = np.zeros(WINDOW - 1, np.uint64)
     chosen = _sliding(np.maximum, np.concatenate([edge, np.where(np.cumsum(within[:-1]) > 0, lowest, 0), edge]), WINDOW)
     places = np.flatnonzero((chosen == hashes) & (hashes > 0))
-    return places, mix(hashes[places]), np.searchsorted(offsets, places, "right") - 1
+    return places, hashes[places], np.searchsorted(offsets, places, "right") - 1
 
 
-def _cells(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - PART_BITS - CELL_BITS)).astype(np.int64)
+def _packed_by(owners: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """Each owner once, with its 32-bit tokens in one binary value."""
+    order = np.argsort(owners, kind="stable")
+    owners, tokens = owners[order], tokens[order].astype(np.uint32)
+    begins = np.flatnonzero(np.append(True, owners[1:] != owners[:-1])[:len(owners)])
+    bounds = (np.append(begins, len(owners)) * 4).astype(np.int32)
+    return owners[begins], pa.Array.from_buffers(pa.binary(), len(begins), [None, pa.py_buffer(bounds), pa.py_buffer(tokens)])
 
 
-def _anchor_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The filter cells of each text's anchors, packed by part of the filter."""
-    for batch in batches:
-        for _, data, offsets in text_slices(batch["text"]):
-            _, hashes, rows = anchors(data, offsets)
-            once = np.unique((rows << (PART_BITS + CELL_BITS)) | _cells(hashes))
-            cells = np.sort(once & ((1 << (PART_BITS + CELL_BITS)) - 1))
-            ends = np.searchsorted(cells >> CELL_BITS, np.arange((1 << PART_BITS) + 1))
-            packed = (cells & ((1 << CELL_BITS) - 1)).astype(np.uint32)
-            parts = np.flatnonzero(np.diff(ends))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(parts.astype(np.int32)), pa.array([packed[ends[p]:ends[p + 1]].tobytes() for p in parts], pa.binary())],
-                names=["part", "cells"])
-
+def _questions(parts: int):
+    """The anchors of each text, packed by part of the range of hashes.
 
-def _filter_parts(common: int):
+    Of an anchor that several texts of a batch hold only two ask; the others have their answer and go along as known.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[int, np.ndarray] = {}
         for batch in batches:
-            for part, cells in zip(batch["part"].to_pylist(), batch["cells"].to_pylist()):
-                if part not in counts:
-                    counts[part] = np.zeros(1 << CELL_BITS, np.uint32)
-                np.add.at(counts[part], np.frombuffer(cells, np.uint32), 1)
-        for part, found in counts.items():
+            slices = [(first, *anchors(data, offsets)[1:]) for first, data, offsets in text_slices(batch["text"])]
+            if not slices:
+                continue
+            hashes = mix(np.concatenate([s[1] for s in slices]))
+            owners = batch["id"].to_numpy()[np.concatenate([s[0] + s[2] for s in slices])]
+            order = np.lexsort((owners, hashes))
+            hashes, owners = hashes[order], owners[order]
+            new = np.append(True, hashes[1:] != hashes[:-1])[:len(hashes)]
+            once = new | np.append(True, owners[1:] != owners[:-1])[:len(hashes)]
+            hashes, owners, new = hashes[once], owners[once], new[once]
+            known = np.arange(len(hashes)) - np.maximum.accumulate(np.where(new, np.arange(len(hashes)), 0)) > 1
+            part = ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
+            order = np.lexsort((owners, part, known))
+            edges = np.flatnonzero(np.append(True, (np.diff(part[order]) != 0) | np.diff(known[order]))[:len(order)])
+            groups = np.split(order, edges[1:]) if len(order) else []
             yield pa.RecordBatch.from_arrays(
-                [pa.array([part], pa.int32()), pa.array([np.packbits(found > 1).tobytes()], pa.binary()),
-                 pa.array([np.flatnonzero(found > common).tobytes()], pa.binary())], names=["part", "shared", "common"])
+                [pa.array(part[[g[0] for g in groups]] if groups else [], pa.int32()), pa.array([bool(known[g[0]]) for g in groups], pa.bool_()),
+                 pa.array([owners[g].tobytes() for g in groups], pa.binary()),
+                 pa.array([(hashes[g] & TOKEN).astype(np.uint32).tobytes() for g in groups], pa.binary())],
+                names=["part", "known", "ids", "tokens"])
     return run
 
 
-def _contexts(filter_, of_common: bool):
-    """The text around each anchor that may repeat; for common anchors the hash of each string instead."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shared, common = filter_.value
-        shared = np.frombuffer(shared, np.uint8)
-        for batch in batches:
-            ids, versions = batch["id"].to_numpy(), batch["version"].to_numpy()
-            for first, data, offsets in text_slices(batch["text"]):
-                places, hashes, rows = anchors(data, offsets)
-                cells = _cells(hashes)
-                wanted = (shared[cells >> 3] >> (7 - (cells & 7)).astype(np.uint8)) & 1 > 0
-                wanted &= np.isin(cells, common) == of_common
-                places, hashes, rows = places[wanted], hashes[wanted], rows[wanted]
-                starts = np.maximum(places - (WINDOW - 1), offsets[rows])
-                ends = np.minimum(places + LENGTH, offsets[rows + 1])
-                if of_common:
-                    counts = ends - starts - LENGTH + 1
-                    at = np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-                    sums, owner = SubstringHashes(data), np.repeat(rows, counts)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(ids[first + owner]), pa.array(versions[first + owner]), pa.array(at - offsets[owner]),
-                         pa.array(sums.of(at, at + LENGTH).view(np.int64)), pa.array(sums.of(at + 7, at + LENGTH).view(np.int64))],
-                        names=["id", "version", "start", "hash_a", "hash_b"])
-                    continue
-                sizes = ends - starts
-                text = data[np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
-                bounds = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-                context = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(bounds), pa.py_buffer(text)])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes.view(np.int64)), pa.array(ids[first + rows]), pa.array(versions[first + rows]),
-                     pa.array(starts - offsets[rows]), pa.array((starts - places + WINDOW - 1).astype(np.int32)), context],
-                    names=["anchor", "id", "version", "start", "lead", "context"])
-    return run
+def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The anchors of each document that another one holds too; the questions come in order of part."""
+    def answered(asked: list[tuple[bytes, bytes]], known: bool) -> pa.RecordBatch:
+        ids = np.frombuffer(b"".join(a[0] for a in asked), np.int64)
+        tokens = np.frombuffer(b"".join(a[1] for a in asked), np.uint32)
+        if not known:
+            order = np.argsort(tokens, kind="stable")
+            same = np.diff(tokens[order]) == 0
+            held = order[np.append(same, False) | np.append(False, same)] if len(order) else order
+            ids, tokens = ids[held], tokens[held]
+        return pa.RecordBatch.from_arrays([*map(lambda c: c if isinstance(c, pa.Array) else pa.array(c), _packed_by(ids, tokens))],
+                                          names=["asker", "tokens"])
+
+    current, asked = None, []
+    for batch in batches:
+        for part, known, ids, tokens in zip(*(batch[c].to_pylist() for c in ("part", "known", "ids", "tokens"))):
+            if known:
+                yield answered([(ids, tokens)], True)
+                continue
+            if part != current and asked:
+                yield answered(asked, False)
+                asked = []
+            current = part
+            asked.append((ids, tokens))
+    if asked:
+        yield answered(asked, False)
+
+
+def _candidates(data: np.ndarray, offsets: np.ndarray, asked: list[bytes]) -> tuple[np.ndarray, ...]:
+    """(first start, last start, anchor place, row, right) of the strings whose lowest anchor other documents hold too.
+
+    The lowest anchor, the first of equal ones, depends on the string alone. `right` strings have enough text behind it.
+    """
+    places, hashes, rows = anchors(data, offsets)
+    sizes = np.array([len(a) // 4 for a in asked])
+    shared = (np.repeat(np.arange(len(asked), dtype=np.uint64), sizes) << np.uint64(32)) | np.frombuffer(b"".join(asked), np.uint32)
+    held = np.flatnonzero(np.isin((rows.astype(np.uint64) << np.uint64(32)) | (mix(hashes) & TOKEN), shared))
+    at, rows = places[held], rows[held]
+    first = np.maximum(at - WINDOW + 1, offsets[rows])
+    last = np.minimum(at, offsets[rows + 1] - LENGTH)
+    for step in range(1, WINDOW):
+        left, right = np.maximum(held - step, 0), np.minimum(held + step, len(places) - 1)
+        near_left, near_right = (places[left] > at - WINDOW) & (left < held), (places[right] < at + WINDOW) & (right > held)
+        if not (near_left.any() or near_right.any()):
+            break
+        first = np.maximum(first, np.where(near_left & (hashes[left] <= hashes[held]), places[left] + 1, 0))
+        last = np.minimum(last, np.where(near_right & (hashes[right] < hashes[held]), places[right] - WINDOW, last))
+    middle = at - BESIDE
+    found = [np.concatenate(c) for c in ((first, np.maximum(first, middle)), (np.minimum(last, middle - 1), last), (at, at), (rows, rows),
+                                         (np.zeros(len(at), bool), np.ones(len(at), bool)))]
+    some = found[0] <= found[1]
+    return tuple(c[some] for c in found)
+
+
+def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The text of strings that may repeat, under a hash of their anchor and the bytes beside it.
+
+    Of equal texts in a batch only those of the smallest id are compared further; the others are repeats, without text.
+    """
+    for batch in batches:
+        batch = batch.filter(batch["asked"].is_valid())
+        ids, versions, lists = batch["id"].to_numpy(), batch["a"].fill_null(0).to_numpy(), batch["asked"].to_pylist()
+        for first, data, offsets in text_slices(batch["text"]):
+            begins, lasts, places, rows, right = _candidates(data, offsets, [b"".join(a) for a in lists[first:first + len(offsets) - 1]])
+            if not len(begins):
+                continue
+            ends, hashes, owners = lasts + LENGTH, SubstringHashes(data), ids[first + rows]
+            inner = np.where(right, places, places - BESIDE)
+            keys, whole = hashes.of(inner, inner + ANCHOR + BESIDE), hashes.of(begins, ends)
+            order = np.lexsort((owners, keys, whole))
+            new = np.append(True, (np.diff(whole[order]) != 0) | (np.diff(keys[order]) != 0) | (np.diff((ends - begins)[order]) != 0))
+            least = owners[order][np.flatnonzero(new)][np.cumsum(new) - 1]
+            repeat = np.zeros(len(begins), bool)
+            repeat[order] = owners[order] > least
+            sizes = np.where(repeat, 0, ends - begins)
+            text = data[np.repeat(begins - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
+            bounds = np.append(0, np.cumsum(sizes)).astype(np.int32)
+            context = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(bounds), pa.py_buffer(text)])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.where(repeat, whole ^ mix(owners.view(np.uint64)), keys).view(np.int64)), pa.array(owners),
+                 pa.array(versions[first + rows]), pa.array(begins - offsets[rows]),
+                 pa.array(np.where(repeat, ends - begins, begins - places + WINDOW - 1).astype(np.int32)), context],
+                names=["anchor", "id", "version", "start", "lead", "context"])
 
 
 def earlier_copies(columns: np.ndarray, begin: np.ndarray, end: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -169,6 +224,11 @@ def earlier_copies(columns: np.ndarray, begin: np.ndarray, end: np.ndarray, ids:
 
 
 def _spans(table: pa.Table) -> pa.RecordBatch:
+    known = pc.equal(pc.binary_length(table["context"]), 0)
+    repeats, table = table.filter(known), table.filter(pc.invert(known))
+    done = [repeats["id"], repeats["version"], repeats["start"], pc.add(repeats["start"], repeats["lead"].cast(pa.int64()))]
+    if not len(table):
+        return pa.RecordBatch.from_arrays([c.combine_chunks() for c in done], names=["id", "version", "start", "stop"])
     ids, versions, starts, lead = (table[c].to_numpy() for c in ("id", "version", "start", "lead"))
     contexts = table["context"].combine_chunks()
     contexts = contexts.chunk(0) if isinstance(contexts, pa.ChunkedArray) else contexts
@@ -181,13 +241,13 @@ def _spans(table: pa.Table) -> pa.RecordBatch:
     change = np.diff(np.pad(found, ((0, 0), (1, 1))).astype(np.int8), axis=1)
     (rows, opened), (_, closed) = np.nonzero(change == 1), np.nonzero(change == -1)
     place = starts[rows] - lead[rows]
-    return pa.RecordBatch.from_arrays(
-        [pa.array(c) for c in (ids[rows], versions[rows], place + opened, place + closed - 1 + LENGTH)],
-        names=["id", "version", "start", "stop"])
+    found = (ids[rows], versions[rows], place + opened, place + closed - 1 + LENGTH)
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate([a.to_numpy(), b])) for a, b in zip(done, found)],
+                                      names=["id", "version", "start", "stop"])
 
 
 def _sorted_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sort the texts of whole anchors together; the batches come in order of anchor."""
+    """Sort the texts of whole groups together; the batches come in order of their hash."""
     waiting: list[pa.RecordBatch] = []
     rows = 0
     for batch in batches:
@@ -206,35 +266,30 @@ def _sorted_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield _spans(pa.Table.from_batches(waiting))
 
 
-def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pack = zstandard.ZstdCompressor(level=1).compress
-    for batch in batches:
-        packed = pa.array([pack(t or b"") for t in batch["text"].to_pylist()], pa.binary())
-        yield pa.RecordBatch.from_arrays([packed, *batch.columns[1:]], names=["packed", *batch.schema.names[1:]])
-
-
 def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    unpack = zstandard.ZstdDecompressor().decompress
     for batch in batches:
         sizes, gone, runs, kept = [], [], [], []
-        for packed, starts, stops in zip(*(batch[c].to_pylist() for c in ("packed", "starts", "stops"))):
-            text = unpack(packed)
+        for text, starts, stops in zip(*(batch[c].to_pylist() for c in ("text", "starts", "stops"))):
+            text = text or b""
+            sizes.append(len(text))
+            if not starts:
+                gone.append(0)
+                runs.append(0)
+                kept.append(text)
+                continue
             edges = np.zeros(len(text) + 1, np.int64)
-            if starts:
-                np.add.at(edges, starts, 1)
-                np.add.at(edges, stops, -1)
+            np.add.at(edges, starts, 1)
+            np.add.at(edges, stops, -1)
             covered = np.cumsum(edges[:-1]) > 0
-            sizes.append(len(text))
             gone.append(int(covered.sum()))
             runs.append(int(covered[:1].sum() + (covered[1:] & ~covered[:-1]).sum()))
-            kept.append(np.frombuffer(text, np.uint8)[~covered].tobytes() if gone[-1] else text)
+            kept.append(np.frombuffer(text, np.uint8)[~covered].tobytes())
         yield pa.RecordBatch.from_arrays(
             [batch["id"], *(pa.array(c, pa.int64()) for c in (sizes, gone, runs)), pa.array(kept, pa.binary()), *batch.columns[4:]],
             names=["id", "n_bytes", "n_removed", "n_spans", "kept", *batch.schema.names[4:]])
 
 
-def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                   common_anchor: int = COMMON_ANCHOR, carry: Sequence[str] = ()) -> DataFrame:
+def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", carry: Sequence[str] = ()) -> DataFrame:
     """(id, n_bytes, n_removed, n_spans, kept) for every document.
 
     Each byte goes that lies in a string of 50 bytes which also starts in a document with a smaller id, in the
@@ -258,33 +313,23 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
     firsts = contents.groupBy("a", "b", "n").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     contents.join(firsts, ["a", "b", "n"]).where("id > first").select("id", "a", "n").distinct().write.parquet(f"{folder}/copies")
     copies = spark.read.parquet(f"{folder}/copies")
-    # Few ids have several texts; only theirs carry the hash as their version through the search, others carry 0.
-    (contents.groupBy("id").agg(F.min("a").alias("low"), F.max("a").alias("high")).where("low < high")
-     .select("id", F.lit(True).alias("several")).write.parquet(f"{folder}/several"))
-    searched = (texts.where("id is not null and a is not null").join(copies, ["id", "a"], "left_anti")
-                .join(spark.read.parquet(f"{folder}/several"), "id", "left")
-                .select("id", F.when(F.col("several"), F.col("a")).otherwise(F.lit(0)).alias("version"), "text"))
-
-    parts = (searched.select("text").mapInArrow(_anchor_cells, "part int, cells binary").repartition(1 << PART_BITS, "part")
-             .mapInArrow(_filter_parts(common_anchor), "part int, shared binary, common binary").collect())  # 64 MB in all
-    shared, common = np.zeros((1 << PART_BITS, 1 << (CELL_BITS - 3)), np.uint8), []
-    for row in parts:
-        shared[row.part] = np.frombuffer(row.shared, np.uint8)
-        common.append(np.frombuffer(row.common, np.int64) + (row.part << CELL_BITS))
-    common = np.concatenate(common) if common else np.zeros(0, np.int64)
-    filter_ = spark.sparkContext.broadcast((shared.tobytes(), common))
-
-    spans = (searched.mapInArrow(_contexts(filter_, False), "anchor long, id long, version long, start long, lead int, context binary")
+
+    parts = (contents.agg(F.sum("n")).first()[0] or 0) // PART_BYTES + 1
+    answers = (texts.where("id is not null and a is not null").join(copies, ["id", "a"], "left_anti").select("id", "text")
+               .mapInArrow(_questions(parts), "part int, known boolean, ids binary, tokens binary")
+               .repartition(F.when(F.col("known"), F.xxhash64("ids")).otherwise(F.col("part"))).sortWithinPartitions("known", "part")
+               .mapInArrow(_answers, "asker long, tokens binary")
+               .groupBy("asker").agg(F.collect_list("tokens").alias("asked")))
+    # Both joins below use this one shuffle of the texts. So both take all its columns and rows; no filter may move below it.
+    dealt = texts.repartition("id")
+    columns = ["text", "id", "a", *carry]
+    spans = (dealt.join(answers, F.col("id") == F.col("asker"), "left").select(*columns, "asked")
+             .mapInArrow(_contexts, "anchor long, id long, version long, start long, lead int, context binary")
              .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_sorted_spans, "id long, version long, start long, stop long"))
-    if len(common):
-        strings = searched.mapInArrow(_contexts(filter_, True), "id long, version long, start long, hash_a long, hash_b long")
-        first = strings.groupBy("hash_a", "hash_b").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-        spans = spans.union(strings.join(first, ["hash_a", "hash_b"]).where("id > first")
-                            .select("id", "version", "start", F.col("start") + LENGTH))
     spans = spans.union(copies.select("id", F.col("a").alias("version"), F.lit(0).cast("long"), F.col("n").cast("long")))
-    marks = spans.groupBy(F.col("id").alias("marked"), "version").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
-    own = (F.col("id") == F.col("marked")) & F.when(F.col("version") == 0, F.col("a").isNotNull()).otherwise(F.col("version") == F.col("a"))
+    marks = spans.groupBy(F.col("id").alias("marked")).agg(F.collect_set(F.struct("version", "start", "stop")).alias("spans"))
+    own = F.filter("spans", lambda span: span["version"] == F.col("a"))
     shape = "id long, n_bytes long, n_removed long, n_spans long, kept binary"
-    return (texts.mapInArrow(_compressed, with_columns("packed binary, id long, a long", documents, carry)).join(marks, own, "left")
-            .select("id", "packed", F.col("spans.start").alias("starts"), F.col("spans.stop").alias("stops"), *carry)
+    return (dealt.join(marks, F.col("id") == F.col("marked"), "left").select(*columns, own.alias("own"))
+            .select("id", "text", F.col("own.start").alias("starts"), F.col("own.stop").alias("stops"), *carry)
             .mapInArrow(_removed, with_columns(shape, documents, carry)).withColumnRenamed("id", id_column))

@@ -73,13 +73,12 @@ def test_packed_pieces_fill_sequences_without_gaps(spark):
                                        for k, at in enumerate(range(0, len(ids), 256))]
 
 
-@pytest.mark.parametrize("common", [2, 500_000])
-def test_repeated_passages_equal_a_search_of_every_string(spark, common):
+def test_repeated_passages_equal_a_search_of_every_string(spark):
     raw, first = [(t or "").encode() for t in texts()], {}
     for key, text in enumerate(raw):
         for k in range(len(text) - 49):
             first.setdefault(text[k:k + 50], key)
-    for row in remove_repeats(documents(spark), common_anchor=common).collect():
+    for row in remove_repeats(documents(spark)).collect():
         text = raw[row.doc_id]
         gone = np.zeros(len(text), bool)
         for k in range(len(text) - 49):
@@ -88,12 +87,11 @@ def test_repeated_passages_equal_a_search_of_every_string(spark, common):
         assert (row.n_bytes, row.n_removed, bytes(row.kept)) == (len(text), gone.sum(), np.frombuffer(text, np.uint8)[~gone].tobytes())
 
 
-@pytest.mark.parametrize("common", [2, 500_000])
-def test_texts_that_share_an_id_lose_only_their_own_repeats(spark, common):
+def test_texts_that_share_an_id_lose_only_their_own_repeats(spark):
     first, passage, other = texts()[0], " ".join(f"p{k}" for k in range(40)), " ".join(f"other{k}" for k in range(30))
     rows = [(1, first), (1, passage), (5, first), (5, other), (5, "short"), (5, f"{other[::-1]}{passage}"), (5, other), (None, first),
             (7, f"{passage}7"), (7, "brief")]
-    found = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), common_anchor=common).collect()
+    found = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     left = [(1, first), (1, passage), (5, ""), (5, other), (5, "short"), (5, other[::-1]), (5, other), (None, first), (7, "7"), (7, "brief")]
     assert Counter((r.doc_id, bytes(r.kept).decode()) for r in found) == Counter(left)
 
