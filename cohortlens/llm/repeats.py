@@ -9,7 +9,7 @@ of `LENGTH` are equal.
 Only text that may repeat is sorted. Anchors, the lowest hashes of short substrings in every window of
 `LENGTH` bytes, lie at the same places in equal strings. Every document asks which of its anchors other documents
 hold too; the questions meet by anchor and the answers return by document. A string can repeat only if its lowest
-anchor does. Such strings are sent on, with their neighbours, to the task of that anchor and of the text beside it.
+anchor does. Such strings are sent on, with their neighbours, to the task of that anchor.
 """
 
 from __future__ import annotations
@@ -28,9 +28,8 @@ LENGTH = 50
 ANCHOR = 16
 WINDOW = LENGTH - ANCHOR + 1  # anchors that a string may have
 WIDTH = 2 * LENGTH - ANCHOR  # text around an anchor: all strings that hold it
-BESIDE = WINDOW // 2  # bytes next to an anchor that strings have in common to meet in a task
 PART_BYTES = 1 << 24  # of text whose questions are answered together
-SORTED_TOGETHER = 50_000  # texts sorted at once, and the rest of the last group
+SORTED_TOGETHER = 50_000  # texts sorted at once, and the rest of the last anchor
 TOKEN = np.uint64(0xFFFFFFFF)  # the bits of an anchor's hash that tell it from others of its part
 
 
@@ -59,15 +58,6 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return places, hashes[places], np.searchsorted(offsets, places, "right") - 1
 
 
-def _packed_by(owners: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, pa.Array]:
-    """Each owner once, with its 32-bit tokens in one binary value."""
-    order = np.argsort(owners, kind="stable")
-    owners, tokens = owners[order], tokens[order].astype(np.uint32)
-    begins = np.flatnonzero(np.append(True, owners[1:] != owners[:-1])[:len(owners)])
-    bounds = (np.append(begins, len(owners)) * 4).astype(np.int32)
-    return owners[begins], pa.Array.from_buffers(pa.binary(), len(begins), [None, pa.py_buffer(bounds), pa.py_buffer(tokens)])
-
-
 def _questions(parts: int):
     """The anchors of each text, packed by part of the range of hashes.
 
@@ -100,40 +90,39 @@ def _questions(parts: int):
 
 def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The anchors of each document that another one holds too; the questions come in order of part."""
-    def answered(asked: list[tuple[bytes, bytes]], known: bool) -> pa.RecordBatch:
+    def answered(asked: list[tuple[bytes, bytes]], known: bool = False) -> pa.RecordBatch:
         ids = np.frombuffer(b"".join(a[0] for a in asked), np.int64)
-        tokens = np.frombuffer(b"".join(a[1] for a in asked), np.uint32)
+        tokens = np.frombuffer(b"".join(a[1] for a in asked), np.int32)
         if not known:
             order = np.argsort(tokens, kind="stable")
             same = np.diff(tokens[order]) == 0
-            held = order[np.append(same, False) | np.append(False, same)] if len(order) else order
+            held = np.sort(order[np.append(same, False) | np.append(False, same)])
             ids, tokens = ids[held], tokens[held]
-        return pa.RecordBatch.from_arrays([*map(lambda c: c if isinstance(c, pa.Array) else pa.array(c), _packed_by(ids, tokens))],
-                                          names=["asker", "tokens"])
+        return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(tokens)], names=["asker", "token"])
 
     current, asked = None, []
     for batch in batches:
         for part, known, ids, tokens in zip(*(batch[c].to_pylist() for c in ("part", "known", "ids", "tokens"))):
             if known:
-                yield answered([(ids, tokens)], True)
+                yield answered([(ids, tokens)], known)
                 continue
             if part != current and asked:
-                yield answered(asked, False)
+                yield answered(asked)
                 asked = []
             current = part
             asked.append((ids, tokens))
     if asked:
-        yield answered(asked, False)
+        yield answered(asked)
 
 
-def _candidates(data: np.ndarray, offsets: np.ndarray, asked: list[bytes]) -> tuple[np.ndarray, ...]:
-    """(first start, last start, anchor place, row, right) of the strings whose lowest anchor other documents hold too.
+def _candidates(data: np.ndarray, offsets: np.ndarray, asked: pa.Array) -> tuple[np.ndarray, ...]:
+    """(first start, last start, anchor place, row) of the strings whose lowest anchor other documents hold too.
 
-    The lowest anchor, the first of equal ones, depends on the string alone. `right` strings have enough text behind it.
+    The lowest anchor, the first of equal ones, depends on the string alone.
     """
     places, hashes, rows = anchors(data, offsets)
-    sizes = np.array([len(a) // 4 for a in asked])
-    shared = (np.repeat(np.arange(len(asked), dtype=np.uint64), sizes) << np.uint64(32)) | np.frombuffer(b"".join(asked), np.uint32)
+    owners = np.repeat(np.arange(len(asked), dtype=np.uint64), asked.value_lengths().to_numpy())
+    shared = (owners << np.uint64(32)) | asked.flatten().to_numpy().view(np.uint32)
     held = np.flatnonzero(np.isin((rows.astype(np.uint64) << np.uint64(32)) | (mix(hashes) & TOKEN), shared))
     at, rows = places[held], rows[held]
     first = np.maximum(at - WINDOW + 1, offsets[rows])
@@ -145,28 +134,25 @@ def _candidates(data: np.ndarray, offsets: np.ndarray, asked: list[bytes]) -> tu
             break
         first = np.maximum(first, np.where(near_left & (hashes[left] <= hashes[held]), places[left] + 1, 0))
         last = np.minimum(last, np.where(near_right & (hashes[right] < hashes[held]), places[right] - WINDOW, last))
-    middle = at - BESIDE
-    found = [np.concatenate(c) for c in ((first, np.maximum(first, middle)), (np.minimum(last, middle - 1), last), (at, at), (rows, rows),
-                                         (np.zeros(len(at), bool), np.ones(len(at), bool)))]
-    some = found[0] <= found[1]
-    return tuple(c[some] for c in found)
+    some = first <= last
+    return first[some], last[some], at[some], rows[some]
 
 
 def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The text of strings that may repeat, under a hash of their anchor and the bytes beside it.
+    """The text of strings that may repeat, under a hash of their anchor.
 
     Of equal texts in a batch only those of the smallest id are compared further; the others are repeats, without text.
     """
     for batch in batches:
         batch = batch.filter(batch["asked"].is_valid())
-        ids, versions, lists = batch["id"].to_numpy(), batch["a"].fill_null(0).to_numpy(), batch["asked"].to_pylist()
+        ids, asked = batch["id"].to_numpy(), batch["asked"]
+        versions = pc.if_else(batch["several"].fill_null(False), batch["a"].fill_null(0), 0).to_numpy()
         for first, data, offsets in text_slices(batch["text"]):
-            begins, lasts, places, rows, right = _candidates(data, offsets, [b"".join(a) for a in lists[first:first + len(offsets) - 1]])
+            begins, lasts, places, rows = _candidates(data, offsets, asked.slice(first, len(offsets) - 1))
             if not len(begins):
                 continue
             ends, hashes, owners = lasts + LENGTH, SubstringHashes(data), ids[first + rows]
-            inner = np.where(right, places, places - BESIDE)
-            keys, whole = hashes.of(inner, inner + ANCHOR + BESIDE), hashes.of(begins, ends)
+            keys, whole = hashes.of(places, places + ANCHOR), hashes.of(begins, ends)
             order = np.lexsort((owners, keys, whole))
             new = np.append(True, (np.diff(whole[order]) != 0) | (np.diff(keys[order]) != 0) | (np.diff((ends - begins)[order]) != 0))
             least = owners[order][np.flatnonzero(new)][np.cumsum(new) - 1]
@@ -247,7 +233,7 @@ def _spans(table: pa.Table) -> pa.RecordBatch:
 
 
 def _sorted_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sort the texts of whole groups together; the batches come in order of their hash."""
+    """Sort the texts of whole anchors together; the batches come in order of anchor."""
     waiting: list[pa.RecordBatch] = []
     rows = 0
     for batch in batches:
@@ -318,17 +304,19 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
     answers = (texts.where("id is not null and a is not null").join(copies, ["id", "a"], "left_anti").select("id", "text")
                .mapInArrow(_questions(parts), "part int, known boolean, ids binary, tokens binary")
                .repartition(F.when(F.col("known"), F.xxhash64("ids")).otherwise(F.col("part"))).sortWithinPartitions("known", "part")
-               .mapInArrow(_answers, "asker long, tokens binary")
-               .groupBy("asker").agg(F.collect_list("tokens").alias("asked")))
+               .mapInArrow(_answers, "asker long, token int").groupBy("asker").agg(F.collect_list("token").alias("asked")))
+    # Few ids have several texts; only theirs carry the hash as their version through the search, others carry 0.
+    several = (contents.groupBy(F.col("id").alias("owner")).agg((F.min("a") < F.max("a")).alias("several")).where("several"))
     # Both joins below use this one shuffle of the texts. So both take all its columns and rows; no filter may move below it.
     dealt = texts.repartition("id")
     columns = ["text", "id", "a", *carry]
-    spans = (dealt.join(answers, F.col("id") == F.col("asker"), "left").select(*columns, "asked")
+    spans = (dealt.join(answers.join(several, F.col("asker") == F.col("owner"), "left"), F.col("id") == F.col("asker"), "left")
+             .select(*columns, "asked", "several")
              .mapInArrow(_contexts, "anchor long, id long, version long, start long, lead int, context binary")
              .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_sorted_spans, "id long, version long, start long, stop long"))
     spans = spans.union(copies.select("id", F.col("a").alias("version"), F.lit(0).cast("long"), F.col("n").cast("long")))
     marks = spans.groupBy(F.col("id").alias("marked")).agg(F.collect_set(F.struct("version", "start", "stop")).alias("spans"))
-    own = F.filter("spans", lambda span: span["version"] == F.col("a"))
+    own = F.filter("spans", lambda span: F.col("a").isNotNull() & span["version"].isin(F.lit(0), F.col("a")))
     shape = "id long, n_bytes long, n_removed long, n_spans long, kept binary"
     return (dealt.join(marks, F.col("id") == F.col("marked"), "left").select(*columns, own.alias("own"))
             .select("id", "text", F.col("own.start").alias("starts"), F.col("own.stop").alias("stops"), *carry)
