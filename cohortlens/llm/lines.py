@@ -25,7 +25,7 @@ REFERENCES_PER_SHARD = 2_000_000  # what one task holds when it builds a filter
 SLOTS = 4
 _WHITE = b" \t\n\x0b\x0c\r"
 _KEY = "key_a long, key_b long"
-_FILTERS = "shard int, filter binary"
+_FILTERS = "shard int, since int, filter binary"
 
 
 def line_key(line: bytes) -> bytes:
@@ -151,7 +151,7 @@ class LineIndex:
 
     def __init__(self, spark: SparkSession, folder: str, least_chars: int):
         self.spark, self.folder, self.least_chars = spark, folder, least_chars
-        self.version, self.shards = 0, 1
+        self.version, self.shards, self.references, self.filters = 0, 1, 0, None
 
     @classmethod
     def create(cls, spark: SparkSession, least_chars: int = MIN_KEY_CHARS) -> LineIndex:
@@ -169,8 +169,7 @@ class LineIndex:
         (texts.mapInArrow(_references(self.least_chars), f"id long, {_KEY}").withColumn("step", F.lit(step))
          .write.parquet(f"{self.folder}/references-{version}"))
         changes = self.spark.read.parquet(f"{self.folder}/references-{version}")
-        if version == 1:
-            self.shards = changes.count() // REFERENCES_PER_SHARD + 1
+        self._make_room(changes.count() * step)
         keys = (changes.groupBy("key_a", "key_b").agg(F.count_distinct("id").alias("n"), F.max("id").alias("last"))
                 .withColumn("shard", F.pmod("key_a", F.lit(self.shards)).cast("int")))
         if version == 1:
@@ -188,16 +187,37 @@ class LineIndex:
                 "key_a", "key_b", now.alias("n"), F.when(F.col("known"), F.col("now_last")).otherwise(F.col("last")).alias("last"),
                 "shard", F.when(now == 0, -F.col("known").cast("int")).otherwise((now == F.col("n")).cast("int")).alias("change"))
         counts.withColumn("version", F.lit(version)).write.parquet(f"{self.folder}/counts-{version}")
-        changed = self.spark.read.parquet(f"{self.folder}/counts-{version}").where("change <> 0").select("shard", "key_b", "change")
-        (changed.groupBy("shard").cogroup(self._filters(version - 1).groupBy("shard"))
-         .applyInArrow(_changed_filters, _FILTERS).write.parquet(f"{self.folder}/filters-{version}"))
         self.version = version
-
-    def _filters(self, version: int | None = None) -> DataFrame:
-        version = self.version if version is None else version
-        if not version:
+        new = self._stored("counts").where(F.col("version") == version)
+        changed = new.where("change > 0").select("shard", "key_b", "change", F.lit(version).alias("since"))
+        if version > 1:
+            # A line is forgotten by the filter that took it up, since others may hold a line that looks like it.
+            gone = new.where("change < 0").select("key_a", "key_b", "shard", "change")
+            taken = self._stored("counts").where("change > 0").groupBy("key_a", "key_b").agg(F.max("version").alias("since"))
+            changed = changed.unionByName(gone.join(taken, ["key_a", "key_b"]).select("shard", "key_b", "change", "since"))
+        self._write_filters(changed, f"filters-{version}")
+
+    def _make_room(self, more: int) -> None:
+        """Choose the number of shards; once the index has outgrown it, build the filters anew from all lines held."""
+        self.references += more
+        needed = self.references // REFERENCES_PER_SHARD + 1
+        if self.version == 0:
+            self.shards = needed
+        elif needed >= 2 * self.shards:
+            self.shards, self.filters = needed, None
+            keys = self.counts().select(F.pmod("key_a", F.lit(needed)).cast("int").alias("shard"), "key_b", F.lit(1).alias("change"),
+                                        F.lit(self.version).alias("since"))
+            self._write_filters(keys, f"filters-{self.version}-of-{needed}")
+
+    def _write_filters(self, changed: DataFrame, name: str) -> None:
+        (changed.groupBy("shard").cogroup(self._filters().groupBy("shard"))
+         .applyInArrow(_changed_filters, _FILTERS).write.parquet(f"{self.folder}/{name}"))
+        self.filters = name
+
+    def _filters(self) -> DataFrame:
+        if self.filters is None:
             return self.spark.createDataFrame([], _FILTERS)
-        return self.spark.read.parquet(f"{self.folder}/filters-{version}")
+        return self.spark.read.parquet(f"{self.folder}/{self.filters}")
 
     def insert(self, documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> None:
         """Add documents that the index does not hold. Rows with a null id are not counted."""
@@ -240,15 +260,19 @@ def _screen(keys: pa.Table, filters: pa.Table) -> pa.Table:
 
 
 def _changed_filters(changes: pa.Table, filters: pa.Table) -> pa.Table:
-    """Forget the lines that no document holds any more, and give the new ones a filter of their own."""
+    """Forget the lines that no document holds any more, each in the filter that took it up, and give new ones a filter.
+
+    A filter built from all lines stands for every version up to its own.
+    """
     shard = (changes if len(changes) else filters)["shard"][0].as_py()
-    hashes, change = changes["key_b"].to_numpy(), changes["change"].to_numpy()
-    kept, gone = [CuckooFilter.from_bytes(content) for content in filters["filter"].to_pylist()], hashes[change < 0]
-    for one in kept:
-        here = one.contains(gone)
-        one.remove(gone[here])
-        gone = gone[~here]
+    hashes, change, since = (changes[c].to_numpy() for c in ("key_b", "change", "since"))
+    versions = np.sort(filters["since"].to_numpy())
+    kept = []
+    for version, content in zip(filters["since"].to_pylist(), filters["filter"].to_pylist()):
+        one = CuckooFilter.from_bytes(content)
+        one.remove(hashes[(change < 0) & (versions[np.minimum(np.searchsorted(versions, since), len(versions) - 1)] == version)])
+        kept.append((version, one))
     if (change > 0).any():
-        kept.append(CuckooFilter.build(hashes[change > 0]))
-    return pa.table({"shard": pa.array([shard] * len(kept), pa.int32()),
-                     "filter": pa.array([one.table.tobytes() for one in kept], pa.binary())})
+        kept.append((int(since[change > 0][0]), CuckooFilter.build(hashes[change > 0])))
+    return pa.table({"shard": pa.array([shard] * len(kept), pa.int32()), "since": pa.array([v for v, _ in kept], pa.int32()),
+                     "filter": pa.array([one.table.tobytes() for _, one in kept], pa.binary())})

@@ -11,6 +11,7 @@ from rows import documents, texts
 from tokenizers import Tokenizer
 
 from cohortlens.llm.bpe import decode_ids, encode_texts
+from cohortlens.llm import lines
 from cohortlens.llm.lines import LineIndex
 from cohortlens.llm.near_duplicates import near_duplicates
 from cohortlens.llm.packing import fewest_possible, pack_documents, solve
@@ -133,6 +134,20 @@ def test_line_index_can_undo_insertions(spark):
     assert {r.doc_id: r.text for r in index.clean(table.where("doc_id < 15")).collect()} == lines_left(rest)
 
 
+def test_deleted_lines_take_no_others_with_them(spark, monkeypatch):
+    monkeypatch.setattr(lines, "REFERENCES_PER_SHARD", 30_000)  # so the shards are dealt anew on the way
+    batch = lambda name, first, count: spark.createDataFrame(
+        [(first + k, "\n".join(f"line {n} of the {name} part, long enough to count" for n in range(k * 1000, k * 1000 + 1000)))
+         for k in range(count)], "doc_id long, text string")
+    small, large = batch("small", 0, 20), batch("large", 100, 60)
+    index = LineIndex.create(spark)
+    for change, table in ((index.insert, small), (index.insert, large), (index.delete, large), (index.insert, large),
+                          (index.insert, batch("small", 200, 20))):
+        change(table)
+    assert index.shards > 1
+    assert Counter((r.n, r.last >= 200) for r in index.counts().collect()) == {(2, True): 20_000, (1, False): 60_000}
+
+
 def test_quality_counts(spark):
     for row in clean_by_lines(documents(spark)).collect():
         text = texts()[row.doc_id] or ""
