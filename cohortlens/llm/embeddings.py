@@ -1,6 +1,6 @@
 """Near-duplicate vectors by a pivot-permutation index.
 
-A few hundred vectors serve as pivots. Each vector is described by its nearest pivots in order of
+Some of the vectors serve as pivots. Each vector is described by its nearest pivots in order of
 nearness; two vectors that point almost the same way have almost the same nearest pivots. Inverted
 lists hold the vectors of each label under every set of `SHARED` of their `NEAREST` pivots, so vectors that meet in
 a list have a shared-pivot count of at least `SHARED`. Those are verified by their exact cosine.
@@ -19,9 +19,11 @@ from cohortlens.llm.clusters import connected_components, groups_by_shared_key,
 from cohortlens.llm.text_arrays import mix
 from cohortlens.session import new_work_dir
 
-PIVOTS = 256  # the only sample: so many vectors are read to the Spark driver
 NEAREST = 8
-SHARED = 3
+SHARED = 4
+# Vectors of a label that 1024 pivots tell apart: few of them share a list by chance. Chance falls with the third
+# power of the number of pivots, so that number, the only sample read to the Spark driver, grows with the third root.
+PIVOTS, TOLD_APART = 1024, 50_000
 _COMBINATIONS = np.array(list(combinations(range(NEAREST), SHARED)))
 
 
@@ -59,7 +61,7 @@ def _index_keys(pivots: list[bytes]):
                 own = by_width.get(int(width), [])
                 if len(own) > NEAREST:
                     nearness = vectors @ np.frombuffer(b"".join(own), np.float64).reshape(len(own), -1).T
-                    nearest = np.argsort(-nearness, axis=1, kind="stable")[:, :NEAREST].astype(np.uint64)
+                    nearest = np.argpartition(-nearness, NEAREST, axis=1)[:, :NEAREST].astype(np.uint64)
                     lists = mix(nearest + np.uint64(1))[:, _COMBINATIONS].sum(axis=2)
                 else:  # too few pivots to tell vectors apart: all are compared
                     lists = np.zeros((len(rows), 1), np.uint64)
@@ -99,23 +101,25 @@ def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id", vector
     Vectors of equal, non-null integer label are linked when the cosine of their angle, in double
     precision, is at least `min_cosine` (0.95 or more: the index is made for that range). Vectors that
     are null, empty, zero or hold a null or non-finite number link with nothing, as do vectors of
-    different length. `n_links` counts the other vectors linked directly, equal ones included;
-    `component_id` is the smallest id reachable by links. Equal vectors are compared once. A row with a
-    null id is returned unlinked. Ids are integers.
+    different length. `n_links` counts the ids of other vectors linked directly, equal ones included;
+    `component_id` is the smallest id reachable by links. Equal vectors are compared once. Every row comes back
+    once: rows that repeat an id and its vector count as one, and different vectors of an id each have their own links.
+    A row with a null id is returned unlinked. Ids are integers.
     """
     spark = vectors.sparkSession
     folder = new_work_dir(spark, "near-vectors")
-    source = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(label_column).cast("long").alias("label"),
-                            F.col(vector_column).cast("array<double>").alias("vector"))
-    usable = source.where("id is not null and label is not null")
-    usable.mapInArrow(_unit_vectors, "id long, label long, unit binary").where("unit is not null") \
-        .write.parquet(f"{folder}/units")
+    (vectors.select(F.col(id_column).cast("long").alias("id"), F.col(label_column).cast("long").alias("label"),
+                    F.col(vector_column).cast("array<double>").alias("vector"))
+     .mapInArrow(_unit_vectors, "id long, label long, unit binary").write.parquet(f"{folder}/units"))
     units = spark.read.parquet(f"{folder}/units")
-    units.groupBy("label", "unit").agg(F.min("id").alias("first"), F.count("*").alias("copies")) \
-        .write.parquet(f"{folder}/distinct")
-    distinct = spark.read.parquet(f"{folder}/distinct").withColumnRenamed("first", "id")
-
-    pivots = [row.unit for row in distinct.orderBy(F.xxhash64("id"), "id").select("unit").limit(PIVOTS).collect()]
+    (units.where("id is not null and label is not null and unit is not null")
+     .groupBy("label", "unit").agg(F.min("id").alias("first"), F.count_distinct("id").alias("copies"))
+     .withColumn("id", F.monotonically_increasing_id()).write.parquet(f"{folder}/distinct"))
+    distinct = spark.read.parquet(f"{folder}/distinct")
+
+    most = distinct.groupBy("label").count().agg(F.max("count")).first()[0] or 0
+    pivots = int(PIVOTS * max(1.0, most / TOLD_APART) ** (1 / 3))
+    pivots = [row.unit for row in distinct.orderBy(F.xxhash64("unit"), "id").select("unit").limit(pivots).collect()]
     keys = distinct.select("id", "label", "unit").mapInArrow(_index_keys(pivots), "id long, key long")
     compared = (tile_pairs(groups_by_shared_key(keys)).join(distinct.select("id", "unit", "copies"), "id")
                 .groupBy("group", "left", "right")
@@ -123,11 +127,14 @@ def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id", vector
     counts = compared.groupBy("id").agg(F.sum("links").alias("links"))
     components = connected_components(compared.select(F.col("id").alias("a"), F.col("other").alias("b")))
 
-    classes = (distinct.join(counts, "id", "left").join(components, F.col("id") == F.col("node"), "left")
+    linked = distinct.join(components, F.col("id") == F.col("node")).select("id", "first", "component")
+    smallest = linked.groupBy("component").agg(F.min("first").alias("component_id"))
+    named = linked.join(smallest, "component").select("id", "component_id")
+    classes = (distinct.join(counts, "id", "left").join(named, "id", "left")
                .select("label", "unit", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-                       F.coalesce("component", "id").alias("component_id")))
-    found = units.join(classes, ["label", "unit"]).select("id", "n_links", "component_id")
-    return (source.select("id").join(found, "id", "left")
-            .select(F.col("id").alias(id_column), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-                    F.coalesce("component_id", "id").alias("component_id"))
+                       F.coalesce("component_id", "first").alias("component_id")))
+    known = F.col("id").isNotNull()  # such a row has no links of its own
+    return (units.join(classes, ["label", "unit"], "left")
+            .select(F.col("id").alias(id_column), F.when(known, F.coalesce("n_links", F.lit(0))).otherwise(0).cast("long").alias("n_links"),
+                    F.when(known, F.coalesce("component_id", "id")).alias("component_id"))
             .withColumn("kept", F.coalesce(F.col(id_column) == F.col("component_id"), F.lit(True))))

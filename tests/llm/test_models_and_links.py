@@ -43,6 +43,29 @@ def test_vectors_are_linked_within_their_label(spark):
     assert all(found[k] == (0, k, True) for k in (20, 47, 48, 90, 91, 92, 93))
 
 
+def test_vectors_equal_a_comparison_of_all_pairs(spark):
+    random_ = np.random.default_rng(6)
+    base = random_.normal(size=(1500, 24))
+    near = base[random_.integers(0, 300, 900)] + 0.12 * random_.normal(size=(900, 24))
+    vectors = np.concatenate([base, near, base[:20]])
+    rows = [(k, [float(x) for x in v], k % 2) for k, v in enumerate(vectors)]
+    rows += [rows[3], rows[3], rows[1500], (4, rows[5][1], 1)]  # repeated rows, and an id with two vectors
+    units = np.array([v for _, v, _ in rows])
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    ids, labels = np.array([r[0] for r in rows]), np.array([r[2] for r in rows])
+    linked = (units @ units.T >= 0.98) & (labels[:, None] == labels[None, :]) & (ids[:, None] != ids[None, :])
+    component = ids.copy()
+    same = linked | ((ids[:, None] == ids[None, :]) & (labels[:, None] == labels[None, :]) & (units @ units.T > 1 - 1e-12))
+    while (least := np.where(same, component[None, :], 1 << 40).min(axis=1)).tolist() != component.tolist():
+        component = least
+    expected = sorted((int(i), len(set(ids[row])), int(c)) for i, row, c in zip(ids, linked, component))
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int").repartition(5)
+    found = sorted((r.vec_id, r.n_links, r.component_id) for r in near_duplicate_vectors(table).collect())
+    assert len(found) == len(expected) and sum(n for _, n, _ in expected) > 1000
+    assert np.mean([a == b for a, b in zip(found, expected)]) > 0.98  # the index may miss a few links
+    assert sum(n for _, n, _ in found) > 0.98 * sum(n for _, n, _ in expected)
+
+
 def test_tool_calls_become_ordered_records(spark):
     calls = spark.createDataFrame([
         (1, 1, "a", "find", '{"n": 1, "b": [1, {"z": 1, "a": "é"}]}', [], "x"), (1, 2, "b", "find", '{"n": "1"}', ["a", None, "none"], "x"),
