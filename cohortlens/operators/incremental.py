@@ -1,10 +1,9 @@
-"""Incremental maintenance of latest state and the response fact.
+"""Incremental maintenance of logical events, latest state and the response fact.
 
 A slice of deliveries may hold any lines in any order: later copies of an event before
 the first one, or the malformed line of a file whose other lines came earlier. So every
-delivered event stays stored with its lineage, and a slice recomputes the winners of the
-documents it touches from all their deliveries. The result depends on what was
-delivered and not on how it was cut.
+delivered event stays stored with its lineage, and a slice judges the events it touches
+anew from all their deliveries. The result depends on what was delivered and not on how it was cut.
 """
 
 from __future__ import annotations
@@ -14,11 +13,8 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators import cdc
 
-FACT_KEY = ["document_id", "question_code"]
 # Stored in place of a missing document or event id, so that joins match such rows too.
 NO_ID = "\0"
-# The operation of a document that no accepted file holds any more.
-GONE = "gone"
 
 
 def with_stored_ids(rows: DataFrame) -> DataFrame:
@@ -31,41 +27,21 @@ def with_delivered_ids(rows: DataFrame) -> DataFrame:
     return rows.withColumns({c: F.nullif(F.col(c), F.lit(NO_ID)) for c in ids})
 
 
-def touched_winners(events: DataFrame, arrived: DataFrame, rejected: DataFrame, newly_rejected: DataFrame) -> DataFrame:
-    """New latest state of every document that a slice touches.
+def bucket_of(column: str, buckets: int):
+    return F.pmod(F.xxhash64(column), F.lit(buckets)).cast("int")
 
-    ``events`` holds all deliveries with their lineage, those of the slice included; ``arrived`` those of the
-    slice alone. A file in ``rejected`` counts for nothing; the documents of ``newly_rejected`` files fall
-    back to their other deliveries, or are ``gone``.
-    """
-    changed = arrived.select("event_id").union(
-        events.join(newly_rejected, "source_file", "left_semi").select("event_id")).distinct()
-    # An event may name another document in another delivery; then both documents are touched.
-    documents = events.join(changed, "event_id", "left_semi").select("document_id").distinct()
-    contending = events.join(documents, "document_id", "left_semi").select("event_id").distinct()
-    deliveries = events.join(contending, "event_id", "left_semi").join(rejected, "source_file", "left_anti")
-    winners = cdc.latest_state(cdc.dedup_events(deliveries)).join(documents, "document_id", "left_semi")
-    gone = documents.join(winners, "document_id", "left_anti").withColumn("operation", F.lit(GONE))
-    return winners.select(*cdc.STATE_COLUMNS).unionByName(gone, allowMissingColumns=True)
-
-
-def fact_changes(stored: DataFrame, winners: DataFrame, rules: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Fact rows to upsert and fact keys to delete for the documents in ``winners``.
-
-    Upserts are rows that are new or differ in a business column; deletes are
-    stored keys of those documents that are no longer current.
-    """
-    fresh = cdc.response_fact(cdc.current_state(winners), rules)
-    stored_affected = stored.join(winners.select("document_id").distinct(), "document_id", "left_semi")
-    upserts = cdc.changed_facts(stored_affected, fresh)
-    deletes = stored_affected.select(*FACT_KEY).join(fresh.select(*FACT_KEY), FACT_KEY, "left_anti")
-    return upserts, deletes
 
+def merged_events(stored: DataFrame, deliveries: DataFrame, touched: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The logical events of some buckets of documents after a slice, the winner of each document marked.
 
-def newest_per_key(parts: DataFrame, keys: list[str]) -> DataFrame:
-    """The row with the greatest ``_seq`` per key among change sets."""
-    w = Window.partitionBy(*keys).orderBy(F.col("_seq").desc())
-    return parts.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    ``stored`` holds these buckets before the slice. ``deliveries`` are all that were ever made of the ``touched``
+    events; those of ``rejected`` files count for nothing.
+    """
+    fresh = cdc.dedup_events(deliveries.join(rejected, "source_file", "left_anti")).select(*cdc.STATE_COLUMNS, "bucket")
+    events = (stored.select(*cdc.STATE_COLUMNS, "bucket").join(touched, "event_id", "left_anti").unionByName(fresh)
+              .repartition("bucket"))
+    place = F.row_number().over(Window.partitionBy("bucket", "document_id").orderBy(*cdc.winner_order()))
+    return events.withColumn("is_latest", place == 1)
 
 
 def set_difference(expected: DataFrame, actual: DataFrame, columns: list[str]) -> DataFrame:

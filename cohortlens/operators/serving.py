@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from cohortlens.functions import rates as R
 from cohortlens.functions.periods import period_key, period_order_desc, period_year, season_rank
 from cohortlens.functions.text import csv_cell, plain_decimal_text
+from cohortlens.session import shared_root
 
 
 LAST_PERIOD_KEY = 2 ** 31 - 1
@@ -177,9 +178,22 @@ def school_drivers(drivers: DataFrame, school_id: str | None = None, survey_peri
 
 
 def _positioned(rows: DataFrame, order: list) -> DataFrame:
-    # Reports rank the rows of one selection (a question and a period), so a single
-    # ordered window over them is bounded by the number of schools.
-    return rows.withColumn("position", F.row_number().over(Window.partitionBy(F.lit(1)).orderBy(*order)).cast("int"))
+    """Number the rows in one order without bringing them to one task.
+
+    They are dealt to partitions by ranges of that order and numbered there; each partition then adds the number of
+    rows in those before it, of which only one count for each partition is sorted. The dealt rows are stored first,
+    so that both steps see the same ranges.
+    """
+    spark = rows.sparkSession
+    shared_root(spark)
+    dealt = rows.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    before, total = [], 0
+    for part, count in sorted(map(tuple, dealt.groupBy("_part").count().collect())):
+        before.append((part, total))
+        total += count
+    offsets = F.broadcast(spark.createDataFrame(before, "_part int, _before long"))
+    place = F.row_number().over(Window.partitionBy("_part").orderBy(*order))
+    return dealt.withColumn("_place", place).join(offsets, "_part").withColumn("position", (F.col("_place") + F.col("_before")).cast("int"))
 
 
 def worsening_schools(indicator: DataFrame, question_code: str, survey_period: str) -> DataFrame:

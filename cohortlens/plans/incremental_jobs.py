@@ -1,9 +1,8 @@
 """Incremental builds over delivery slices, recovery and the whole-build jobs.
 
 A cycle consumes one slice of delivered lines and publishes, with one
-commit-log entry, a folder holding the new latest state, the new fact, and the
-events and rejected files of that slice. A cycle already committed under its tag is
-skipped, so a job stopped at any point restarts where it left off.
+commit-log entry, new versions of the partitions of state and fact that it touches. A cycle
+already committed under its tag is skipped, so a job stopped at any point restarts where it left off.
 """
 
 from __future__ import annotations
@@ -14,7 +13,6 @@ from pyspark.sql import functions as F
 from cohortlens.operators import cdc, cohorts, incremental, operations as ops
 from cohortlens.plans.build import Build, build_from_fact, build_from_lines, build_from_raw_history
 from cohortlens.plans.mart_jobs import write_mart
-from cohortlens.functions.sizing import bounded_broadcast
 from cohortlens.session import new_work_dir
 from cohortlens.sources import deliveries as D
 from cohortlens.sources.raw_history import RawHistory
@@ -24,143 +22,110 @@ STATE_SCHEMA = ("document_id string, event_id string, operation string, source_v
                 "source_updated_at timestamp, trust_id string, school_id string, school_classification string, "
                 "year_group string, survey_period string, submitted_at timestamp, answers map<string,string>")
 DELIVERY_COLUMNS = ["loaded_at", "source_file", "source_file_row_number"]
-EVENT_SCHEMA = f"{STATE_SCHEMA}, loaded_at timestamp, source_file string, source_file_row_number bigint"
-# A base is rewritten after this many slices; in between, slices write only change sets.
-COMPACT_EVERY = 8
-# Change-set key lists up to this many rows are broadcast to the scan of the base.
-CHANGE_KEYS_BROADCAST_ROWS = 2_000_000
+DELIVERY_SCHEMA = f"{STATE_SCHEMA}, loaded_at timestamp, source_file string, source_file_row_number bigint, event_bucket int"
+# Partitions of state and fact. One task merges a partition, so large states need more of them.
+BUCKETS = 16
 FACT_SCHEMA = ("document_id string, trust_id string, school_id string, school_classification string, "
                "year_group string, survey_period string, submitted_at timestamp, question_code string, "
                "answer_value string, is_answered boolean, is_adverse_response boolean")
 
 
 class IncrementalState:
-    """Latest state, response fact and delivered events, advanced one slice at a time.
-
-    Storage is merge-on-read: a base (full latest state and fact) plus, for every
-    later slice, a small change set -- the new winners of the documents it
-    touched, fact rows to upsert and fact keys to delete. A slice therefore writes
-    only what it changed. Readers take the base rows whose keys no change set
-    mentions (an anti-join against the broadcast change keys) plus the newest
-    change per key. Every ``compact_every`` slices the resolved state and fact
-    are written as a new base, which bounds the change sets a reader combines.
+    """Logical events, latest state and response fact, advanced one slice at a time.
+
+    Events and fact lie in plain partitions by a hash of the document id. A slice rewrites only the partitions
+    of documents that it touches; the commit log names the folder that holds each partition, so a slice appears at
+    once or not at all. Deliveries are only ever added, in partitions by a hash of the event id, and a slice reads back
+    those of its own events. The number of buckets belongs to the state and must not change.
     """
 
-    def __init__(self, spark: SparkSession, root: str, rules: DataFrame, compact_every: int = COMPACT_EVERY):
+    def __init__(self, spark: SparkSession, root: str, rules: DataFrame, buckets: int = BUCKETS):
         self.spark = spark
         # The rule table has one row per catalogued question; holding it as a local
         # relation spares every cycle a re-read of the catalogue and a size check.
         self.rules = spark.createDataFrame(rules.collect(), rules.schema)
         self.log = CommitLog(spark, root)
-        self.compact_every = compact_every
-
-    def _cycles(self) -> list:
-        return [r for r in self.log.entries() if r["kind"] in ("base", "delta")]
+        self.buckets = buckets
 
-    def _since_base(self, cycles: list | None = None):
-        cycles = self._cycles() if cycles is None else cycles
-        base_at = max((i for i, r in enumerate(cycles) if r["kind"] == "base"), default=-1)
-        base = cycles[base_at]["path"] if base_at >= 0 else None
-        return base, [(r["seq"], r["path"]) for r in cycles[base_at + 1:]]
+    def partitions(self) -> dict[str, str]:
+        """The folder of every partition in force, by table and bucket."""
+        entries = self.log.entries()
+        return dict(entries[-1]["parts"]) if entries else {}
 
     def committed(self, tag: str) -> bool:
-        return tag in {r["tag"] for r in self._cycles()}
-
-    def _read(self, path: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(path)
-
-    def _latest_from(self, base: str | None, deltas: list) -> DataFrame:
-        stored = self._read(f"{base}/latest_base", STATE_SCHEMA) if base else \
-            self.spark.createDataFrame([], STATE_SCHEMA)
-        if not deltas:
-            return stored
-        changes = self._union([self._read(f"{p}/latest_delta", STATE_SCHEMA).withColumn("_seq", F.lit(q))
-                               for q, p in deltas])
-        keys = bounded_broadcast(changes.select("document_id").distinct(), CHANGE_KEYS_BROADCAST_ROWS)
-        newest = incremental.newest_per_key(changes, ["document_id"]).drop("_seq")
-        return stored.join(keys, "document_id", "left_anti").unionByName(newest).select(*cdc.STATE_COLUMNS)
-
-    def _fact_from(self, base: str | None, deltas: list) -> DataFrame:
-        stored = self._read(f"{base}/fact_base", FACT_SCHEMA) if base else \
-            self.spark.createDataFrame([], FACT_SCHEMA)
-        if not deltas:
-            return stored
-        parts = []
-        for q, p in deltas:
-            parts.append(self._read(f"{p}/fact_upserts", FACT_SCHEMA)
-                         .withColumn("_seq", F.lit(q)).withColumn("_upsert", F.lit(True)))
-            parts.append(self._read(f"{p}/fact_deletes", "document_id string, question_code string")
-                         .withColumn("_seq", F.lit(q)).withColumn("_upsert", F.lit(False)))
-        changes = parts[0]
-        for part in parts[1:]:
-            changes = changes.unionByName(part, allowMissingColumns=True)
-        keys = bounded_broadcast(changes.select(*incremental.FACT_KEY).distinct(), CHANGE_KEYS_BROADCAST_ROWS)
-        newest = incremental.newest_per_key(changes, incremental.FACT_KEY).where(F.col("_upsert"))
-        return (stored.join(keys, incremental.FACT_KEY, "left_anti")
-                .unionByName(newest.select(*cdc.FACT_COLUMNS)).select(*cdc.FACT_COLUMNS))
-
-    @staticmethod
-    def _union(frames: list) -> DataFrame:
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+        return tag in self.log.committed_tags()
+
+    def _read(self, schema: str, paths: list[str]) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def _stored(self, table: str, schema: str, buckets: set[int] | None = None) -> DataFrame:
+        held = [(name.rsplit("/", 1), folder) for name, folder in self.partitions().items()]
+        return self._read(schema, [f"{folder}/{table}/bucket={bucket}" for (kind, bucket), folder in held
+                                   if kind == table and (buckets is None or int(bucket) in buckets)])
+
+    def _added(self, table: str, schema: str, slices: list[str]) -> DataFrame:
+        """What these slices added to a table that only grows; each is a partition of it."""
+        rows = self.spark.read.schema(f"{schema}, slice string").parquet(f"{self.log.root}/{table}")
+        return rows.where(F.col("slice").isin(slices)).drop("slice")
 
     def latest(self) -> DataFrame:
-        stored = self._latest_from(*self._since_base())
-        return incremental.with_delivered_ids(stored.where(~F.col("operation").eqNullSafe(incremental.GONE)))
+        events = self._stored("events", f"{STATE_SCHEMA}, is_latest boolean").where("is_latest")
+        return incremental.with_delivered_ids(events.select(*cdc.STATE_COLUMNS))
 
     def fact(self) -> DataFrame:
-        return incremental.with_delivered_ids(self._fact_from(*self._since_base()))
+        return incremental.with_delivered_ids(self._stored("fact", FACT_SCHEMA))
 
-    def _parts(self, name: str, schema: str, folders: list[str]) -> DataFrame:
-        if not folders:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*[f"{folder}/{name}" for folder in folders])
+    def _values(self, frame: DataFrame, column: str) -> set[int]:
+        return {row[0] for row in frame.select(column).distinct().collect()}
 
     def apply(self, lines: DataFrame, tag: str, with_fact: bool = True) -> bool:
         """Merge one slice of delivered lines; returns False if ``tag`` was already applied.
 
-        The slice's events and rejected files are written once and every later step
-        reads them back, so the delivered JSON is not parsed again.
+        Lines are given as delivered, those of faulty files too: a malformed line also withdraws the lines of its file that
+        came in earlier slices.
         """
         if self.committed(tag):
             return False
-        base, deltas = self._since_base()
-        folder = self.log.new_path("cycles")
-        before = [r["path"] for r in self._cycles()]
-        D.reject_bad_files(lines).select("source_file").write.parquet(f"{folder}/rejected")
-        incremental.with_stored_ids(cdc.type_envelopes(lines)).select(*cdc.STATE_COLUMNS, *DELIVERY_COLUMNS) \
-            .write.parquet(f"{folder}/events")
-        rejected_before = self._parts("rejected", "source_file string", before).distinct()
-        rejected_now = self._parts("rejected", "source_file string", [folder])
-        winners = incremental.touched_winners(
-            self._parts("events", EVENT_SCHEMA, [*before, folder]), self._parts("events", EVENT_SCHEMA, [folder]),
-            rejected_before.union(rejected_now).distinct(), rejected_now.join(rejected_before, "source_file", "left_anti"))
-        if base is None and not deltas:
-            # Nothing is stored yet: the slice's winners and fact rows are the whole
-            # state, so they are written as the first base directly.
-            winners.select(*cdc.STATE_COLUMNS).write.parquet(f"{folder}/latest_base")
-            if with_fact:
-                cdc.response_fact(cdc.current_state(self._read(f"{folder}/latest_base", STATE_SCHEMA)),
-                                  self.rules).select(*cdc.FACT_COLUMNS).write.parquet(f"{folder}/fact_base")
-            self.log.append(tag, "base", folder)
-            return True
-        winners.select(*cdc.STATE_COLUMNS).write.parquet(f"{folder}/latest_delta")
+        before = [entry["path"].rsplit("/", 1)[1] for entry in self.log.entries()]
+        folder = self.log.new_path("slices")
+        now = folder.rsplit("/", 1)[1]
+        D.reject_bad_files(lines).select("source_file").write.parquet(f"{self.log.root}/rejected/slice={now}")
+        (incremental.with_stored_ids(cdc.type_envelopes(lines)).select(*cdc.STATE_COLUMNS, *DELIVERY_COLUMNS)
+         .withColumn("event_bucket", incremental.bucket_of("event_id", self.buckets)).repartition("event_bucket")
+         .write.partitionBy("event_bucket").parquet(f"{self.log.root}/deliveries/slice={now}"))
+        arrived = self._added("deliveries", DELIVERY_SCHEMA, [now])
+        arrived.select("source_file").distinct().write.parquet(f"{self.log.root}/files/slice={now}")
+
+        names = "source_file string"
+        rejected_now = self._added("rejected", names, [now])
+        late = (rejected_now.join(self._added("rejected", names, before), "source_file", "left_anti")
+                .join(self._added("files", names, before), "source_file", "left_semi"))
+        touched = arrived.select("event_id", "event_bucket")
+        if before and not late.isEmpty():
+            earlier = self._added("deliveries", DELIVERY_SCHEMA, before).join(late, "source_file", "left_semi")
+            touched = touched.union(earlier.select("event_id", "event_bucket"))
+        touched.distinct().write.parquet(f"{folder}/touched")
+        touched = self._read("event_id string, event_bucket int", [f"{folder}/touched"])
+
+        event_buckets = self._values(touched, "event_bucket")
+        deliveries = (self._added("deliveries", DELIVERY_SCHEMA, [*before, now]).where(F.col("event_bucket").isin(event_buckets))
+                      .join(touched.select("event_id"), "event_id", "left_semi")
+                      .withColumn("bucket", incremental.bucket_of("document_id", self.buckets)))
+        buckets = self._values(deliveries, "bucket")
+        stored = self._stored("events", STATE_SCHEMA, buckets).withColumn("bucket", incremental.bucket_of("document_id", self.buckets))
+        rejected = self._added("rejected", names, [*before, now]).distinct()
+        incremental.merged_events(stored, deliveries, touched.select("event_id"), rejected) \
+            .write.partitionBy("bucket").parquet(f"{folder}/events")
+        written = {"events": self._read("bucket int", [f"{folder}/events"])}
         if with_fact:
-            new_winners = self._read(f"{folder}/latest_delta", STATE_SCHEMA)
-            upserts, deletes = incremental.fact_changes(self._fact_from(base, deltas), new_winners, self.rules)
-            upserts.select(*cdc.FACT_COLUMNS).write.parquet(f"{folder}/fact_upserts")
-            deletes.write.parquet(f"{folder}/fact_deletes")
-        # This slice's own change set is written under a sequence number beyond every committed one.
-        pending = deltas + [(len(self.log.entries()) + 1, folder)]
-        kind = "delta"
-        if len(pending) >= self.compact_every:
-            self._latest_from(base, pending).write.parquet(f"{folder}/latest_base")
-            if with_fact:
-                self._fact_from(base, pending).write.parquet(f"{folder}/fact_base")
-            kind = "base"
-        self.log.append(tag, kind, folder)
+            winners = self._read(f"{STATE_SCHEMA}, is_latest boolean", [f"{folder}/events"]).where("is_latest")
+            (cdc.response_fact(cdc.current_state(winners), self.rules).select(*cdc.FACT_COLUMNS)
+             .withColumn("bucket", incremental.bucket_of("document_id", self.buckets)).repartition("bucket")
+             .write.partitionBy("bucket").parquet(f"{folder}/fact"))
+            written["fact"] = self._read("bucket int", [f"{folder}/fact"])
+        parts = {name: path for name, path in self.partitions().items() if int(name.rsplit("/", 1)[1]) not in buckets}
+        parts |= {f"{table}/{bucket}": folder for table, frame in written.items() for bucket in self._values(frame, "bucket")}
+        self.log.append(tag, "slice", folder, parts)
         return True
 
 
@@ -323,9 +288,7 @@ def incremental_cycle(spark: SparkSession, tables_dir: str, root: str | None = N
     for tag, part in steps:
         history.load(part, load_id=tag)
         raw = history.raw()
-        loaded = _raw_as_lines(raw.join(history.ledger().where(F.col("load_id") == tag)
-                                        .select("source_file"), "source_file", "left_semi"))
-        state.apply(loaded, tag)
+        state.apply(part, tag)  # as delivered, so that it also learns which files are rejected
         # A rerun publishes a new version; readers of the last one keep their files.
         mart = SnapshotStore(spark, f"{root}/marts", "indicator_analysis").commit(
             cohorts.indicator_analysis(state.fact(), b.indicators), tag)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from builders import QUESTIONS, envelope, file_key, lines_frame
 from cohortlens.plans.build import build_from_lines
-from cohortlens.plans.incremental_jobs import IncrementalState
+from cohortlens.plans.incremental_jobs import IncrementalState, incremental_cycle
 from cohortlens.operators import cdc
 from cohortlens.sources import deliveries as D
 from cohortlens.sources.raw_history import RawHistory
@@ -56,12 +56,12 @@ def test_totals_after_change_batches(spark, tables_dir):
     assert b.fact.where("document_id = 'doc1'").count() == 0
 
 
-@pytest.mark.parametrize("compact_every", [2, 8])
-def test_incremental_any_order_of_slices_equals_full(spark, tables_dir, tmp_path, compact_every):
+@pytest.mark.parametrize("buckets", [1, 5])
+def test_incremental_any_order_of_slices_equals_full(spark, tables_dir, tmp_path, buckets):
     rows = scenario_rows()
     full = build_from_lines(spark, tables_dir, lines_frame(spark, rows))
     expected = sorted(tuple(r) for r in full.fact.collect())
-    state = IncrementalState(spark, str(tmp_path / "state"), full.rules, compact_every=compact_every)
+    state = IncrementalState(spark, str(tmp_path / "state"), full.rules, buckets=buckets)
     days = sorted({r[2][:10] for r in rows})
     for day in days:
         part = lines_frame(spark, [r for r in rows if r[2].startswith(day)])
@@ -88,6 +88,19 @@ def test_reused_event_id_with_new_content_is_dropped(spark, tables_dir, tmp_path
     assert state.latest().first().source_version == 2
 
 
+def test_a_slice_rewrites_only_the_partitions_it_touches(spark, tables_dir, tmp_path):
+    rows = [(file_key("b1"), k + 1, "2024-03-02T08:00:00", envelope(f"doc{k}", 1, batch="b1")) for k in range(40)]
+    state = IncrementalState(spark, str(tmp_path / "s"), build_from_lines(spark, tables_dir, lines_frame(spark, rows)).rules)
+    state.apply(lines_frame(spark, rows), "first")
+    before = state.partitions()
+    state.apply(lines_frame(spark, [(file_key("b2"), 1, "2024-03-03T08:00:00", envelope("doc7", 2, batch="b2"))]), "second")
+    after = state.partitions()
+    assert set(before) == set(after) and len(before) > 20
+    assert {name.split("/")[0] for name in before if before[name] != after[name]} == {"events", "fact"}
+    assert sum(before[name] != after[name] for name in before) == 2
+    assert state.latest().where("source_version = 2").count() == 1 and state.latest().count() == 40
+
+
 def line(file, row, day, text):
     return (file_key(file), row, f"2024-03-{day:02d}T08:00:00", text)
 
@@ -184,3 +197,13 @@ def test_answers_null_text_and_absent_keys(spark, tables_dir):
     assert fact["confident"].is_adverse_response is False  # padded text is not on the scale
     assert fact["happy"].is_adverse_response is True  # case does not matter
     assert fact["made_up_question"].is_adverse_response is False
+
+
+def test_a_cycle_withdraws_facts_of_a_file_rejected_later(spark, tables_dir, tmp_path):
+    rows = [line("b1", 1, 2, envelope("d1", 1)), line("b2", 1, 2, envelope("d2", 1)), line("b1", 2, 3, envelope("d3", 1)[:50])]
+    lines_frame(spark, rows).write.parquet(str(tmp_path / "submission_events.parquet"))
+    for name in ("indicator_catalog", "answer_scale"):
+        (tmp_path / f"{name}.parquet").symlink_to(os.path.join(tables_dir, f"{name}.parquet"))
+    first, last = sorted(incremental_cycle(spark, str(tmp_path)).collect(), key=lambda r: r.raw_row_count, reverse=True)
+    assert (first.step, first.raw_row_count, first.fact_row_count) == ("before", 2, 36)
+    assert (last.step, last.raw_row_count, last.fact_row_count) == ("day=2024-03-03", 1, 18)

@@ -42,6 +42,25 @@ def test_domain_order_and_slice_range(spark, mart):
         ("2023_autumn", "s1"), ("2024_Spring", "s3"), ("2024_spring", "s1"), ("2024_spring", "s2")]
 
 
+def test_rankings_number_rows_across_partitions(spark):
+    changes = [None if k % 7 == 0 else float(k % 5) for k in range(200)]  # many ties
+    rows = [(f"t{k % 3}", f"s{k:03d}", "p" if k % 10 else "other", "q", k % 11 == 0, 0.5, 0.4, change, float(k % 4), "stable", 0.3)
+            for k, change in enumerate(changes)]
+    table = spark.createDataFrame(rows, "trust_id string, school_id string, survey_period string, question_code string, is_suppressed boolean, "
+                                  "adverse_response_rate double, trust_adverse_response_rate double, period_change_pp double, "
+                                  "trust_gap_pp double, movement_status string, previous_adverse_response_rate double")
+    falling = lambda value: (value is None, -(value or 0))
+    shown = [r for r in rows if r[2] == "p"]
+    worsening = serving.worsening_schools(table, "q", "p")
+    gaps = serving.benchmark_gaps(table, "p")
+    assert [(r.position, r.school_id) for r in worsening.collect()] == [
+        (k + 1, r[1]) for k, r in enumerate(sorted(shown, key=lambda r: (falling(r[7]), r[0], r[1])))]
+    assert [(r.position, r.school_id) for r in gaps.collect()] == [
+        (k + 1, r[1]) for k, r in enumerate(sorted((r for r in shown if not r[4]), key=lambda r: (-r[8], falling(r[7]), r[0], r[1])))]
+    assert "SinglePartition" not in gaps._jdf.queryExecution().executedPlan().toString()
+    assert serving.benchmark_gaps(table, "none").count() == 0
+
+
 def test_latest_ranking_and_headline(spark, mart):
     ranking = serving.latest_ranking(mart.where("trust_id = 't1'"))
     got = [(r.position, r.school_id, r.survey_period) for r in ranking.orderBy("position").collect()]
