@@ -86,6 +86,7 @@ def _parsed_envelopes(raw: DataFrame) -> DataFrame:
         J.instant(texts["submitted_at"]).alias("submitted_at"),
         J.get_field(v, "$.payload.answers", "map<string,string>").alias("answers"),
         *[F.col(c) for c in LINEAGE_COLUMNS if c in raw.columns],
+        F.col("envelope").isNotNull().alias("has_text"),
         is_object.alias("is_object"),
         cast_ok.alias("cast_ok"),
     )
@@ -152,8 +153,8 @@ def current_state(latest: DataFrame) -> DataFrame:
 def checked_lines(raw: DataFrame) -> DataFrame:
     """What decides the fate of each delivered line, without its text and answers."""
     return _parsed_envelopes(raw).select(
-        "source_file", "source_file_row_number", "loaded_at", "event_id", "document_id", "operation",
-        "source_version", "source_updated_at", "is_object", "cast_ok")
+        "source_file", "source_file_row_number", "loaded_at", "event_id", "collection_name", "document_id", "operation",
+        "source_version", "source_updated_at", "has_text", "is_object", "cast_ok")
 
 
 def delivery_outcomes(checked: DataFrame) -> DataFrame:

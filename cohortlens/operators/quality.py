@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions import rates as R
@@ -36,6 +36,20 @@ def unique_violations(df: DataFrame, rule: str, column: str) -> DataFrame:
             .select(F.lit(rule).alias("rule"), F.col("value").cast("string"), "violation_count"))
 
 
+def violations(df: DataFrame, missing: dict[str, Column], accepted: dict[str, tuple[str, list[str]]]) -> DataFrame:
+    """Every broken rule with its offending value and count, in one pass over ``df``.
+
+    ``missing`` maps a rule to what must hold for a row, reported with a NULL value; ``accepted`` maps a rule to a
+    column and its allowed texts, where NULL is not checked.
+    """
+    nothing = F.lit(None).cast("string")
+    found = [F.when(~holds, F.struct(F.lit(rule).alias("rule"), nothing.alias("value"))) for rule, holds in missing.items()]
+    found += [F.when(~F.col(column).isin(*allowed), F.struct(F.lit(rule).alias("rule"), F.col(column).alias("value")))
+              for rule, (column, allowed) in accepted.items()]
+    return (df.select(F.explode(F.array_compact(F.array(*found))).alias("found")).groupBy("found.rule", "found.value")
+            .agg(F.count(F.lit(1)).alias("violation_count")))
+
+
 def orphan_keys(child: DataFrame, parent: DataFrame, key: str, source: str) -> DataFrame:
     """Distinct non-null child keys with no parent row (exact comparison)."""
     return (child.select(F.col(key).alias("batch_id")).where(F.col("batch_id").isNotNull()).distinct()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.operators import cohorts
+from cohortlens.operators import cdc, cohorts
 from cohortlens.operators import operations as ops
 from cohortlens.operators import quality as Q
 from cohortlens.operators import serving
@@ -18,20 +18,22 @@ OPERATIONS = ["upsert", "delete"]
 
 
 def check_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Not-null, accepted-value and uniqueness rules on raw lines, typed changes and events."""
-    b = Build(spark, tables_dir)
-    parts = [
-        Q.not_null_violations(b.lines, "raw", ["envelope", "source_file", "source_file_row_number"]),
-        Q.not_null_violations(b.changes, "changes", ["event_id", "document_id", "operation", "source_version"]),
-        Q.accepted_values_violations(b.changes, "changes.operation.accepted_values", "operation", OPERATIONS),
-        Q.accepted_values_violations(b.changes, "changes.collection_name.accepted_values", "collection_name",
-                                     [COLLECTION]),
-        Q.unique_violations(b.events, "events.event_id.unique", "event_id"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Not-null, accepted-value and uniqueness rules on raw lines, typed changes and events.
+
+    The lines are parsed once; all rules read the narrow columns stored from that.
+    """
+    path = f"{new_work_dir(spark, 'column-checks')}/lines"
+    cdc.checked_lines(Build(spark, tables_dir).lines).write.parquet(path)
+    lines = spark.read.parquet(path)
+    rejected = lines.where(~F.col("is_object")).select("source_file").distinct()
+    changes = lines.where("cast_ok").join(rejected, "source_file", "left_anti")
+    present = lambda table, columns: {f"{table}.{c}.not_null": F.col(c).isNotNull() for c in columns}
+    raw = {"raw.envelope.not_null": F.col("has_text")} | present("raw", ["source_file", "source_file_row_number"])
+    typed = present("changes", ["event_id", "document_id", "operation", "source_version"])
+    accepted = {"changes.operation.accepted_values": ("operation", OPERATIONS),
+                "changes.collection_name.accepted_values": ("collection_name", [COLLECTION])}
+    return (Q.violations(lines, raw, {}).unionByName(Q.violations(changes, typed, accepted))
+            .unionByName(Q.unique_violations(cdc.dedup_events(changes), "events.event_id.unique", "event_id")))
 
 
 def check_relationship(spark: SparkSession, tables_dir: str) -> DataFrame:

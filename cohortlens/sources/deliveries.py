@@ -82,12 +82,16 @@ def skip_loaded_files(lines: DataFrame, ledger: DataFrame, force: bool = False)
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per physical line with its earliest load time; the envelope text is unchanged.
 
-    Copies of a line carry identical text, so the text is taken from the earliest load.
+    Repeated lines are found by their keys alone. Only their text is shuffled; copies of a line carry
+    identical text, so it is taken from the earliest load. All other lines stay where they are.
     """
-    return (lines.groupBy(*LINE_KEY)
-            .agg(F.min_by("envelope", "loaded_at").alias("envelope"),
-                 F.min("loaded_at").alias("loaded_at"))
-            .select("source_file", "source_file_row_number", "envelope", "loaded_at"))
+    shared_root(lines.sparkSession)
+    repeated = lines.groupBy(*LINE_KEY).count().where("count > 1").select(*LINE_KEY).checkpoint()
+    keys = bounded_broadcast(repeated)
+    columns = [*LINE_KEY, "envelope", "loaded_at"]
+    first = (lines.join(keys, LINE_KEY, "left_semi").groupBy(*LINE_KEY)
+             .agg(F.min_by("envelope", "loaded_at").alias("envelope"), F.min("loaded_at").alias("loaded_at")))
+    return lines.join(keys, LINE_KEY, "left_anti").select(*columns).unionByName(first.select(*columns))
 
 
 def batch_folder(source_file_col: str = "source_file"):

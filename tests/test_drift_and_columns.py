@@ -1,5 +1,7 @@
 """Schema drift and column rules on made-up envelopes."""
 
+from pyspark.sql import functions as F
+
 from builders import envelope, file_key, lines_frame
 from cohortlens.operators import cdc
 from cohortlens.operators import quality as Q
@@ -30,3 +32,6 @@ def test_column_rules_find_bad_values(spark):
     assert [(r.value, r.violation_count) for r in coll] == [("other_things", 1)]
     nulls = Q.not_null_violations(typed, "changes", ["event_id", "source_version"]).collect()
     assert nulls == []
+    rules = Q.violations(typed.withColumn("event_id", F.lit(None)), {"named": F.col("event_id").isNotNull(), "dated": F.col("loaded_at").isNotNull()},
+                         {"operation": ("operation", ["upsert", "delete"]), "free": ("event_id", ["x"])})
+    assert sorted(map(tuple, rules.collect())) == [("named", None, 2), ("operation", "Upsert", 1)]

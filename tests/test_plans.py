@@ -5,7 +5,10 @@ import re
 
 import pytest
 
+from builders import envelope, file_key, lines_frame
+from cohortlens.plans import mart_jobs
 from cohortlens.plans.build import Build
+from cohortlens.sources.deliveries import distinct_lines
 
 
 @pytest.fixture(scope="module")
@@ -36,3 +39,16 @@ def test_catalogue_joins_are_broadcast(build):
 def test_fact_aggregation_is_hash_based(build):
     plan = physical(build.trend)
     assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_marts_read_the_written_fact_and_parse_no_events(spark, data_root):
+    plan = physical(mart_jobs.change_drivers(spark, os.path.join(data_root, "sf0.001")))
+    assert "parseJson" not in plan and "submission_events" not in plan
+
+
+def test_only_the_text_of_repeated_lines_is_shuffled(spark):
+    rows = [(file_key("b"), k, f"2024-03-02T0{hour}:00:00", envelope(f"d{k}", 1)) for k, hour in ((1, 8), (2, 9), (2, 8), (3, 8))]
+    found = distinct_lines(lines_frame(spark, rows))
+    assert sorted((r.source_file_row_number, r.loaded_at.hour) for r in found.collect()) == [(1, 8), (2, 8), (3, 8)]
+    single = found._jdf.queryExecution().optimizedPlan().children().apply(0).toString()
+    assert "LeftAnti" in single and "Aggregate" not in single

@@ -14,13 +14,16 @@ def test_each_tenant_gets_its_own_rows_and_failures_release_nothing(spark, tmp_p
     mart = spark.createDataFrame(rows, "trust_id string, school_id string, is_suppressed boolean")
     tenants = spark.createDataFrame([("007",), ("",), ("t9",)], "trust_id string")
     fresh = spark.sql("select '007' trust_id, timestamp'2024-03-01 10:00:00' latest_source_updated_at")
-    out = publication.publish({"schools": mart, "plain": mart.drop("is_suppressed")}, tenants, fresh, root).collect()
+    out = publication.publish({"schools": mart, "plain": mart.drop("is_suppressed"), "empty": mart.limit(0)}, tenants, fresh, root)
+    out = out.where("mart <> 'empty'").collect()
     assert {(r.trust_id, r.mart): (r.row_count, r.suppressed_row_count) for r in out} == {
         ("007", "schools"): (2, 1), ("", "schools"): (1, 0), ("t9", "schools"): (0, 0),
         ("007", "plain"): (2, None), ("", "plain"): (1, None), ("t9", "plain"): (0, None)}
     assert {r.source_watermark is not None for r in out if r.trust_id == "007"} == {True}
     read = lambda trust: sorted(r.school_id for r in publication.read_published(spark, root, trust, "schools").collect())
     assert (read("007"), read(""), read("gone")) == (["s1", "s2"], ["s3"], [])
+    empty = publication.read_published(spark, root, "007", "empty")
+    assert empty.columns == mart.columns and empty.count() == 0
 
     broken = mart.withColumn("school_id", F.raise_error(F.lit("made-up failure")).cast("string"))
     with pytest.raises(Exception, match="made-up failure"):
