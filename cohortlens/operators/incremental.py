@@ -44,10 +44,30 @@ def merged_events(stored: DataFrame, deliveries: DataFrame, touched: DataFrame,
     return events.withColumn("is_latest", place == 1)
 
 
+RANGES = 1024
+
+
+def differing_ranges(expected: DataFrame, actual: DataFrame, columns: list[str]) -> list[int]:
+    """Ranges of the hashed first column in which the two tables differ, by row counts and sums of row hashes.
+
+    Only one row for each range leaves a task.
+    """
+    def summed(rows: DataFrame, side: str) -> DataFrame:
+        return (rows.select(bucket_of(columns[0], RANGES).alias("range"), F.xxhash64(*columns).cast("decimal(38,0)").alias("hash"))
+                .groupBy("range").agg(F.struct(F.count(F.lit(1)), F.sum("hash")).alias(side)))
+    both = summed(expected, "expected").join(summed(actual, "actual"), "range", "full")
+    return [row[0] for row in both.where(~F.col("expected").eqNullSafe(F.col("actual"))).select("range").collect()]
+
+
 def set_difference(expected: DataFrame, actual: DataFrame, columns: list[str]) -> DataFrame:
-    """Rows in one table and not the other (distinct), tagged ``expected_only`` / ``actual_only``."""
-    e = expected.select(*columns).distinct()
-    a = actual.select(*columns).distinct()
+    """Rows in one table and not the other (distinct), tagged ``expected_only`` / ``actual_only``.
+
+    Rows are compared only in ranges whose checksums differ, so equal tables are never shuffled.
+    """
+    ranges = differing_ranges(expected, actual, columns)
+    inside = bucket_of(columns[0], RANGES).isin(ranges) if ranges else F.lit(False)
+    e = expected.where(inside).select(*columns).distinct()
+    a = actual.where(inside).select(*columns).distinct()
     return (e.exceptAll(a).withColumn("side", F.lit("expected_only"))
             .unionByName(a.exceptAll(e).withColumn("side", F.lit("actual_only")))
             .select("side", *columns))
