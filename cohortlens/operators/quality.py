@@ -12,23 +12,6 @@ from cohortlens.functions import rates as R
 from cohortlens.functions.sizing import bounded_broadcast
 
 
-def not_null_violations(df: DataFrame, rule_prefix: str, columns: list[str]) -> DataFrame:
-    """One row per column with NULLs: (rule, NULL value, count). One pass over ``df``."""
-    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
-    stacked = counts.select(F.explode(F.array(*[
-        F.struct(F.lit(f"{rule_prefix}.{c}.not_null").alias("rule"), F.col(c).alias("violation_count"))
-        for c in columns])).alias("r")).select("r.*")
-    return (stacked.where(F.col("violation_count") > 0)
-            .select("rule", F.lit(None).cast("string").alias("value"), "violation_count"))
-
-
-def accepted_values_violations(df: DataFrame, rule: str, column: str, allowed: list[str]) -> DataFrame:
-    """Values of ``column`` outside ``allowed`` (exact text), with counts; NULL is not checked."""
-    return (df.where(F.col(column).isNotNull() & ~F.col(column).isin(*allowed))
-            .groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("violation_count"))
-            .select(F.lit(rule).alias("rule"), "value", "violation_count"))
-
-
 def unique_violations(df: DataFrame, rule: str, column: str) -> DataFrame:
     """Values of ``column`` occurring more than once, with their count."""
     return (df.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("violation_count"))

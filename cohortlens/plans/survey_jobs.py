@@ -12,7 +12,6 @@ from cohortlens.sources import landing as L
 from cohortlens.sources import survey as S
 from cohortlens.sources.tables import table_path
 
-PERIOD_DAYS = 70
 SCHEMA_VERSION = "1.0.0"
 REGION = "uk"
 COLLECTION = "wellbeing_submissions"
@@ -64,16 +63,16 @@ def _assigned(rows: DataFrame, choices: DataFrame, key: str, purpose: str, seed:
     return rows.withColumn("_place", bucket).join(numbered, "_place").drop("_place")
 
 
-def envelope_lines(envelopes: DataFrame, schools: DataFrame, periods: DataFrame, seed: int = 42) -> DataFrame:
+def envelope_lines(envelopes: DataFrame, schools: DataFrame, periods: DataFrame, seed: int = 42, period_days: int = 70) -> DataFrame:
     """Full NDJSON change envelopes (nulls kept) with their landing partition values.
 
-    ``schools`` has school_id and trust_id, ``periods`` survey_period and starts_at. Exports name neither, so
+    ``schools`` has school_id and trust_id, ``periods`` survey_period and starts_at; a period lasts ``period_days``. Exports name neither, so
     each respondent is assigned a school, a period and a second within it by a stable hash. One export makes one
     batch, landed under the date of its earliest change.
     """
     placed = _assigned(_assigned(envelopes, schools.select("school_id", "trust_id"), "school_id", "school", seed),
                        periods.select("survey_period", "starts_at"), "survey_period", "period", seed)
-    second = stable_bucket(F.col("respondent_id"), seed, "submission", PERIOD_DAYS * 86_400)
+    second = stable_bucket(F.col("respondent_id"), seed, "submission", period_days * 86_400)
     submitted = F.timestamp_add("SECOND", second, F.col("starts_at"))
     payload = F.struct("trust_id", "school_id", "school_classification", "year_group", "survey_period",
                        F.date_format(submitted, ISO).alias("submitted_at"), "answers",
@@ -82,7 +81,7 @@ def envelope_lines(envelopes: DataFrame, schools: DataFrame, periods: DataFrame,
     envelope = F.struct(
         "event_id", F.lit(COLLECTION).alias("collection"), "document_id", "operation", "source_version",
         F.date_format(submitted, ISO).alias("source_updated_at"),
-        F.date_format(F.timestamp_add("DAY", F.lit(PERIOD_DAYS), F.col("starts_at")), ISO).alias("extracted_at"),
+        F.date_format(F.timestamp_add("DAY", F.lit(period_days), F.col("starts_at")), ISO).alias("extracted_at"),
         batch.alias("batch_id"), F.lit(REGION).alias("region"), F.lit(SCHEMA_VERSION).alias("schema_version"),
         payload.alias("payload"))
     lines = placed.select(batch.alias("batch_id"), F.to_date(submitted).alias("_day"),

@@ -26,12 +26,9 @@ def test_column_rules_find_bad_values(spark):
             (file_key("b1"), 2, "2024-03-02T08:00:00",
              envelope("d2", 1, batch="b1", extra={"collection": "other_things"}))]
     typed = cdc.type_envelopes(lines_frame(spark, rows))
-    ops = Q.accepted_values_violations(typed, "operation", "operation", ["upsert", "delete"]).collect()
-    coll = Q.accepted_values_violations(typed, "collection", "collection_name", ["wellbeing_submissions"]).collect()
-    assert [(r.value, r.violation_count) for r in ops] == [("Upsert", 1)]
-    assert [(r.value, r.violation_count) for r in coll] == [("other_things", 1)]
-    nulls = Q.not_null_violations(typed, "changes", ["event_id", "source_version"]).collect()
-    assert nulls == []
+    clean = Q.violations(typed, {"named": F.col("event_id").isNotNull()}, {"operation": ("operation", ["upsert", "delete"]),
+                                                                           "collection": ("collection_name", ["wellbeing_submissions"])})
+    assert sorted(map(tuple, clean.collect())) == [("collection", "other_things", 1), ("operation", "Upsert", 1)]
     rules = Q.violations(typed.withColumn("event_id", F.lit(None)), {"named": F.col("event_id").isNotNull(), "dated": F.col("loaded_at").isNotNull()},
                          {"operation": ("operation", ["upsert", "delete"]), "free": ("event_id", ["x"])})
     assert sorted(map(tuple, rules.collect())) == [("named", None, 2), ("operation", "Upsert", 1)]

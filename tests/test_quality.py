@@ -88,3 +88,19 @@ def test_catalog_coverage_issues(spark, data_root):
     assert got == [("made_up_question", "Never", "uncatalogued_question", 1),
                    ("sad_or_upset", "Sometimes?", "unknown_answer", 1),
                    ("sad_or_upset", "never", "adverse_mismatch", 1)]
+
+
+def test_a_single_hidden_school_is_recoverable_from_the_trust_total(spark):
+    rows = [("t", "s1", "p", "q1", True, None, 9), ("t", "s2", "p", "q1", False, 4, 9), ("t", "s3", "p", "q1", False, 2, 9),  # 9 - 6
+            ("t", "s1", "p", "q2", True, None, 9), ("t", "s2", "p", "q2", True, None, 9),  # two hidden schools cover each other
+            ("t", "s1", "p", "q3", True, None, None), ("t", "s1", "p", "q4", False, 5, 5), ("t", "s5", "p", "q5", True, None, 3)]
+    mart = spark.createDataFrame(rows, "trust_id string, school_id string, survey_period string, question_code string, "
+                                       "is_suppressed boolean, adverse_response_count bigint, trust_adverse_response_count bigint")
+    found = sorted((r.question_code, r.suppressed_school_id, r.recoverable_adverse_count) for r in Q.differencing_risk(mart).collect())
+    assert found == [("q1", "s1", 3), ("q5", "s5", 3)]
+
+
+def test_recomputed_totals_are_compared_both_ways(spark):
+    text = lambda rows: Q.row_text(spark.createDataFrame(rows, "school string, n int"), ["school", "n"])
+    found = Q.two_way("m", text([("a", 1), ("b", None), ("b", None)]), text([("a", 2), ("b", None)])).collect()
+    assert sorted(map(tuple, found)) == [("m", "mart_only", "a|1"), ("m", "recomputed_only", "a|2")]
