@@ -33,7 +33,7 @@ def _classification_label(min_col: str = "_cls_min", max_col: str = "_cls_max"):
     return F.when(F.col(min_col) == F.col(max_col), F.col(min_col)).otherwise(F.lit(MIXED_CLASSIFICATIONS))
 
 
-def _count_measures():
+def count_measures():
     # The fact has one row per (document, question), so within a question-level
     # cohort the distinct documents are the rows: count(*) avoids a distinct shuffle.
     return [
@@ -48,7 +48,7 @@ def _count_measures():
 def response_trend(fact: DataFrame) -> DataFrame:
     """Unsuppressed counts and adverse rate per trust, school, classification, period and question."""
     keys = ["trust_id", "school_id", "school_classification", "survey_period", "question_code"]
-    agg = fact.groupBy(*keys).agg(*_count_measures())
+    agg = fact.groupBy(*keys).agg(*count_measures())
     return agg.withColumn("adverse_response_rate",
                           R.rate(F.col("adverse_response_count"), F.col("answered_response_count")))
 
@@ -62,7 +62,7 @@ def cohort_counts(fact: DataFrame) -> DataFrame:
     runs over fact rows (that would force a sort-based aggregate).
     """
     keys = ["trust_id", "school_id", "survey_period", "question_code"]
-    per_class = fact.groupBy(*keys, "school_classification").agg(*_count_measures())
+    per_class = fact.groupBy(*keys, "school_classification").agg(*count_measures())
     agg = per_class.groupBy(*keys).agg(
         F.min("school_classification").alias("_cls_min"),
         F.max("school_classification").alias("_cls_max"),
