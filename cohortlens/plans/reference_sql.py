@@ -530,7 +530,102 @@ FROM lines WHERE ok_json GROUP BY envelope->>'$.batch_id'
 
 
 # Query name -> reference SQL, for the jobs whose result these queries state exactly.
+# Answers by each value of two dimensions, with the trust benchmark of the same question and period.
+COHORT_COMPARISON_SQL = "WITH " + COHORT_CTES + """,
+valued AS (
+    SELECT *, 'year_group' AS dimension, year_group AS dimension_value FROM fact
+    UNION ALL
+    SELECT *, 'school_classification', school_classification FROM fact
+),
+grouped AS (
+    SELECT trust_id, survey_period, question_code, dimension, dimension_value, count(DISTINCT document_id) AS e,
+           count(*) FILTER (WHERE is_answered) AS n, count(*) FILTER (WHERE NOT is_answered) AS m,
+           count(*) FILTER (WHERE is_answered AND is_adverse_response) AS a
+    FROM valued
+    WHERE question_code IN (SELECT question_code FROM indicator_catalog)
+    GROUP BY ALL
+),
+rated AS (
+    SELECT g.*, CASE WHEN e >= 10 AND n > 0 THEN (20000 * a + n) // (2 * n) END AS r4,
+           CASE WHEN te >= 10 AND tn > 0 THEN (20000 * ta + tn) // (2 * tn) END AS t4
+    FROM grouped g JOIN trust USING (trust_id, survey_period, question_code)
+)
+SELECT trust_id, survey_period, question_code, dimension, dimension_value, e AS eligible_submission_count,
+       n AS answered_response_count, e < 10 AS is_suppressed, CASE WHEN e >= 10 THEN a END AS adverse_response_count,
+       r4 / 10000.0 AS adverse_response_rate,
+       CASE WHEN e >= 10 THEN ((20000 * m + e) // (2 * e)) / 10000.0 END AS missing_response_rate,
+       t4 / 10000.0 AS trust_adverse_response_rate, (r4 - t4) / 100.0 AS trust_gap_pp
+FROM rated
+"""
+
+# The headline is free text and left out.
+INSIGHT_CARDS_SQL = "WITH " + COHORT_CTES + """,
+rated AS (
+    SELECT *, count(*) FILTER (WHERE r4 < 2000) OVER (PARTITION BY trust_id, school_id, question_code
+                                                      ORDER BY """ + PERIOD_ORDER + """) AS lows
+    FROM indicator WHERE r4 IS NOT NULL
+),
+runs AS (
+    SELECT *, count(*) FILTER (WHERE r4 >= 2000) OVER (PARTITION BY trust_id, school_id, question_code, lows
+                                                       ORDER BY """ + PERIOD_ORDER + """) AS run
+    FROM rated
+),
+cards AS (
+    SELECT *, 'largest_worsening' AS card, (r4 - p4) / 100.0 AS value, p4 - r4 AS place FROM runs WHERE r4 - p4 >= 100
+    UNION ALL
+    SELECT *, 'largest_improvement', (r4 - p4) / 100.0, r4 - p4 FROM runs WHERE r4 - p4 <= -100
+    UNION ALL
+    SELECT *, 'persistent_high', run, -run FROM runs WHERE r4 >= 2000 AND run >= 2
+    UNION ALL
+    SELECT *, 'benchmark_gap', (r4 - t4) / 100.0, t4 - r4 FROM runs WHERE r4 > t4
+)
+SELECT trust_id, survey_period, card, school_id, category_code, question_code, value,
+       r4 / 10000.0 AS adverse_response_rate, n AS answered_response_count, interpretation_note
+FROM cards
+QUALIFY row_number() OVER (PARTITION BY trust_id, survey_period, card
+                           ORDER BY place, r4 DESC, school_id NULLS LAST, question_code) = 1
+"""
+
+# Figures as published on 3 June 2024 against those of all deliveries.
+PUBLISHED_CTES = COHORT_CTES.replace("FROM submission_events", "FROM delivered_by_then")
+_COHORT_AND_ANSWER = "trust_id, school_id, survey_period, question_code, document_id, answer_value"
+RESTATED_FIGURES_SQL = """WITH delivered_by_then AS (
+    SELECT * FROM submission_events WHERE loaded_at::TIMESTAMPTZ <= '2024-06-03T00:00:00Z'::TIMESTAMPTZ
+),
+fact_then AS (WITH """ + PUBLISHED_CTES + " SELECT " + _COHORT_AND_ANSWER + """ FROM fact),
+fact_now AS (WITH """ + COHORT_CTES + " SELECT " + _COHORT_AND_ANSWER + """ FROM fact),
+published AS (WITH """ + PUBLISHED_CTES + """ SELECT * FROM indicator),
+present AS (WITH """ + COHORT_CTES + """ SELECT *, TRUE AS found FROM indicator),
+moves AS (
+    SELECT COALESCE(o.trust_id, w.trust_id) AS trust_id, COALESCE(o.school_id, w.school_id) AS school_id,
+           COALESCE(o.survey_period, w.survey_period) AS survey_period, COALESCE(o.question_code, w.question_code) AS question_code,
+           count(*) FILTER (WHERE o.question_code IS NULL) AS added, count(*) FILTER (WHERE w.question_code IS NULL) AS removed,
+           count(*) FILTER (WHERE o.question_code IS NOT NULL AND w.question_code IS NOT NULL
+                            AND o.answer_value IS DISTINCT FROM w.answer_value) AS corrected
+    FROM fact_then o FULL JOIN fact_now w
+      ON o.document_id = w.document_id AND o.question_code = w.question_code AND o.trust_id = w.trust_id
+         AND o.survey_period = w.survey_period AND COALESCE(o.school_id, '') = COALESCE(w.school_id, '')
+    GROUP BY ALL
+)
+SELECT p.trust_id, p.school_id, p.survey_period, p.question_code,
+       p.e AS published_eligible_submission_count, c.e AS current_eligible_submission_count,
+       p.n AS published_answered_response_count, c.n AS current_answered_response_count,
+       p.r4 / 10000.0 AS published_adverse_response_rate, c.r4 / 10000.0 AS current_adverse_response_rate,
+       (c.r4 - p.r4) / 100.0 AS revision_pp, COALESCE(m.added, 0) AS added_submission_count,
+       COALESCE(m.removed, 0) AS removed_submission_count, COALESCE(m.corrected, 0) AS corrected_submission_count
+FROM published p
+LEFT JOIN present c ON p.trust_id = c.trust_id AND p.school_id IS NOT DISTINCT FROM c.school_id
+     AND p.survey_period = c.survey_period AND p.question_code = c.question_code
+LEFT JOIN moves m ON p.trust_id = m.trust_id AND p.school_id IS NOT DISTINCT FROM m.school_id
+     AND p.survey_period = m.survey_period AND p.question_code = m.question_code
+WHERE c.found IS NULL OR (p.e, p.n, p.adverse_response_count, p.r4, p.is_suppressed)
+      IS DISTINCT FROM (c.e, c.n, c.adverse_response_count, c.r4, c.is_suppressed)
+"""
+
 REFERENCE_SQL = {
+    "cohort_comparison": COHORT_COMPARISON_SQL,
+    "insight_cards": INSIGHT_CARDS_SQL,
+    "restated_figures": RESTATED_FIGURES_SQL,
     "build_response_fact": RESPONSE_FACT_SQL,
     "dedup_events": LOGICAL_EVENTS_SQL,
     "latest_state": LATEST_STATE_SQL,

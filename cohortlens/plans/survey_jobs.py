@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.hashing import stable_bucket
@@ -55,7 +55,7 @@ def survey_to_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
         "event_id", "document_id", "operation", "source_version", "school_classification", "year_group", "answers")
 
 
-def _assigned(rows: DataFrame, choices: DataFrame, key: str, purpose: str, seed: int) -> DataFrame:
+def assigned(rows: DataFrame, choices: DataFrame, key: str, purpose: str, seed: int) -> DataFrame:
     """Give each respondent one row of a reference table, the same one on every run."""
     # Reference tables have one row per school or period, so one task numbers them.
     numbered = choices.withColumn("_place", F.row_number().over(Window.orderBy(key)) - 1)
@@ -63,21 +63,22 @@ def _assigned(rows: DataFrame, choices: DataFrame, key: str, purpose: str, seed:
     return rows.withColumn("_place", bucket).join(numbered, "_place").drop("_place")
 
 
-def envelope_lines(envelopes: DataFrame, schools: DataFrame, periods: DataFrame, seed: int = 42, period_days: int = 70) -> DataFrame:
+def envelope_lines(envelopes: DataFrame, schools: DataFrame, periods: DataFrame, seed: int = 42, period_days: int = 70,
+                   batch: Column | None = None) -> DataFrame:
     """Full NDJSON change envelopes (nulls kept) with their landing partition values.
 
     ``schools`` has school_id and trust_id, ``periods`` survey_period and starts_at; a period lasts ``period_days``. Exports name neither, so
     each respondent is assigned a school, a period and a second within it by a stable hash. One export makes one
-    batch, landed under the date of its earliest change.
+    batch, landed under the date of its earliest change; ``batch`` names it, by default after the file.
     """
-    placed = _assigned(_assigned(envelopes, schools.select("school_id", "trust_id"), "school_id", "school", seed),
-                       periods.select("survey_period", "starts_at"), "survey_period", "period", seed)
+    placed = assigned(assigned(envelopes, schools.select("school_id", "trust_id"), "school_id", "school", seed),
+                       periods.select("survey_period", "starts_at"), "starts_at", "period", seed)
     second = stable_bucket(F.col("respondent_id"), seed, "submission", period_days * 86_400)
     submitted = F.timestamp_add("SECOND", second, F.col("starts_at"))
     payload = F.struct("trust_id", "school_id", "school_classification", "year_group", "survey_period",
                        F.date_format(submitted, ISO).alias("submitted_at"), "answers",
                        F.struct("extract_file", "record_number").alias("provenance"))
-    batch = F.concat(F.lit("survey_"), F.substring(F.sha2("extract_file", 256), 1, 16))
+    batch = F.concat(F.lit("survey_"), F.substring(F.sha2("extract_file", 256), 1, 16)) if batch is None else batch
     envelope = F.struct(
         "event_id", F.lit(COLLECTION).alias("collection"), "document_id", "operation", "source_version",
         F.date_format(submitted, ISO).alias("source_updated_at"),

@@ -9,7 +9,7 @@ lines, then within a block), so no file has to sit in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.hashing import document_id, stable_bucket, version_event_id
@@ -17,6 +17,7 @@ from cohortlens.functions.text import normalize_distinct
 from cohortlens.sources.catalog import CATALOGUE_QUESTIONS
 
 EXPECTED_WIDTH = 39
+HEADER_RECORDS = 2
 ANSWER_POSITIONS = range(10, 28)  # the 18 catalogued questions, in catalogue order
 BLOCK_LINES = 4096
 CELL_END = "\x1f"  # the unit separator, which exports do not use
@@ -48,7 +49,10 @@ def _clean_lines(extracts: DataFrame) -> DataFrame:
 
 
 def records(extracts: DataFrame) -> DataFrame:
-    """One row per CSV record: (extract_file, record_index from 1, text, cells)."""
+    """One row per CSV record: (extract_file, record_index from 1, text, cells).
+
+    A line break inside a quoted cell reads as LF, whatever line ends the file has.
+    """
     lines = running_total(_clean_lines(extracts), "extract_file", "line_number", "_q", "_qcum")
     lines = lines.withColumn("_end", (F.pmod(F.col("_qcum"), F.lit(2)) == 0).cast("long"))
     lines = running_total(lines, "extract_file", "line_number", "_end", "_ecum")
@@ -70,26 +74,36 @@ def _unquote(cell):
     return F.when(quoted, inner).otherwise(cell)
 
 
-def _cell(position: int):
-    value = F.trim(F.try_element_at(F.col("cells"), F.lit(position + 1)))
+def cell(position: int | Column) -> Column:
+    """The trimmed cell at a position counted from 0; NULL if it is blank or absent, or the position is NULL."""
+    place = F.lit(position + 1) if isinstance(position, int) else position + 1
+    value = F.trim(F.try_element_at(F.col("cells"), place))
     return F.when(value != "", value)
 
 
 def read_wide_survey(extracts: DataFrame) -> DataFrame:
     """Data records (after the two header records) with their identifying cells."""
-    numbered = records(extracts).withColumn("_n", F.col("record_index"))
-    data = numbered.where(F.col("_n") > 2)
-    return data.select(
-        "extract_file", (F.col("_n") - 2).cast("long").alias("record_number"),
+    return data_records(records(extracts))
+
+
+def data_records(recs: DataFrame) -> DataFrame:
+    """As :func:`read_wide_survey`, from the output of :func:`records`."""
+    return recs.where(F.col("record_index") > HEADER_RECORDS).select(
+        "extract_file", (F.col("record_index") - HEADER_RECORDS).cast("long").alias("record_number"),
         F.size("cells").cast("int").alias("cell_count"),
-        _cell(1).alias("respondent_id"), _cell(2).alias("school_classification"),
-        _cell(3).alias("local_authority"), _cell(4).alias("year_group"), "cells")
+        cell(1).alias("respondent_id"), cell(2).alias("school_classification"),
+        cell(3).alias("local_authority"), cell(4).alias("year_group"), "cells")
 
 
 def reconstruct_headers(extracts: DataFrame) -> DataFrame:
     """Field names from header records 1 and 2, normalised, with repeats suffixed."""
-    recs = records(extracts).where(F.col("record_index") <= 2)
-    cells = recs.select("extract_file", "record_index", F.posexplode("cells").alias("position", "cell"))
+    return header_fields(records(extracts))
+
+
+def header_fields(recs: DataFrame) -> DataFrame:
+    """As :func:`reconstruct_headers`, from the output of :func:`records`."""
+    headers = recs.where(F.col("record_index") <= HEADER_RECORDS)
+    cells = headers.select("extract_file", "record_index", F.posexplode("cells").alias("position", "cell"))
     broad = cells.where(F.col("record_index") == 1).select("extract_file", "position", F.trim("cell").alias("_broad"))
     item = cells.where(F.col("record_index") == 2).select("extract_file", "position", F.trim("cell").alias("item_label"))
     both = broad.join(item, ["extract_file", "position"], "full")
@@ -110,22 +124,22 @@ def reconstruct_headers(extracts: DataFrame) -> DataFrame:
 
 def validate_survey_extract(extracts: DataFrame, width: int = EXPECTED_WIDTH) -> DataFrame:
     """Per file: record count, width, identifier and local-authority checks."""
-    recs = records(extracts)
-    bad_width = recs.groupBy("extract_file").agg(F.count_if(F.size("cells") != width).alias("bad_width_count"))
-    data = read_wide_survey(extracts)
-    per_id = Window.partitionBy("extract_file", "respondent_id")
-    data = data.withColumn("_id_n", F.when(F.col("respondent_id").isNotNull(), F.count(F.lit(1)).over(per_id)))
-    checks = data.groupBy("extract_file").agg(
-        F.count(F.lit(1)).alias("record_count"),
-        F.count_if(F.col("respondent_id").isNull()).alias("blank_id_count"),
+    return extract_checks(records(extracts), width)
+
+
+def extract_checks(recs: DataFrame, width: int = EXPECTED_WIDTH) -> DataFrame:
+    """As :func:`validate_survey_extract`, from the output of :func:`records`."""
+    is_data = F.col("record_index") > HEADER_RECORDS
+    cells = recs.select("extract_file", is_data.alias("_data"), F.size("cells").alias("_width"),
+                        F.when(is_data, cell(1)).alias("_id"), F.when(is_data, F.coalesce(cell(3), F.lit(""))).alias("_authority"))
+    per_id = Window.partitionBy("extract_file", "_id")
+    counted = cells.withColumn("_id_n", F.when(F.col("_id").isNotNull(), F.count(F.lit(1)).over(per_id)))
+    out = counted.groupBy("extract_file").agg(
+        F.count_if("_data").alias("record_count"),
+        F.count_if(F.col("_width") != width).alias("bad_width_count"),
+        F.count_if(F.col("_data") & F.col("_id").isNull()).alias("blank_id_count"),
         F.count_if(F.col("_id_n") > 1).alias("duplicate_id_count"),
-        F.count_distinct(F.coalesce(F.col("local_authority"), F.lit(""))).alias("authority_count"))
-    out = bad_width.join(checks, "extract_file", "left").select(
-        "extract_file", F.coalesce("record_count", F.lit(0)).cast("long").alias("record_count"),
-        F.col("bad_width_count").cast("long"),
-        F.coalesce("blank_id_count", F.lit(0)).cast("long").alias("blank_id_count"),
-        F.coalesce("duplicate_id_count", F.lit(0)).cast("long").alias("duplicate_id_count"),
-        F.coalesce("authority_count", F.lit(0)).cast("long").alias("authority_count"))
+        F.count_distinct("_authority").alias("authority_count"))
     valid = ((F.col("bad_width_count") == 0) & (F.col("blank_id_count") == 0)
              & (F.col("duplicate_id_count") == 0) & (F.col("authority_count") == 1))
     return out.withColumn("valid", valid)
@@ -151,7 +165,7 @@ def survey_to_envelopes(extracts: DataFrame, valid_files: DataFrame, salt: str =
     survey = read_wide_survey(extracts).join(valid_files.select("extract_file"), "extract_file", "left_semi")
     answers = F.map_from_arrays(
         F.array(*[F.lit(q) for q in questions]),
-        F.array(*[_cell(p) for p in list(ANSWER_POSITIONS)[:len(questions)]]))
+        F.array(*[cell(p) for p in list(ANSWER_POSITIONS)[:len(questions)]]))
     doc = document_id(F.col("respondent_id"), salt)
     rows = survey.where(F.col("respondent_id").isNotNull()).select(
         "extract_file", "record_number", "respondent_id", doc.alias("document_id"),

@@ -29,6 +29,7 @@ SCHEMAS = {
         "warehouse_name string, query_tag string"),
     "metering": "start_time timestamp, warehouse_name string, credits_used decimal(38,9)",
     "survey_extracts": "extract_file string, line_number bigint, line string",
+    "school_extracts": "extract_file string, line_number bigint, line string",
     "indicator_catalog": (
         "question_code string, indicator_label string, category_code string, "
         "category_label string, scale_code string, direction string, interpretation_note string"),
