@@ -74,8 +74,10 @@ def test_tool_calls_become_ordered_records(spark):
         "conv_id long, turn int, call_id string, tool string, arguments string, needs array<string>, content string")
     results = spark.createDataFrame([(1, "a", "two"), (1, "a", "one"), (1, "b", 'say "x"\n')], "conv_id long, call_id string, content string")
     schemas = spark.createDataFrame([("find", "n", "integer", True), ("find", "b", None, False)], "tool string, parameter string, type string, required boolean")
-    found = {r.call_id: r for r in link_tool_calls(calls, results, schemas).collect()}
-    assert found["a"].record == '{"arguments":{"b":[1,{"a":"é","z":1}],"n":1},"id":"a","name":"find","result":"one"}'
+    rows = link_tool_calls(calls, results, schemas).collect()
+    found = {r.call_id: r for r in rows}
+    assert sorted(r.record for r in rows if r.call_id == "a") == [
+        f'{{"arguments":{{"b":[1,{{"a":"é","z":1}}],"n":1}},"id":"a","name":"find","result":"{text}"}}' for text in ("one", "two")]
     assert json.loads(found["b"].record)["result"] == 'say "x"\n'
     assert [found[k].step for k in "abcde"] == [0, 1, 2, None, None] and found[None].step is None
     assert found["a"].problems == [] and found["b"].problems == ["wrong type: n"] and found["c"].problems == ["unknown tool"]
