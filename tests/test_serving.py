@@ -73,6 +73,13 @@ def test_latest_ranking_and_headline(spark, mart):
     assert empty.worsening_count == 0 and empty.leading_school_id is None and empty.answered_total == 0
 
 
+def test_ranking_can_be_a_panel(spark, mart):
+    ranking = serving.latest_ranking(mart.where("trust_id = 't1'"))
+    panel = serving.panel(ranking, "ranking", [F.col("position")], "question_code", "period_change_pp")
+    assert [(r.position, r.school_id, r.value) for r in panel.orderBy("position").collect()] == [
+        (1, "s2", 12.0), (2, "s1", 10.0), (3, "s3", None)]
+
+
 def test_pooled_distribution_hides_shares_of_suppressed(spark):
     dist = spark.createDataFrame(
         [("Never", 1, False, 6), ("Never", 1, True, None), ("Often", 2, False, 4)],
