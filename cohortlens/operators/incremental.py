@@ -2,8 +2,9 @@
 
 A slice of deliveries may hold any lines in any order: later copies of an event before
 the first one, or the malformed line of a file whose other lines came earlier. So every
-delivered event stays stored with its lineage, and a slice judges the events it touches
-anew from all their deliveries. The result depends on what was delivered and not on how it was cut.
+event is stored with the lineage of its earliest delivery, which a slice compares with its own. All
+deliveries are kept as well; they are read again only when a file is withdrawn.
+The result depends on what was delivered and not on how it was cut.
 """
 
 from __future__ import annotations
@@ -31,15 +32,18 @@ def bucket_of(column: str, buckets: int):
     return F.pmod(F.xxhash64(column), F.lit(buckets)).cast("int")
 
 
-def merged_events(stored: DataFrame, deliveries: DataFrame, touched: DataFrame, rejected: DataFrame) -> DataFrame:
+def merged_events(stored: DataFrame, deliveries: DataFrame, touched: DataFrame, buckets: int,
+                  rejected: DataFrame | None = None) -> DataFrame:
     """The logical events of some buckets of documents after a slice, the winner of each document marked.
 
-    ``stored`` holds these buckets before the slice. ``deliveries`` are all that were ever made of the ``touched``
-    events; those of ``rejected`` files count for nothing.
+    ``stored`` holds these buckets before the slice, each event as its earliest delivery. The ``touched`` events are judged
+    anew from that and from ``deliveries``; those of ``rejected`` files count for nothing.
     """
-    fresh = cdc.dedup_events(deliveries.join(rejected, "source_file", "left_anti")).select(*cdc.STATE_COLUMNS, "bucket")
-    events = (stored.select(*cdc.STATE_COLUMNS, "bucket").join(touched, "event_id", "left_anti").unionByName(fresh)
-              .repartition("bucket"))
+    judged = stored.join(touched, "event_id", "left_semi").unionByName(deliveries)
+    if rejected is not None:
+        judged = judged.join(rejected, "source_file", "left_anti")
+    events = (stored.join(touched, "event_id", "left_anti").unionByName(cdc.dedup_events(judged))
+              .repartition(buckets, "bucket"))
     place = F.row_number().over(Window.partitionBy("bucket", "document_id").orderBy(*cdc.winner_order()))
     return events.withColumn("is_latest", place == 1)
 
