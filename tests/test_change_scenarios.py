@@ -110,6 +110,9 @@ CUTS = {
     "a file in two slices": [[line("b1", 1, 2, envelope("d1", 1))], [line("b1", 2, 2, envelope("d2", 1))]],
     "a malformed line in a later slice": [[line("b1", 1, 2, envelope("d1", 1)), line("b2", 1, 2, envelope("d2", 1))],
                                           [line("b1", 2, 3, envelope("d3", 1)[:50])]],
+    "another delivery of a withdrawn event": [[line("b1", 1, 2, envelope("d1", 1, event="same"))],
+                                              [line("b2", 1, 3, envelope("d1", 2, event="same"))],
+                                              [line("b1", 2, 4, envelope("d3", 1)[:50])]],
     "the earliest delivery last": [[line("b2", 1, 5, envelope("d1", 9, event="same"))],
                                    [line("b1", 1, 2, envelope("d1", 1, event="same"))]],
     "no document id": [[line("b1", 1, 2, envelope(None, 1, event="e1"))], [line("b2", 1, 3, envelope(None, 2, event="e2"))]],
