@@ -9,7 +9,7 @@ The result depends on what was delivered and not on how it was cut.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.operators import cdc
@@ -34,9 +34,10 @@ def bucket_of(column: str, buckets: int):
 
 def merged_events(stored: DataFrame, deliveries: DataFrame, touched: DataFrame, buckets: int,
                   rejected: DataFrame | None = None) -> DataFrame:
-    """The logical events of some buckets of documents after a slice, the winner of each document marked.
+    """The logical events of some buckets of documents after a run of slices, each with the slice ``since`` which it is
+    known and the slice in which a better change of its document had ``beaten`` it.
 
-    ``stored`` holds these buckets before the slice, each event as its earliest delivery. The ``touched`` events are judged
+    ``stored`` holds these buckets before the run, each event as its earliest delivery. The ``touched`` events are judged
     anew from that and from ``deliveries``; those of ``rejected`` files count for nothing.
     """
     judged = stored.join(touched, "event_id", "left_semi").unionByName(deliveries)
@@ -44,8 +45,13 @@ def merged_events(stored: DataFrame, deliveries: DataFrame, touched: DataFrame,
         judged = judged.join(rejected, "source_file", "left_anti")
     events = (stored.join(touched, "event_id", "left_anti").unionByName(cdc.dedup_events(judged))
               .repartition(buckets, "bucket"))
-    place = F.row_number().over(Window.partitionBy("bucket", "document_id").orderBy(*cdc.winner_order()))
-    return events.withColumn("is_latest", place == 1)
+    better = Window.partitionBy("bucket", "document_id").orderBy(*cdc.winner_order()).rowsBetween(Window.unboundedPreceding, -1)
+    return events.withColumn("beaten", F.min("since").over(better))
+
+
+def wins_in(name: Column) -> Column:
+    """Whether an event known in the slice ``name`` is then the winner of its document."""
+    return F.col("beaten").isNull() | (F.col("beaten") > name)
 
 
 RANGES = 1024

@@ -130,6 +130,40 @@ def test_state_does_not_depend_on_the_cut(spark, tables_dir, tmp_path, slices):
     assert sorted(map(str, state.fact().select(*cdc.FACT_COLUMNS).collect())) == sorted(map(str, full.fact.select(*cdc.FACT_COLUMNS).collect()))
 
 
+def test_waiting_days_are_merged_in_one_pass_and_committed_one_by_one(spark, tables_dir, tmp_path):
+    """A stop after any day leaves the state of that day, also where a later day withdraws a file."""
+    rows = scenario_rows() + [line("b8", 1, 8, envelope("d8", 1)), line("b8", 2, 9, envelope("d9", 1)[:50]), line("b9", 1, 10, envelope("d8", 2))]
+    days = sorted({row[2][:10] for row in rows})
+    state = IncrementalState(spark, str(tmp_path / "state"), build_from_lines(spark, tables_dir, lines_frame(spark, rows)).rules)
+    state.apply_days(lines_frame(spark, rows))
+    entries = state.log.entries()
+    assert [entry["tag"] for entry in entries] == [f"day={day}" for day in days]
+    assert len(os.listdir(tmp_path / "state" / "slices")) == 2  # the withdrawal begins a new pass
+
+    def shown(table):
+        return sorted(map(str, table.collect()))
+    for stop in (2, 4, 6, 7, 8):
+        past = [row for row in rows if row[2][:10] <= days[stop]]
+        full = build_from_lines(spark, tables_dir, lines_frame(spark, past))
+        state.log._cache = entries[:stop + 1]
+        columns = ["document_id", "event_id", "source_version"]
+        assert shown(state.latest().select(*columns)) == shown(full.latest.select(*columns))
+        assert shown(state.fact().select(*cdc.FACT_COLUMNS)) == shown(full.fact.select(*cdc.FACT_COLUMNS))
+
+
+def test_days_merged_late_or_after_a_stop_equal_a_full_build(spark, tables_dir, tmp_path):
+    rows = scenario_rows()
+    full = build_from_lines(spark, tables_dir, lines_frame(spark, rows))
+    state = IncrementalState(spark, str(tmp_path / "state"), full.rules)
+    state.apply_days(lines_frame(spark, [row for row in rows if row[2] > "2024-03-04"]))
+    append, state.log.append = state.log.append, None  # a stop after the pass, before its first day is committed
+    with pytest.raises(TypeError):
+        state.apply_days(lines_frame(spark, rows))
+    state.log.append = append
+    state.apply_days(lines_frame(spark, rows))
+    assert sorted(map(str, state.fact().select(*cdc.FACT_COLUMNS).collect())) == sorted(map(str, full.fact.select(*cdc.FACT_COLUMNS).collect()))
+
+
 @pytest.mark.parametrize("slices", CUTS.values(), ids=CUTS)
 def test_raw_history_does_not_depend_on_the_cut(spark, tmp_path, slices):
     history = RawHistory(spark, str(tmp_path / "raw"))
