@@ -1,11 +1,12 @@
 """What is written and read back, and slices of it, on small made-up marts."""
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
 from cohortlens.functions import rates as R
-from cohortlens.operators import operations, quality, serving
+from cohortlens.operators import cohorts, operations, quality, serving
 from cohortlens.plans.mart_jobs import write_mart
 
 TRUSTS = ["007", "012", "", "trust_a"]
@@ -23,6 +24,28 @@ def test_trust_ids_stay_text_when_a_mart_is_read_back(spark, tmp_path):
     assert sorted({r.trust_id for r in stored.collect()}) == sorted(TRUSTS)
 
 
+def test_a_trust_gets_one_file_however_many_tasks_hold_its_rows(spark, tmp_path):
+    stored = write_mart(spark, mart(spark).repartition(3), "m", path=str(tmp_path / "m"))
+    assert len(stored.inputFiles()) == len(TRUSTS)
+
+
+def test_category_counts_documents_apart_from_answers(spark):
+    rows = [("t", "s", "A", "2024_spring", "d1", "q1", True, True), ("t", "s", "A", "2024_spring", "d1", "q2", False, None),
+            ("t", "s", "B", "2024_spring", "d2", "q1", True, False), ("t", None, "B", "2024_spring", "d3", "q2", True, True),
+            ("t", None, "B", "2024_spring", None, "q2", True, True), (None, "s", "A", "2024_spring", "d4", "q1", True, True)]
+    fact = spark.createDataFrame(rows, "trust_id string, school_id string, school_classification string, survey_period string, "
+                                 "document_id string, question_code string, is_answered boolean, is_adverse_response boolean")
+    catalog = spark.createDataFrame([("q1", "c", "C"), ("q2", "c", "C")], "question_code string, category_code string, category_label string")
+    found = cohorts.category_analysis(fact, catalog, k=1)
+    assert sorted(map(str, found.select("school_id", "school_classification", "eligible_submission_count", "indicator_count",
+                                        "answered_question_response_count", "missing_question_response_count",
+                                        "adverse_question_response_count").toPandas().values.tolist())) == [
+        "['s', 'Mixed source classifications', 2, 2, 2, 1, 1]", "[None, 'B', 1, 1, 2, 0, 2]"]
+    # Sets and texts are not aggregated for each document.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"(ObjectHash|Sort)Aggregate\(keys=\[[^\]]*document_id", plan)
+
+
 def test_slices_keep_periods_without_a_year(spark):
     one = mart(spark).where("trust_id = 'trust_a'")
     domain = serving.filter_domain(one)
