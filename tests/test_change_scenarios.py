@@ -11,6 +11,7 @@ from cohortlens.plans.incremental_jobs import IncrementalState, incremental_cycl
 from cohortlens.operators import cdc
 from cohortlens.sources import deliveries as D
 from cohortlens.sources.raw_history import RawHistory
+from cohortlens.sources.store import CommitLog
 
 N = 6
 
@@ -151,6 +152,18 @@ def test_waiting_days_are_merged_in_one_pass_and_committed_one_by_one(spark, tab
         assert shown(state.fact().select(*cdc.FACT_COLUMNS)) == shown(full.fact.select(*cdc.FACT_COLUMNS))
 
 
+def test_days_of_one_pass_are_committed_with_one_write(spark, tables_dir, tmp_path):
+    rows = scenario_rows()
+    state = IncrementalState(spark, str(tmp_path / "state"), build_from_lines(spark, tables_dir, lines_frame(spark, rows)).rules)
+    state.apply_days(lines_frame(spark, rows))
+    assert len(os.listdir(tmp_path / "state" / "_log")) == 1
+    stored = CommitLog(spark, state.log.root).entries()
+    assert [(entry.seq, entry.tag) for entry in stored] == [(k + 1, f"day=2024-03-{k + 2:02d}") for k in range(6)]
+    assert [entry.parts for entry in stored] == [entry.parts for entry in state.log.entries()]
+    state.apply(lines_frame(spark, [line("b8", 1, 8, envelope("d8", 1))]), "next")
+    assert CommitLog(spark, state.log.root).entries()[-1].seq == 7
+
+
 def test_days_merged_late_or_after_a_stop_equal_a_full_build(spark, tables_dir, tmp_path):
     rows = scenario_rows()
     full = build_from_lines(spark, tables_dir, lines_frame(spark, rows))
