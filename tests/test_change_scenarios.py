@@ -187,6 +187,20 @@ def test_raw_history_does_not_depend_on_the_cut(spark, tmp_path, slices):
     assert sorted(map(str, history.raw().collect())) == sorted(map(str, expected.collect()))
 
 
+def test_a_load_takes_the_verdicts_of_lines_parsed_before(spark, tables_dir, tmp_path):
+    # Made-up deliveries: one file has a truncated line, one comes again later.
+    rows = [line("b1", 1, 2, envelope("d1", 1)), line("b1", 2, 2, envelope("d2", 1)[:50]), line("b2", 1, 2, envelope("d3", 1))]
+    state = IncrementalState(spark, str(tmp_path / "state"), build_from_lines(spark, tables_dir, lines_frame(spark, rows)).rules)
+    loads = [RawHistory(spark, str(tmp_path / name)) for name in ("parsed", "judged")]
+    for tag, part in (("a", rows), ("b", rows[2:] + [line("b3", 1, 3, envelope("d4", 1))])):
+        state.apply(lines_frame(spark, part), tag)
+        loads[0].load(lines_frame(spark, part), tag)
+        loads[1].load(lines_frame(spark, part), tag, judged=state.judged(tag))
+    for read in (RawHistory.raw, RawHistory.ledger, RawHistory.quarantine):
+        plain, judged = (sorted(map(str, read(history).collect())) for history in loads)
+        assert plain == judged and plain
+
+
 def test_only_whole_objects_and_full_instants_count(spark):
     good = envelope("d1", 1)
     texts = {good: False, good + "\t": False, good + "\r": False, good + ' {"b": 2}': True, good + " x}": True,
