@@ -201,6 +201,17 @@ def test_a_load_takes_the_verdicts_of_lines_parsed_before(spark, tables_dir, tmp
         assert plain == judged and plain
 
 
+def test_changes_stored_from_one_parse_equal_typed_envelopes(spark, tables_dir):
+    # Made-up deliveries: a truncated line rejects its file, a wrong date only its line.
+    rows = scenario_rows() + [line("b8", 1, 8, envelope("d8", 1)), line("b8", 2, 8, envelope("d9", 1)[:50]),
+                              line("b9", 1, 9, envelope("d10", 1)), line("b9", 2, 9, envelope("d11", 1, updated="2024-02-30T10:00:00.000Z"))]
+    plain, stored = (build_from_lines(spark, tables_dir, lines_frame(spark, rows)) for _ in range(2))
+    stored.store_changes()
+    assert stored.changes.columns == plain.changes.columns
+    assert sorted(map(str, stored.changes.collect())) == sorted(map(str, plain.changes.collect()))
+    assert "accepted" not in stored.__dict__
+
+
 def test_only_whole_objects_and_full_instants_count(spark):
     good = envelope("d1", 1)
     texts = {good: False, good + "\t": False, good + "\r": False, good + ' {"b": 2}': True, good + " x}": True,
